@@ -35,13 +35,20 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row", start: in
             .drop(_PID, "__offset"))
 
 
-def running_sum(df: DataFrame, order: list[Column], value: Column, name: str) -> DataFrame:
-    """Add the sum of ``value`` over all rows up to and including each row, in a total order."""
+def running_sum(df: DataFrame, order: list[Column], value: Column, name: str,
+                total_name: str | None = None) -> DataFrame:
+    """Add the sum of ``value`` over all rows up to and including each row, in a total order.
+
+    With ``total_name`` the grand total of ``value`` is added as well; it is
+    summed from the per-partition totals, so it costs no extra pass.
+    """
     ranged = _range_partitioned(df.withColumn("__v", value), order)
     totals = ranged.groupBy(_PID).agg(F.sum("__v").alias("__t"))
-    offsets = totals.select(
-        _PID,
-        F.sum("__t").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)).alias("__offset"))
+    columns = [_PID, F.sum("__t").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1))
+               .alias("__offset")]
+    if total_name:
+        columns.append(F.sum("__t").over(Window.partitionBy()).alias(total_name))
+    offsets = totals.select(*columns)
     local = F.sum("__v").over(Window.partitionBy(_PID).orderBy(*order)
                               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     zero = F.lit(0).cast(df.select(value.alias("v")).schema["v"].dataType)
