@@ -199,3 +199,9 @@ UNION ALL
 SELECT tenant, 'excluded_articles', CODIGO, COUNT(*) FROM excluded_articles
 GROUP BY tenant, CODIGO HAVING COUNT(*) > 1
 """
+
+CASE_COLLISIONS_SQL = """
+WITH labels AS (SELECT DISTINCT tenant, Sucursal FROM warehouses WHERE Sucursal IS NOT NULL)
+SELECT tenant, lower(Sucursal) AS folded, list_sort(list(Sucursal COLLATE "C")) AS labels
+FROM labels GROUP BY tenant, lower(Sucursal) HAVING COUNT(*) >= 2
+"""
