@@ -1,10 +1,11 @@
 """Order-dependent operators that stay distributed: row numbers and running sums.
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row into one
-task.  These helpers instead range-partition the rows, compute one total per
-partition (a table of at most ``spark.sql.shuffle.partitions`` rows, so its
-broadcast is bounded), turn the totals into offsets, and finish each
-partition locally.  The order must be total (add a unique tie-breaker).
+task.  These helpers instead range-partition the rows (once, checkpointed),
+compute one total per partition (a table of at most
+``spark.sql.shuffle.partitions`` rows, so its broadcast is bounded), turn
+the totals into offsets, and finish each partition locally.  The order must
+be total (add a unique tie-breaker).
 """
 
 from __future__ import annotations
@@ -13,12 +14,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from branchmart.session import checkpoint_root
+
 _PID = "__part"
 
 
 def _range_partitioned(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Rows range-partitioned in the order, tagged with their partition, computed once.
+
+    The totals and the final pass must see the same partition of every row,
+    and range bounds come from sampling; so the tagged rows are written once
+    with a reliable checkpoint (in ``spark.checkpoint.dir``) and both passes
+    read that copy.  It also cuts the lineage, so a lost executor recomputes
+    nothing upstream.
+    """
+    checkpoint_root(df.sparkSession)
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(parts, *order).withColumn(_PID, F.spark_partition_id())
+    return df.repartitionByRange(parts, *order).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "row", start: int = 0) -> DataFrame:

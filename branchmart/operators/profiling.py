@@ -2,9 +2,9 @@
 
 Numeric summaries are exact, including linearly interpolated quartiles, and
 stay distributed: the values of all profiled columns are stacked into one
-long (column, value) table, numbered in global (column, value) order by the
-range-partitioned ``number_rows``, and only the few rows at the quartile
-ranks are kept.  No task ever holds a whole column.
+long (column, value) table, reduced to distinct values with counts, ranked
+by the range-partitioned ``running_sum``, and only the few rows at the
+quartile ranks are kept.  No task ever holds a whole column.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from branchmart.operators.ordering import number_rows
+from branchmart.operators.ordering import running_sum
 
 QUARTILES = [("p25", 0.25), ("p50", 0.5), ("p75", 0.75)]
 
@@ -46,29 +46,36 @@ def profile_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
 
     Quartiles interpolate linearly between order statistics (1, 2, 3, 4 give
     1.75, 2.5, 3.25).  A column without values has count 0 and NULL statistics.
+
+    The order statistics come from the distinct (column, value) pairs with
+    their multiplicities: a map-side-combined count, then a distributed
+    running sum of the multiplicities in (column, value) order, so each pair
+    knows the global ranks it holds.  Only the pairs holding a quartile rank
+    are kept, found by an equi-join on the column with a rank condition.
     """
     spark = df.sparkSession
     values = stack_values(df, columns)
     stats = values.groupBy("c").agg(
         F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"), F.max("v").alias("max"))
-    # One row per column with its first global row number: columns are
-    # numbered consecutively in (c, v) order, so it is the count of all
-    # earlier columns.  The table has one row per profiled column.
+    # First global rank of each column: the values of all earlier columns.
+    # One row per profiled column.
     starts = stats.select("c", "count", F.coalesce(F.sum("count").over(
         Window.orderBy("c").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("start"))
-    targets = starts.select("c", "start", "count", F.explode(F.array(*[
+    targets = (starts.select("c", "start", F.explode(F.array(*[
         F.struct(F.lit(name).alias("q"), ((F.col("count") - 1) * F.lit(p)).alias("h")) for name, p in QUARTILES
-    ])).alias("t")).select("c", "start", "t.q", "t.h")
-    wanted = targets.select("c", "q", "h", (F.col("start") + F.floor("h")).alias("lo"),
-                            (F.col("start") + F.ceil("h")).alias("hi"))
-    ranks = (wanted.select("c", F.col("lo").alias("g")).union(wanted.select("c", F.col("hi").alias("g")))
-             .distinct())
-    numbered = number_rows(values, [F.col("c"), F.col("v")], "g")
-    picked = numbered.join(F.broadcast(ranks), ["c", "g"])
+    ])).alias("t")).select("c", "t.q", "t.h", (F.col("start") + F.floor("t.h")).alias("lo"),
+                           (F.col("start") + F.ceil("t.h")).alias("hi")))
+    ranks = (targets.select(F.col("c").alias("rc"), F.col("lo").alias("g"))
+             .union(targets.select(F.col("c").alias("rc"), F.col("hi").alias("g"))).distinct())
+    counted = values.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+    held = running_sum(counted, [F.col("c"), F.col("v")], F.col("n"), "upto")
+    picked = (held.join(F.broadcast(ranks), (F.col("c") == F.col("rc"))
+                        & (F.col("g") >= F.col("upto") - F.col("n")) & (F.col("g") < F.col("upto")))
+              .select(F.col("rc").alias("c"), "g", "v"))
     lo = picked.select("c", F.col("g").alias("lo"), F.col("v").alias("v_lo"))
     hi = picked.select("c", F.col("g").alias("hi"), F.col("v").alias("v_hi"))
-    quart = (wanted.join(lo, ["c", "lo"]).join(hi, ["c", "hi"])
+    quart = (targets.join(lo, ["c", "lo"]).join(hi, ["c", "hi"])
              .select("c", "q", (F.col("v_lo") + (F.col("h") - F.floor("h")) * (F.col("v_hi") - F.col("v_lo")))
                      .alias("value"))
              .groupBy("c").pivot("q", [name for name, _ in QUARTILES]).agg(F.first("value")))

@@ -18,8 +18,13 @@ SNAPSHOT_KEY = ["tenant", "idDeposito", "snapshot_date"]
 
 
 def is_good_fetch() -> Column:
-    """True when the answer carries a stock list (possibly empty)."""
-    return F.col(STOCK_ARRAY).isNotNull()
+    """True when the answer carries a stock list (possibly empty).
+
+    It tests one field of the records (NULL exactly when the list is NULL),
+    so nested-column pruning reads a single leaf column instead of the
+    whole answer.
+    """
+    return F.col(f"{STOCK_ARRAY}.idDeposito").isNotNull()
 
 
 def quarantined_fetches(payloads: DataFrame) -> DataFrame:
