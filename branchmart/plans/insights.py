@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchmart.columns import EXPORT_TYPED, NUMERIC_EXPORT_TYPED
+from branchmart.columns import NUMERIC_EXPORT_TYPED
 from branchmart.operators import profiling, sketches
 from branchmart.operators.baskets import pair_support
 from branchmart.operators.forecast import weekly_forecast
 from branchmart.operators.sales import sales_detail
 from branchmart.operators.segments import client_features, segment_clients
 from branchmart.sources import tables
-from branchmart.sources.stock_payloads import current_stock
+from branchmart.sources.stock_payloads import current_stock, is_good_fetch
+from branchmart.sources.tables import SCHEMAS
 
 _NUMERIC_PROFILE_PARTS = [
     f"""SELECT '{c}' AS "column", COUNT({c}) AS count, AVG(CAST({c} AS DOUBLE)) AS mean,
@@ -23,10 +24,14 @@ _NUMERIC_PROFILE_PARTS = [
 ]
 NUMERIC_PROFILE_SQL = "\nUNION ALL\n".join(_NUMERIC_PROFILE_PARTS)
 
-COLUMN_PROFILE_SQL = """
-SELECT column_name AS "column", CAST(ordinal_position AS INTEGER) AS position,
-       lower(replace(data_type, 'VARCHAR', 'string')) AS spark_type
-FROM information_schema.columns WHERE table_name = 'sales_lines'
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{f.name}' AS "column", {i + 1} AS position, '{f.dataType.simpleString()}' AS spark_type,
+       COUNT({f.name}) AS non_null, COUNT(*) AS rows FROM sales_lines"""
+    for i, f in enumerate(SCHEMAS["sales_lines"].fields))
+
+HEAVY_ARTICLES_SQL = """
+SELECT Codigo_de_Articulo, COUNT(*) AS lines FROM sales_lines WHERE Codigo_de_Articulo IS NOT NULL
+GROUP BY 1 HAVING COUNT(*) >= 0.0095 * (SELECT COUNT(*) FROM sales_lines)
 """
 
 ARTICLE_PAIRS_SQL = r"""
@@ -84,7 +89,7 @@ def approx_distinct_articles_per_warehouse(spark: SparkSession, base: str) -> Da
     stock = current_stock(tables.stock_payloads(spark, base))
     held = F.when(F.col("cantBultos") > 0, F.col("idArticulo"))
     snapshots = (tables.stock_payloads(spark, base)
-                 .where(F.col("payload.dsStockFisicoApi.dsStock").isNotNull())
+                 .where(is_good_fetch())
                  .select("tenant", F.col("idDeposito").alias("fetch_deposito"), "snapshot_date").distinct())
     counted = sketches.approx_distinct(stock, ["tenant", "fetch_deposito", "snapshot_date"], held, "articles")
     return (snapshots.join(counted, ["tenant", "fetch_deposito", "snapshot_date"], "left")
@@ -117,5 +122,3 @@ def client_segments(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
     share_cols = [c for c in features.columns if c.startswith("share_")]
     return seg.select("Cliente", "segment", "documents", "lines", "amount", *share_cols)
 
-
-__all__ = ["EXPORT_TYPED"]

@@ -66,6 +66,8 @@ CASES = [
     (periods.label_reports, periods.REPORT_LABELS_SQL),
     (insights.profile_numeric, insights.NUMERIC_PROFILE_SQL),
     (insights.article_pair_support, insights.ARTICLE_PAIRS_SQL),
+    (insights.profile_columns, insights.COLUMN_PROFILE_SQL),
+    (insights.approx_heavy_articles, insights.HEAVY_ARTICLES_SQL),
 ]
 
 
