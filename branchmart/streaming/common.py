@@ -23,8 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 MARKER = "_marker"
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace the partitions present in ``df``; all others stay as they are."""
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], cluster: bool = False) -> None:
+    """Replace the partitions present in ``df``; all others stay as they are.
+
+    ``cluster`` first gathers each partition's rows into one task, so a
+    partition is one file; it is meant for compact, pre-aggregated tables.
+    """
+    if cluster:
+        df = df.repartition(*partition_by)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
