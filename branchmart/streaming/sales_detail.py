@@ -7,9 +7,9 @@ least as new as the stored one, with the lines of that export.  An older
 export arriving later is ignored, and applying the same export again writes
 the same partition again.
 
-The stored cut per report and branch is read as one small row per partition
-(bounded by reports times branches) and joined as a literal table, so the
-write never reads the partition it replaces.
+The stored cut per report and branch is kept in a side table of one row per
+report and branch (bounded by reports times branches), read into a literal
+table, so neither write reads the partitions it replaces.
 """
 
 from __future__ import annotations
@@ -24,32 +24,43 @@ from branchmart.streaming.common import overwrite_partitions, path_exists, run_a
 
 TABLE_SCHEMA = T.StructType([f for f in SCHEMAS["sales_lines"].fields]
                             + [T.StructField("report_branch", T.StringType())])
+CUTS_SCHEMA = T.StructType([T.StructField("date_to", T.DateType()), T.StructField("report_branch", T.StringType())])
 
 
 class SalesDetailTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.path = f"{root}/detail"
+        self.cuts_path = f"{root}/cuts"
         self.checkpoint = f"{root}/checkpoint"
 
     def stored_cuts(self) -> DataFrame:
+        """The stored cut of every report and branch: one row each, from the small side table."""
         schema = "report_branch string, stored_to date"
-        if not path_exists(self.spark, self.path):
+        if not path_exists(self.spark, self.cuts_path):
             return self.spark.createDataFrame([], schema)
-        rows = (self.spark.read.schema(TABLE_SCHEMA).parquet(self.path)
-                .groupBy("report_branch").agg(F.max("date_to").alias("stored_to")).collect())
-        return self.spark.createDataFrame([(r[0], r[1]) for r in rows], schema)
+        rows = self.spark.read.schema(CUTS_SCHEMA).parquet(self.cuts_path).collect()
+        return self.spark.createDataFrame([(r["report_branch"], r["date_to"]) for r in rows], schema)
 
     def apply(self, lines: DataFrame) -> None:
-        """Apply whole exports: each report and branch keeps only its newest export's lines."""
+        """Apply whole exports: each report and branch keeps only its newest export's lines.
+
+        The side table of cuts is written before the lines, so a run that
+        stops between the two writes is repaired when it is applied again.
+        """
         tagged = lines.withColumn("report_branch", report_branch(F.col("export_file")))
         newest = tagged.groupBy("report_branch").agg(F.max("date_to").alias("date_to"))
         accepted = (newest.join(self.stored_cuts(), "report_branch", "left")
                     .where(F.col("stored_to").isNull() | (F.col("date_to") >= F.col("stored_to")))
-                    .select("report_branch", "date_to"))
-        replacement = tagged.join(accepted, ["report_branch", "date_to"], "left_semi")
-        overwrite_partitions(replacement.select(*[f.name for f in TABLE_SCHEMA.fields]), self.path,
-                             ["report_branch"])
+                    .select("report_branch", "date_to")).persist()
+        try:
+            overwrite_partitions(accepted.select("date_to", "report_branch"), self.cuts_path, ["report_branch"],
+                                 cluster=True)
+            replacement = tagged.join(accepted, ["report_branch", "date_to"], "left_semi")
+            overwrite_partitions(replacement.select(*[f.name for f in TABLE_SCHEMA.fields]), self.path,
+                                 ["report_branch"])
+        finally:
+            accepted.unpersist()
 
     def run(self, source_dir: str) -> None:
         """Apply every export file that has landed in ``source_dir`` since the last run."""
