@@ -382,3 +382,20 @@ def late_posted_lines(spark: SparkSession, base: str) -> DataFrame:
         candidates[k].eqNullSafe(earlier[k]) for k in key]
     return (candidates.join(earlier, cond, "left_anti")
             .select("report_branch", "export_file", "previous_file", "line_id", *key, "Fecha_Comprobante"))
+
+
+def export_currency(spark: SparkSession, base: str) -> DataFrame:
+    """Per report and branch: its newest cut, how many cuts exist, and the newest cut's lines and dates.
+
+    Shows which branches' exports lag behind the others before a report is
+    built from them.
+    """
+    lines = ops.with_report_branch(tables.sales_lines(spark, base))
+    exports = (lines.groupBy("report_branch", "export_file", "date_from", "date_to")
+               .agg(F.count(F.lit(1)).alias("lines"), F.max("Fecha_Comprobante").alias("latest_document_date")))
+    newest = exports.groupBy("report_branch").agg(
+        F.max(F.struct("date_to", "export_file", "date_from", "lines", "latest_document_date")).alias("n"),
+        F.count(F.lit(1)).alias("cuts"))
+    return newest.select("report_branch", F.col("n.export_file").alias("newest_export"),
+                         F.col("n.date_from").alias("date_from"), F.col("n.date_to").alias("date_to"), "cuts",
+                         F.col("n.lines").alias("lines"), F.col("n.latest_document_date").alias("latest_document_date"))

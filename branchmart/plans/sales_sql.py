@@ -304,3 +304,16 @@ DUPLICATE_LINES_SQL = f"""
 SELECT export_file, MIN(line_id) AS first_line_id, COUNT(*) AS copies
 FROM sales_lines GROUP BY {", ".join(_LINE_CONTENT)} HAVING COUNT(*) >= 2
 """
+
+EXPORT_CURRENCY_SQL = r"""
+WITH l AS (SELECT *, regexp_replace(export_file, '-\d{4}-\d{2}-\d{2}\.xls$', '') AS report_branch FROM sales_lines),
+e AS (
+  SELECT report_branch, export_file, date_from, date_to, COUNT(*) AS lines,
+         MAX(Fecha_Comprobante) AS latest_document_date
+  FROM l GROUP BY 1, 2, 3, 4
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY report_branch ORDER BY date_to DESC, export_file DESC) AS rn,
+             COUNT(*) OVER (PARTITION BY report_branch) AS cuts FROM e)
+SELECT report_branch, export_file AS newest_export, date_from, date_to, cuts, lines, latest_document_date
+FROM r WHERE rn = 1
+"""

@@ -213,3 +213,30 @@ def branch_label_collision_check(spark: SparkSession, base: str) -> DataFrame:
     from branchmart.operators.checks import case_collisions
 
     return case_collisions(tables.warehouses(spark, base), "tenant", "Sucursal")
+
+
+def warehouse_stock_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per current snapshot of a warehouse and day: records, articles, cases, units and problem records.
+
+    A quick health view of every snapshot the reports read: how much it
+    holds and how many of its records are negative or lack an article.
+    """
+    stock = current_stock(tables.stock_payloads(spark, base))
+    snapshots = (tables.stock_payloads(spark, base).where(is_good_fetch())
+                 .groupBy("tenant", F.col("idDeposito").alias("fetch_deposito"), "snapshot_date")
+                 .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("w"))
+                 .select("tenant", "fetch_deposito", "snapshot_date", F.col("w.fetch_id").alias("fetch_id")))
+    figures = (stock.groupBy("fetch_id")
+               .agg(F.count(F.lit(1)).alias("records"), F.countDistinct("idArticulo").alias("articles"),
+                    ops.sum_or_zero("cantBultos"), ops.sum_or_zero("cantUnidades"),
+                    F.count(F.when(F.col("cantBultos") < 0, F.lit(1))).alias("negative_records"),
+                    F.count(F.when(F.col("idArticulo").isNull(), F.lit(1))).alias("records_without_article")))
+    zero = F.lit(0).cast("decimal(28,4)")
+    return (snapshots.join(figures, "fetch_id", "left")
+            .select("tenant", "fetch_deposito", "snapshot_date", "fetch_id",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ("records", "articles")],
+                    F.coalesce("cantBultos", zero).alias("cantBultos"),
+                    F.coalesce("cantUnidades", zero).alias("cantUnidades"),
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ("negative_records", "records_without_article")]))

@@ -205,3 +205,23 @@ WITH labels AS (SELECT DISTINCT tenant, Sucursal FROM warehouses WHERE Sucursal
 SELECT tenant, lower(Sucursal) AS folded, list_sort(list(Sucursal COLLATE "C")) AS labels
 FROM labels GROUP BY tenant, lower(Sucursal) HAVING COUNT(*) >= 2
 """
+
+WAREHOUSE_STOCK_SUMMARY_SQL = "WITH " + CURRENT_STOCK_CTE + """,
+snapshots AS (
+  SELECT g.tenant, g.idDeposito AS fetch_deposito, g.snapshot_date, g.fetch_id
+  FROM good_fetches g JOIN winning_fetches w ON g.fetch_id = w.fetch_id
+),
+figures AS (
+  SELECT fetch_id, COUNT(*) AS records, COUNT(DISTINCT idArticulo) AS articles,
+         SUM(COALESCE(cantBultos, 0)) AS cantBultos, SUM(COALESCE(cantUnidades, 0)) AS cantUnidades,
+         COUNT(*) FILTER (WHERE cantBultos < 0) AS negative_records,
+         COUNT(*) FILTER (WHERE idArticulo IS NULL) AS records_without_article
+  FROM current_stock GROUP BY fetch_id
+)
+SELECT s.tenant, s.fetch_deposito, s.snapshot_date, s.fetch_id, COALESCE(f.records, 0) AS records,
+       COALESCE(f.articles, 0) AS articles, CAST(COALESCE(f.cantBultos, 0) AS DECIMAL(28,4)) AS cantBultos,
+       CAST(COALESCE(f.cantUnidades, 0) AS DECIMAL(28,4)) AS cantUnidades,
+       COALESCE(f.negative_records, 0) AS negative_records,
+       COALESCE(f.records_without_article, 0) AS records_without_article
+FROM snapshots s LEFT JOIN figures f ON s.fetch_id = f.fetch_id
+"""

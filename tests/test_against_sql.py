@@ -29,6 +29,7 @@ CASES = [
     (stock.missing_snapshots, stock_sql.MISSING_SNAPSHOTS_SQL),
     (stock.dimension_key_check, stock_sql.DIMENSION_KEY_CHECK_SQL),
     (stock.branch_label_collision_check, stock_sql.CASE_COLLISIONS_SQL),
+    (stock.warehouse_stock_summary, stock_sql.WAREHOUSE_STOCK_SUMMARY_SQL),
     (sales.sales_report, sales_sql.MONTH_TO_DATE_CASES_SQL),
     (sales.sales_freshness_marker, sales_sql.LATEST_DOCUMENT_DATE_SQL),
     (sales.monthly_sales_backfill, sales_sql.MONTHLY_BACKFILL_TOTALS_SQL),
@@ -57,6 +58,7 @@ CASES = [
     (sales.client_concentration, sales_sql.CLIENT_CONCENTRATION_SQL),
     (sales.excluded_articles_sold, sales_sql.EXCLUDED_ARTICLES_SOLD_SQL),
     (sales.export_cut_reconciliation, sales_sql.EXPORT_CUT_RECONCILIATION_SQL),
+    (sales.export_currency, sales_sql.EXPORT_CURRENCY_SQL),
     (stock_sales.stock_value_at_cost, stock_sales_sql.STOCK_VALUE_AT_COST_SQL),
     (stock_sales.stock_cover_days, stock_sales_sql.STOCK_COVER_DAYS_SQL),
     (stock_sales.dead_stock, stock_sales_sql.DEAD_STOCK_SQL),
