@@ -218,7 +218,7 @@ def running_sales_by_branch_day(spark: SparkSession, base: str) -> DataFrame:
              .groupBy("Sucursal", "Fecha_Comprobante").agg(total("Bultos_Total", "bultos")))
     w = (Window.partitionBy("Sucursal", F.trunc("Fecha_Comprobante", "MM")).orderBy("Fecha_Comprobante")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return daily.withColumn("month_to_date", F.sum("bultos").over(w))
+    return daily.withColumn("month_to_date", F.sum("bultos").over(w).cast("decimal(28,4)"))
 
 
 def abc_article_classification(spark: SparkSession, base: str, a_limit: float = 0.80,
@@ -314,9 +314,9 @@ def client_concentration(spark: SparkSession, base: str, k: int = 10) -> DataFra
                   .groupBy("Sucursal", "Cliente").agg(total("Subtotal_Final", "amount")))
     w = Window.partitionBy("Sucursal").orderBy(F.col("amount").desc(), F.col("Cliente").asc())
     top = (per_client.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= k)
-           .groupBy("Sucursal").agg(F.sum("amount").alias("top10_amount")))
+           .groupBy("Sucursal").agg(F.sum("amount").cast("decimal(28,4)").alias("top10_amount")))
     totals = per_client.groupBy("Sucursal").agg(F.count(F.lit(1)).alias("clients"),
-                                                F.sum("amount").alias("total_amount"))
+                                                F.sum("amount").cast("decimal(28,4)").alias("total_amount"))
     out = totals.join(top, "Sucursal")
     return out.select("Sucursal", "clients", "top10_amount", "total_amount",
                       F.when(F.col("total_amount") != 0,
