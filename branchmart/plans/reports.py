@@ -79,15 +79,18 @@ def run_monthly_sales_backfill(spark: SparkSession, base: str, out: str, date_fr
                                date_to: str = "2025-05-30") -> DataFrame:
     """Re-land the newest cut's lines month by month, trimmed to the 59 columns, partitioned by month.
 
-    Only the months written are replaced, so a rerun of some months leaves
-    the others as they were.  Returns the lines and totals per month and branch.
+    The range is split into calendar months clipped at both ends (a handful
+    of rows, broadcast).  Only the months written are replaced, so a rerun of
+    some months leaves the others as they were.  Returns the lines and
+    totals per month and branch of everything landed.
     """
     months = (spark.range(1).select(F.lit(date_from).cast("date").alias("date_from"),
                                     F.lit(date_to).cast("date").alias("date_to")))
     windows = split_month_windows(months)
     lines = sales_ops.newest_cut(tables.sales_lines(spark, base)).where(sales_ops.within_export_window())
     monthly = (lines.withColumn("month", F.trunc("Fecha_Comprobante", "MM").cast("date"))
-               .join(F.broadcast(windows), "month", "left_semi"))
+               .join(F.broadcast(windows), "month")
+               .where(F.col("Fecha_Comprobante").between(F.col("window_from"), F.col("window_to"))))
     write_partitioned(monthly.select(*typed_columns("59"), "month"), f"{out}/lines", ["month"])
     landed = spark.read.parquet(f"{out}/lines")
     return (landed.groupBy("month", "Sucursal")

@@ -82,10 +82,14 @@ def test_backfill_rerun_replaces_only_its_months(spark, sf001, tmp_path):
     totals = reports.run_monthly_sales_backfill(spark, sf001, out)
     assert_same_rows(totals.collect(), sales.monthly_sales_backfill(spark, sf001)
                      .where(F.col("month").between("2025-03-01", "2025-05-01")).collect())
-    reports.run_monthly_sales_backfill(spark, sf001, out, "2025-05-01", "2025-05-30")
+    reports.run_monthly_sales_backfill(spark, sf001, out, "2025-05-10", "2025-05-30")
     again = spark.read.parquet(f"{out}/lines")
     assert again.select("month").distinct().count() == 3
     assert len(again.columns) == 60
+    may = again.where("month = DATE'2025-05-01'")
+    assert may.where("Fecha_Comprobante < DATE'2025-05-10'").count() == 0 and may.count() > 0
+    assert again.where("month = DATE'2025-04-01'").count() == \
+        totals.where("month = DATE'2025-04-01'").groupBy().sum("lines").collect()[0][0]
 
 
 def test_ingest_keeps_failed_fetches_aside(spark, sf001, tmp_path):
