@@ -11,6 +11,7 @@ from branchmart.operators.baskets import pair_support
 from branchmart.operators.forecast import weekly_forecast
 from branchmart.operators.sales import sales_detail
 from branchmart.operators.segments import client_features, segment_clients
+from branchmart.session import checkpoint_root
 from branchmart.sources import tables
 from branchmart.sources.stock_payloads import current_stock, is_good_fetch
 from branchmart.sources.tables import SCHEMAS
@@ -117,7 +118,10 @@ def weekly_demand_forecast(spark: SparkSession, base: str, as_of: str | None = N
 
 def client_segments(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
     """Clients grouped into k segments by frequency, amount and category mix."""
-    features = client_features(sales_detail(tables.sales_lines(spark, base)))
+    # one row per client, written once to the shared checkpoint folder: the
+    # scaler, every k-means pass and the final assignment read that copy
+    checkpoint_root(spark)
+    features = client_features(sales_detail(tables.sales_lines(spark, base))).checkpoint(eager=True)
     seg = segment_clients(features, k=k)
     share_cols = [c for c in features.columns if c.startswith("share_")]
     return seg.select("Cliente", "segment", "documents", "lines", "amount", *share_cols)
