@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the sales queries return.
+"""SQL (DuckDB dialect) stating what the sales queries return.
 
 The views are the landed tables under their own names.
 """

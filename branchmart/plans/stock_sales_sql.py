@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries that compare stock with sales."""
+"""SQL (DuckDB dialect) for the queries that compare stock with sales."""
 
 from branchmart.plans.sales_sql import SALES_DETAIL_CTE
 from branchmart.plans.stock_sql import CURRENT_STOCK_CTE

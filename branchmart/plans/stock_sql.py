@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the stock queries return.
+"""SQL (DuckDB dialect) stating what the stock queries return.
 
 The views are the landed tables under their own names.  These statements are
 the executable specification the stock queries are tested against.

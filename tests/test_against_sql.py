@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly the rows the SQL states, on two data sets.
+"""Every query with a SQL statement returns exactly the rows the SQL states, on two data sets.
 
 The second data set holds nulls, repeated rows and repeated keys.
 """
