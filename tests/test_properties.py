@@ -1,7 +1,6 @@
 """Properties: totals are preserved, and results do not depend on row order or file split."""
 
 import datetime
-import random
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from branchmart.operators import stock as stock_ops
 from branchmart.plans import sales, stock
 from branchmart.sources.stock_payloads import current_stock
-from builders import fetch, record, write_tables
+from builders import fetch, record
 from conftest import TABLES
 from helpers import bag
 

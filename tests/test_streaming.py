@@ -1,6 +1,5 @@
 """Incremental jobs on built rows: late arrivals, failed fetches, replayed batches."""
 
-from pyspark.sql import functions as F
 
 from branchmart.sources.tables import SCHEMAS
 from branchmart.streaming.current_stock import CurrentStockTable
