@@ -2,10 +2,13 @@
 
 Answers are read as a file stream.  Each micro-batch logs the records of its
 good fetches plus one marker row per fetch (so empty warehouses count), into
-log partitions ``(tenant, snapshot_date, batch_id)``.  The days touched by the
-batch are then rebuilt from the log with the batch operator
-``current_stock`` (latest ``fetched_at``, ties to the larger ``fetch_id``)
-and replace their partitions of the current table.  A later good fetch of a
+log partitions ``(tenant, snapshot_date, bucket, batch_id)``, where the
+bucket is a hash of the warehouse into a fixed number of buckets.  The
+(tenant, day, bucket) partitions touched by the batch are then rebuilt from
+their log partitions alone with the batch operator ``current_stock``
+(latest ``fetched_at``, ties to the larger ``fetch_id``) and replace their
+partitions of the current table, so a batch costs what it touched, not a
+whole day of every warehouse.  A later good fetch of a
 warehouse and day therefore replaces all its earlier records, however late it
 arrives; a failed fetch is never logged and so never removes stock.
 """
@@ -32,17 +35,25 @@ LOG_SCHEMA = T.StructType([
     T.StructField(MARKER, T.BooleanType()),
     T.StructField("tenant", T.StringType()),
     T.StructField("snapshot_date", T.DateType()),
+    T.StructField("bucket", T.IntegerType()),
     T.StructField("batch_id", T.LongType()),
 ])
 CURRENT_SCHEMA = T.StructType([f for f in LOG_SCHEMA.fields if f.name != "batch_id"])
 KEY = ["tenant", "fetch_deposito", "snapshot_date"]
+PARTITION = ["tenant", "snapshot_date", "bucket"]
+BUCKETS = 64
 RECORD = ["idDeposito", "idArticulo", "dsArticulo", "cantBultos", "cantUnidades"]
 
 
-def log_entries(batch: DataFrame, batch_id: int) -> DataFrame:
+def warehouse_bucket(column: str = "idDeposito", buckets: int = BUCKETS):
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+
+
+def log_entries(batch: DataFrame, batch_id: int, buckets: int = BUCKETS) -> DataFrame:
     """Records of the batch's good fetches plus one marker row per good fetch."""
-    good = batch.where(is_good_fetch())
-    fetch = ["fetch_id", "fetched_at", F.col("idDeposito").alias("fetch_deposito"), "tenant", "snapshot_date"]
+    good = batch.where(is_good_fetch()).withColumn("bucket", warehouse_bucket(buckets=buckets))
+    fetch = ["fetch_id", "fetched_at", F.col("idDeposito").alias("fetch_deposito"), "tenant", "snapshot_date",
+             "bucket"]
     records = (good.select(*fetch, F.inline(F.col("payload.dsStockFisicoApi.dsStock")))
                .withColumn(MARKER, F.lit(False)))
     markers = good.select(*fetch, *[F.lit(None).cast(LOG_SCHEMA[c].dataType).alias(c) for c in RECORD],
@@ -72,11 +83,21 @@ class CurrentStockTable:
         self.checkpoint = f"{root}/checkpoint"
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(log_entries(batch, batch_id), self.log_path, ["tenant", "snapshot_date", "batch_id"])
+        overwrite_partitions(log_entries(batch, batch_id), self.log_path, PARTITION + ["batch_id"], cluster=True)
         log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        days = log.where(F.col("batch_id") == batch_id).select("tenant", "snapshot_date").distinct()
-        touched = log.join(days, ["tenant", "snapshot_date"], "left_semi")
-        overwrite_partitions(resolve_current(touched), self.current_path, ["tenant", "snapshot_date"])
+        # the touched (tenant, day, bucket) triples: at most one per fetch of the batch
+        touched = [tuple(r) for r in log.where(F.col("batch_id") == batch_id).select(*PARTITION)
+                   .distinct().collect()]
+        if not touched:
+            return
+        by_day: dict[tuple, list[int]] = {}
+        for tenant, day, bucket in touched:
+            by_day.setdefault((tenant, day), []).append(bucket)
+        wanted = F.lit(False)
+        for (tenant, day), buckets in by_day.items():
+            wanted = wanted | ((F.col("tenant") == tenant) & (F.col("snapshot_date") == F.lit(day))
+                               & F.col("bucket").isin(buckets))
+        overwrite_partitions(resolve_current(log.where(wanted)), self.current_path, PARTITION)
 
     def run(self, source_dir: str) -> None:
         """Process every answer file that has landed in ``source_dir`` since the last run."""
