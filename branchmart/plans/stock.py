@@ -116,7 +116,7 @@ def article_description_conflicts(spark: SparkSession, base: str) -> DataFrame:
     """Articles whose current records carry more than one description.
 
     The distinct (tenant, article, description) triples are found first, so the
-    final ``collect_set`` per article holds one entry per spelling only.
+    list gathered per article holds one entry per spelling, never its records.
     """
     stock = current_stock(tables.stock_payloads(spark, base))
     described = (stock.where(F.col("idArticulo").isNotNull() & F.col("dsArticulo").isNotNull())

@@ -23,17 +23,6 @@ CSV_OPTIONS = {
 }
 
 
-def plain_decimals(df: DataFrame) -> DataFrame:
-    """Cast doubles to text without exponent notation, so CSV cells read as numbers."""
-    out = []
-    for field in df.schema.fields:
-        if field.dataType.typeName() in ("double", "float"):
-            out.append(F.format_number(F.col(field.name), 4).alias(field.name))
-        else:
-            out.append(F.col(f"`{field.name}`"))
-    return df.select(*out)
-
-
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Write a report as CSV with header; the folder is replaced as a whole.
 
