@@ -43,3 +43,43 @@ def test_export_connector_stores_files_and_a_manifest(spark, tmp_path):
     assert rows == [(1, "2025-04-20", "2025-04-30", 404), (1, "2025-05-01", "2025-05-31", 200),
                     (2, "2025-04-20", "2025-04-30", 404), (2, "2025-05-01", "2025-05-31", 404)]
     assert open(os.path.join(archive, "ventas-1-2025-05-31.xls"), "rb").read() == b"a\tb\r\n1\t2\r\n"
+
+
+class _Reply:
+    def __init__(self, status, body):
+        self.status, self._body = status, body
+
+    def read(self):
+        return self._body
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+
+def test_http_transport_builds_the_requests(monkeypatch, tmp_path):
+    seen = []
+
+    def fake_urlopen(request, timeout):
+        seen.append((request.full_url, request.data, dict(request.header_items())))
+        if request.full_url.endswith("exportarExcel"):
+            return _Reply(200, json.dumps({"pcArchivo": "files/x.xls"}).encode())
+        return _Reply(200, b"a\tb\n")
+
+    monkeypatch.setattr(erp.urllib.request, "urlopen", fake_urlopen)
+    # made-up session cookie for the test
+    reader = erp._ExportReader({"archive_dir": str(tmp_path), "base_url": "http://erp.invalid/",
+                                "session_cookie": "sid=test", "requests": "[]"})
+    row = next(reader.read(erp._Unit(("ventas", 3, "2025-05-01", "2025-05-30"))))
+    assert row[4] == "ventas-3-2025-05-30.xls" and row[7] == 200
+    posted = json.loads(seen[0][1])
+    filters = posted["dsFiltrosRepCbtsVta"]["eFiltros"][0]
+    assert (filters["idsucur"], filters["fechadesde"], filters["fechahasta"]) == ("3", "2025-05-01", "2025-05-30")
+    assert (filters["empresas"], filters["tiposdoc"], posted["pcTipo"]) == ("1", "DVVTA,FCVTA", "D")
+    assert seen[1][0] == "http://erp.invalid/files/x.xls" and seen[1][2]["Cookie"] == "sid=test"
+    stock = erp._StockReader({"warehouses": "7", "snapshot_date": "2025-05-30", "tenant": "B",
+                              "base_url": "http://erp.invalid/"})
+    next(stock.read(erp._Unit(7)))
+    assert "idDeposito=7" in seen[2][0] and "DD-MM-AAAA=30-05-2025" in seen[2][0] and "frescura=false" in seen[2][0]
