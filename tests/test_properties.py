@@ -73,3 +73,45 @@ def test_current_snapshot_is_the_latest_good_fetch(spark, rows):
                                          " error string")
     got = sorted((r["fetch_id"], r["idArticulo"], int(r["cantBultos"])) for r in current_stock(df).collect())
     assert got == sorted(row for _, rs in expected.values() for row in rs)
+
+
+def unpivot(wide, keys):
+    labels = [c for c in wide.columns if c not in keys]
+    stacked = wide.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(label).alias("label"), F.col(f"`{label}`").alias("value")) for label in labels])).alias("x"))
+    return stacked.where(F.col("x.value").isNotNull()).select(*keys, "x.label", "x.value")
+
+
+def test_stock_matrix_round_trips_to_cells(spark, sf001):
+    wide = stock.stock_matrix_wide(spark, sf001)
+    assert bag(unpivot(wide, stock_ops.REPORT_KEYS).collect()) == bag(stock.stock_report(spark, sf001).collect())
+
+
+def test_sales_matrix_round_trips_to_summary(spark, sf001):
+    wide = sales.sales_matrix_wide(spark, sf001)
+    back = unpivot(wide, ["Codigo_de_Articulo"]).select(
+        F.col("label").cast("bigint").alias("Sucursal"), "Codigo_de_Articulo", "value")
+    assert bag(back.collect()) == bag(sales.sales_report(spark, sf001).collect())
+
+
+def test_late_posted_lines_match_brute_force(spark, sf001):
+    import collections
+
+    rows = spark.read.parquet(f"{sf001}/sales_lines.parquet").collect()
+    key = lambda r: (r["Comprobante"], r["Letra"], r["Serie_Punto_de_venta"], r["Numero"], r["Codigo_de_Articulo"])
+    cuts = collections.defaultdict(dict)
+    for r in rows:
+        branch = r["export_file"].rsplit("-", 3)[0]
+        cuts[branch].setdefault(r["export_file"], (r["date_from"], r["date_to"], set(), []))
+        cuts[branch][r["export_file"]][2].add(key(r))
+        cuts[branch][r["export_file"]][3].append(r)
+    expected = []
+    for exports in cuts.values():
+        ordered = sorted(exports.items(), key=lambda kv: kv[1][1])
+        for (prev_name, prev), (name, cur) in zip(ordered, ordered[1:]):
+            for r in cur[3]:
+                dated = r["Fecha_Comprobante"]
+                if dated is not None and prev[0] <= dated <= prev[1] and key(r) not in prev[2]:
+                    expected.append(r["line_id"])
+    got = [r["line_id"] for r in sales.late_posted_lines(spark, sf001).collect()]
+    assert sorted(got) == sorted(expected) and expected

@@ -99,3 +99,11 @@ def test_ingest_keeps_failed_fetches_aside(spark, sf001, tmp_path):
     assert spark.read.parquet(written["records"]).count() == \
         spark.read.parquet(f"{sf001}/stock_payloads.parquet").selectExpr(
             "sum(size(payload.dsStockFisicoApi.dsStock)) AS n").where("n IS NOT NULL").collect()[0][0]
+
+
+def test_export_workbooks_hold_every_row(spark, sf001, tmp_path):
+    manifest = reports.export_workbooks(spark, sf001, str(tmp_path / "books")).collect()
+    detail_rows = sum(r["rows"] for r in manifest if r["report"] == "sales_detail")
+    assert detail_rows == sales.month_to_date_detail(spark, sf001).count()
+    first = next(r for r in manifest if r["report"] == "sales_detail")
+    assert len(read_workbook(first["path"])) == first["rows"] + 1
