@@ -39,10 +39,12 @@ def run_stock_report(spark: SparkSession, base: str, out: str, tenant: str = "B"
     cells = stock_q.stock_report(spark, base, tenant, snapshot_date).persist()
     try:
         matrix = stock_ops.pivot_matrix(cells)
+        # the row number column has no name in the report files: the header starts with a comma
+        numbered = numbered_matrix(matrix).withColumnRenamed("row", "")
         if output == "csv":
-            return write_csv(numbered_matrix(matrix), f"{out}/stock_{tenant.lower()}", single_file=True)
-        sheet = numbered_matrix(matrix).withColumn("tenant", F.lit(tenant))
-        write_workbooks(sheet, f"{out}/stock_{tenant.lower()}", f"stock_{tenant.lower()}", "tenant", ["row"])
+            return write_csv(numbered, f"{out}/stock_{tenant.lower()}", single_file=True)
+        sheet = numbered.withColumn("tenant", F.lit(tenant))
+        write_workbooks(sheet, f"{out}/stock_{tenant.lower()}", f"stock_{tenant.lower()}", "tenant", ["``"])
         return f"{out}/stock_{tenant.lower()}"
     finally:
         cells.unpersist()

@@ -95,7 +95,7 @@ def test_stock_csv_has_row_numbers_and_sorted_branches(spark, edge_base, tmp_pat
 
     folder = run_stock_report(spark, edge_base, str(tmp_path))
     text = open(glob.glob(f"{folder}/*.csv")[0], encoding="utf-8").read().splitlines()
-    assert text[0] == "row,idArticulo,dsArticulo,GENERICO,MARCA,Centro,Norte"
+    assert text[0] == ",idArticulo,dsArticulo,GENERICO,MARCA,Centro,Norte"
     assert [line.split(",")[0] for line in text[1:]] == ["0", "1", "2", "3"]
     assert text[1].startswith("0,10,Agua,AGUAS,Alfa,12")
 
