@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from branchmart.sources.tables import SCHEMAS
-from branchmart.streaming.common import overwrite_partitions, path_exists
+from branchmart.streaming.common import landed_stream, overwrite_partitions, path_exists
 
 TABLE_SCHEMA = T.StructType([
     T.StructField("latest_date", T.DateType()),
@@ -31,8 +31,8 @@ class BranchFreshnessTable:
     def _write(self, updated: DataFrame, batch_id: int) -> None:
         overwrite_partitions(updated.select("latest_date", "rows", "Sucursal"), self.table_path, ["Sucursal"])
 
-    def run(self, source_dir: str) -> None:
-        lines = self.spark.readStream.schema(SCHEMAS["sales_lines"]).parquet(source_dir)
+    def run(self, source_dir: str, max_files: int | None = None) -> None:
+        lines = landed_stream(self.spark, SCHEMAS["sales_lines"], source_dir, max_files)
         per_branch = (lines.where(F.col("Sucursal").isNotNull()).groupBy("Sucursal")
                       .agg(F.max("Fecha_Comprobante").alias("latest_date"), F.count(F.lit(1)).alias("rows")))
         (per_branch.writeStream.outputMode("update").foreachBatch(self._write)

@@ -42,6 +42,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def landed_stream(spark: SparkSession, schema, source_dir: str, max_files: int | None = None) -> DataFrame:
+    """A file stream over a landing folder, read by a declared schema.
+
+    ``max_files`` bounds the files of one micro-batch, so a large backlog is
+    worked off in batches of bounded size rather than in one.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.parquet(source_dir)
+
+
 def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
                   name: str | None = None) -> None:
     """Process everything that has arrived, then stop; progress is kept in ``checkpoint``.

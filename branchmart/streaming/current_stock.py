@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from branchmart.sources.stock_payloads import is_good_fetch
 from branchmart.sources.tables import SCHEMAS
-from branchmart.streaming.common import MARKER, overwrite_partitions, path_exists, run_available
+from branchmart.streaming.common import MARKER, landed_stream, overwrite_partitions, path_exists, run_available
 
 LOG_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()),
@@ -99,9 +99,9 @@ class CurrentStockTable:
                                & F.col("bucket").isin(buckets))
         overwrite_partitions(resolve_current(log.where(wanted)), self.current_path, PARTITION)
 
-    def run(self, source_dir: str) -> None:
+    def run(self, source_dir: str, max_files: int | None = None) -> None:
         """Process every answer file that has landed in ``source_dir`` since the last run."""
-        stream = self.spark.readStream.schema(SCHEMAS["stock_payloads"]).parquet(source_dir)
+        stream = landed_stream(self.spark, SCHEMAS["stock_payloads"], source_dir, max_files)
         run_available(stream, self.apply_batch, self.checkpoint)
 
     def read(self) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from branchmart.functions.exports import report_branch
 from branchmart.sources.tables import SCHEMAS
-from branchmart.streaming.common import overwrite_partitions, path_exists, run_available
+from branchmart.streaming.common import landed_stream, overwrite_partitions, path_exists, run_available
 
 TABLE_SCHEMA = T.StructType([f for f in SCHEMAS["sales_lines"].fields]
                             + [T.StructField("report_branch", T.StringType())])
@@ -62,9 +62,9 @@ class SalesDetailTable:
         finally:
             accepted.unpersist()
 
-    def run(self, source_dir: str) -> None:
+    def run(self, source_dir: str, max_files: int | None = None) -> None:
         """Apply every export file that has landed in ``source_dir`` since the last run."""
-        stream = self.spark.readStream.schema(SCHEMAS["sales_lines"]).parquet(source_dir)
+        stream = landed_stream(self.spark, SCHEMAS["sales_lines"], source_dir, max_files)
         run_available(stream, lambda batch, _: self.apply(batch), self.checkpoint)
 
     def read(self) -> DataFrame:

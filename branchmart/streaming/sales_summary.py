@@ -28,7 +28,7 @@ from branchmart.columns import REPORT_DOC_TYPES
 from branchmart.functions.exports import export_branch, export_report, report_branch
 from branchmart.operators.sales import report_filters, total
 from branchmart.sources.tables import SCHEMAS
-from branchmart.streaming.common import MARKER, overwrite_partitions, path_exists, run_available
+from branchmart.streaming.common import MARKER, landed_stream, overwrite_partitions, path_exists, run_available
 
 LOG_SCHEMA = T.StructType([
     T.StructField("date_to", T.DateType()),
@@ -114,9 +114,9 @@ class SalesSummaryTable:
         summary = rows.unionByName(markers).select(*[f.name for f in SUMMARY_SCHEMA.fields])
         overwrite_partitions(summary, self.summary_path, ["Sucursal"], cluster=True)
 
-    def run(self, source_dir: str) -> None:
+    def run(self, source_dir: str, max_files: int | None = None) -> None:
         """Process every line file that has landed in ``source_dir`` since the last run."""
-        stream = self.spark.readStream.schema(SCHEMAS["sales_lines"]).parquet(source_dir)
+        stream = landed_stream(self.spark, SCHEMAS["sales_lines"], source_dir, max_files)
         run_available(stream, self.apply_batch, self.checkpoint)
 
     def read(self) -> DataFrame:

@@ -59,3 +59,20 @@ def test_detail_upsert_ignores_older_exports_and_reruns(spark, tmp_path):
     table.apply(spark.createDataFrame(new, schema))
     got = table.read().select("line_id", "report_branch").collect()
     assert_same_rows(got, [(1, "r-1"), (2, "r-1"), (4, "r-2")])
+
+
+def test_stream_resumes_from_its_checkpoint(spark, tmp_path):
+    table = CurrentStockTable(spark, str(tmp_path / "job"))
+    landing = str(tmp_path / "landing")
+    first = [fetch(1, "B", 1, DAY, "2025-05-30 08:00:00", [record(1, 10, "Agua", 1)]),
+             fetch(2, "B", 2, DAY, "2025-05-30 08:00:00", [record(2, 11, "Soda", 2)])]
+    for row in first:
+        payloads(spark, [row]).write.mode("append").parquet(landing)
+    table.run(landing, max_files=1)          # two files, one per micro-batch
+    later = fetch(3, "B", 1, DAY, "2025-05-30 09:00:00", [record(1, 10, "Agua", 7)])
+    payloads(spark, [later]).write.mode("append").parquet(landing)
+    table.run(landing, max_files=1)          # a restart reads only the new file
+    got = table.read().select("fetch_deposito", "fetch_id", "cantBultos").collect()
+    assert_same_rows(got, [(1, 3, 7), (2, 2, 2)])
+    batches = spark.read.parquet(table.log_path).select("batch_id").distinct().count()
+    assert batches == 3
