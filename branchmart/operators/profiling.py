@@ -2,13 +2,16 @@
 
 Numeric summaries are exact, including linearly interpolated quartiles, and
 stay distributed: the values of all profiled columns are stacked into one
-long (column, value) table, reduced to distinct values with counts, ranked
-by the range-partitioned ``running_sum``, and only the few rows at the
-quartile ranks are kept.  No task ever holds a whole column.
+long (column, value) table; a quantile sketch brackets each needed rank,
+exact counts prove the bracket, and only the values inside brackets are
+ranked, by the range-partitioned ``running_sum``.  No task ever holds a
+whole column.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -16,6 +19,9 @@ from pyspark.sql.window import Window
 from branchmart.operators.ordering import running_sum
 
 QUARTILES = [("p25", 0.25), ("p50", 0.5), ("p75", 0.75)]
+# Largest bracket (in values) ranked by a window inside the bracket; larger
+# brackets are ranked by the range-partitioned running sum instead.
+BRACKET_WINDOW_LIMIT = 2_000_000
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -41,45 +47,100 @@ def stack_values(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(F.inline(cells)).where(F.col("v").isNotNull())
 
 
-def profile_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
+def profile_numeric(df: DataFrame, columns: list[str], accuracy: int = 10_000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each column, as doubles.
 
     Quartiles interpolate linearly between order statistics (1, 2, 3, 4 give
     1.75, 2.5, 3.25).  A column without values has count 0 and NULL statistics.
 
-    The order statistics come from the distinct (column, value) pairs with
-    their multiplicities: a map-side-combined count, then a distributed
-    running sum of the multiplicities in (column, value) order, so each pair
-    knows the global ranks it holds.  Only the pairs holding a quartile rank
-    are kept, found by an equi-join on the column with a rank condition.
+    The quartiles are exact without sorting whole columns:
+
+    1. one aggregate gives the moments and, from the quantile sketch, a value
+       bracket around each needed rank (the sketch's rank error is at most
+       n / ``accuracy``, and the bracket is three times wider);
+    2. one aggregate counts, per bracket, the values below it and inside it,
+       which proves the needed ranks lie inside; a bracket that does not is
+       widened to the whole column, so the result never depends on the sketch;
+    3. only values inside a bracket are ranked exactly, and the values at
+       the needed ranks are picked.  Bracket sizes are known exactly from
+       step 2: when each holds at most ``BRACKET_WINDOW_LIMIT`` values it is
+       ranked by a window partitioned by bracket, otherwise all brackets are
+       ranked by the range-partitioned running sum.
+
+    Steps 1 and 2 are single aggregates over the table's own columns and
+    return one small row to the driver; only step 3 stacks values, and only
+    those inside a bracket.
     """
     spark = df.sparkSession
-    values = stack_values(df, columns)
-    stats = values.groupBy("c").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), F.max("v").alias("max"))
-    # First global rank of each column: the values of all earlier columns.
-    # One row per profiled column.
-    starts = stats.select("c", "count", F.coalesce(F.sum("count").over(
-        Window.orderBy("c").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("start"))
-    targets = (starts.select("c", "start", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("q"), ((F.col("count") - 1) * F.lit(p)).alias("h")) for name, p in QUARTILES
-    ])).alias("t")).select("c", "t.q", "t.h", (F.col("start") + F.floor("t.h")).alias("lo"),
-                           (F.col("start") + F.ceil("t.h")).alias("hi")))
-    ranks = (targets.select(F.col("c").alias("rc"), F.col("lo").alias("g"))
-             .union(targets.select(F.col("c").alias("rc"), F.col("hi").alias("g"))).distinct())
-    counted = values.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
-    held = running_sum(counted, [F.col("c"), F.col("v")], F.col("n"), "upto")
-    picked = (held.join(F.broadcast(ranks), (F.col("c") == F.col("rc"))
+    eps = 3.0 / accuracy
+    probs = sorted({max(0.0, p - eps) for _, p in QUARTILES} | {min(1.0, p + eps) for _, p in QUARTILES})
+    doubles = [F.col(f"`{name}`").cast("double") for name in columns]
+    moments = df.agg(*[agg for i, v in enumerate(doubles) for agg in (
+        F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"),
+        F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}"),
+        F.percentile_approx(v, probs, accuracy).alias(f"approx{i}"))]).collect()[0]
+    first = {i: {"count": moments[f"n{i}"], "mean": moments[f"mean{i}"], "std": moments[f"std{i}"],
+                 "min": moments[f"min{i}"], "max": moments[f"max{i}"], "approx": moments[f"approx{i}"]}
+             for i in range(len(columns)) if moments[f"n{i}"]}
+
+    # brackets[c][q] = [low value, high value, rank lo, rank hi, interpolation fraction]
+    brackets: dict[int, list[list]] = {}
+    for c, row in first.items():
+        approx = dict(zip(probs, row["approx"]))
+        n = row["count"]
+        brackets[c] = []
+        for _, p in QUARTILES:
+            h = (n - 1) * p
+            brackets[c].append([approx[max(0.0, p - eps)], approx[min(1.0, p + eps)],
+                                math.floor(h), math.ceil(h), h - math.floor(h)])
+
+    counted_brackets = df.agg(*[expr for c, bs in brackets.items() for i, b in enumerate(bs) for expr in (
+        F.count(F.when(doubles[c] < F.lit(float(b[0])), F.lit(1))).alias(f"below{c}_{i}"),
+        F.count(F.when(doubles[c].between(F.lit(float(b[0])), F.lit(float(b[1]))), F.lit(1)))
+        .alias(f"inside{c}_{i}"))]).collect()[0] if brackets else None
+    offsets, sizes, start = {}, {}, 0
+    for c in sorted(brackets):
+        for i, b in enumerate(brackets[c]):
+            below, inside = counted_brackets[f"below{c}_{i}"], counted_brackets[f"inside{c}_{i}"]
+            if not (below <= b[2] and b[3] < below + inside):
+                b[0], b[1] = -math.inf, math.inf
+                below, inside = 0, first[c]["count"]
+            offsets[(c, i)] = (start, below)
+            sizes[(c, i)] = inside
+            start += inside
+    # one nullable (column, quartile, value) struct per bracket; array_compact
+    # keeps those whose value lies in its bracket, so only they become rows
+    cells = [F.when(doubles[c].between(F.lit(float(b[0])), F.lit(float(b[1]))),
+                    F.struct(F.lit(c).alias("c"), F.lit(i).alias("q"), doubles[c].alias("v")))
+             for c, bs in brackets.items() for i, b in enumerate(bs)]
+    inside_values = (df.select(F.inline(F.array_compact(F.array(*cells)))) if cells
+                     else spark.createDataFrame([], "c int, q int, v double"))
+    counted = inside_values.groupBy("c", "q", "v").agg(F.count(F.lit(1)).alias("n"))
+    largest = max((inside for inside in sizes.values()), default=0)
+    if largest <= BRACKET_WINDOW_LIMIT:
+        # every bracket's size is known and bounded: rank inside each bracket
+        within = Window.partitionBy("c", "q").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+        ranked = counted.withColumn("upto", F.sum("n").over(within))
+        wanted = [(c, i, b[k] - offsets[(c, i)][1], k, b[4])
+                  for c in brackets for i, b in enumerate(brackets[c]) for k in (2, 3)]
+    else:
+        ranked = running_sum(counted, [F.col("c"), F.col("q"), F.col("v")], F.col("n"), "upto")
+        wanted = [(c, i, offsets[(c, i)][0] + b[k] - offsets[(c, i)][1], k, b[4])
+                  for c in brackets for i, b in enumerate(brackets[c]) for k in (2, 3)]
+    targets = spark.createDataFrame(wanted, "tc int, tq int, g long, which int, frac double")
+    hits = (ranked.join(F.broadcast(targets), (F.col("c") == F.col("tc")) & (F.col("q") == F.col("tq"))
                         & (F.col("g") >= F.col("upto") - F.col("n")) & (F.col("g") < F.col("upto")))
-              .select(F.col("rc").alias("c"), "g", "v"))
-    lo = picked.select("c", F.col("g").alias("lo"), F.col("v").alias("v_lo"))
-    hi = picked.select("c", F.col("g").alias("hi"), F.col("v").alias("v_hi"))
-    quart = (targets.join(lo, ["c", "lo"]).join(hi, ["c", "hi"])
-             .select("c", "q", (F.col("v_lo") + (F.col("h") - F.floor("h")) * (F.col("v_hi") - F.col("v_lo")))
-                     .alias("value"))
+            .groupBy("tc", "tq").agg(F.max(F.when(F.col("which") == 2, F.col("v"))).alias("v_lo"),
+                                    F.max(F.when(F.col("which") == 3, F.col("v"))).alias("v_hi"),
+                                    F.first("frac").alias("frac")))
+    quart = (hits.select(F.col("tc").alias("c"), F.element_at(F.array(*[F.lit(n) for n, _ in QUARTILES]),
+                                                              F.col("tq") + 1).alias("q"),
+                         (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("value"))
              .groupBy("c").pivot("q", [name for name, _ in QUARTILES]).agg(F.first("value")))
-    names = spark.createDataFrame([(i, name) for i, name in enumerate(columns)], "c int, column string")
-    return (names.join(stats, "c", "left").join(quart, "c", "left")
-            .select("column", F.coalesce(F.col("count"), F.lit(0)).alias("count"), "mean", "std", "min",
-                    *[name for name, _ in QUARTILES], "max"))
+    stats = spark.createDataFrame(
+        [(i, name, first[i]["count"] if i in first else 0, *(first[i][k] if i in first else None
+                                                           for k in ("mean", "std", "min", "max")))
+         for i, name in enumerate(columns)],
+        "c int, column string, count long, mean double, std double, min double, max double")
+    return (stats.join(quart, "c", "left")
+            .select("column", "count", "mean", "std", "min", *[name for name, _ in QUARTILES], "max"))
