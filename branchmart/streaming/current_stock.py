@@ -83,7 +83,9 @@ class CurrentStockTable:
         self.checkpoint = f"{root}/checkpoint"
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(log_entries(batch, batch_id), self.log_path, PARTITION + ["batch_id"], cluster=True)
+        # raw records: written by every task in parallel, not gathered per partition,
+        # so a warehouse holding a large share of the stock never lands on one task
+        overwrite_partitions(log_entries(batch, batch_id), self.log_path, PARTITION + ["batch_id"])
         log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
         # the touched (tenant, day, bucket) triples: at most one per fetch of the batch
         touched = [tuple(r) for r in log.where(F.col("batch_id") == batch_id).select(*PARTITION)
