@@ -27,7 +27,7 @@ def numbered_matrix(matrix: DataFrame, keys: list[str] | None = None) -> DataFra
     """The wide matrix with a leading 0-based row number in key order, as the report file shows it."""
     keys = keys or stock_ops.REPORT_KEYS
     numbered = number_rows(matrix, [F.col(k) for k in keys], name="row")
-    return numbered.select("row", *matrix.columns).orderBy("row")
+    return numbered.select("row", *[F.col(f"`{c}`") for c in matrix.columns]).orderBy("row")
 
 
 def run_stock_report(spark: SparkSession, base: str, out: str, tenant: str = "B",

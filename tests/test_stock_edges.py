@@ -109,3 +109,19 @@ def test_empty_stock_list_is_an_empty_warehouse(spark, tmp_path):
     assert stock.filter_stock_snapshot(spark, base).collect() == []
     cov = stock.snapshot_coverage(spark, base).collect()[0]
     assert (cov["fetches"], cov["failed"], cov["empty"], cov["has_snapshot"]) == (2, 0, 1, True)
+
+
+def test_labels_with_dots_and_accents_make_columns(spark, tmp_path):
+    import glob
+
+    base = str(tmp_path / "labels")
+    write_tables(spark, base, {
+        "stock_payloads": [fetch(1, "B", 1, DAY, "2025-05-30 08:00:00",
+                                 [record(1, 10, "Agua", 1), record(2, 10, "Agua", 2)])],
+        "warehouses": [("B", 1, "SUC. NORTE", None, "S"), ("B", 2, "MÉDANOS", None, "S")],
+        "excluded_articles": [("B", 99, "SI", None)],
+        "article_categories": [("B", 10, "AGUAS", "Alfa", None, None)],
+    })
+    folder = run_stock_report(spark, base, str(tmp_path / "out"))
+    text = open(glob.glob(f"{folder}/*.csv")[0], encoding="utf-8").read().splitlines()
+    assert text == [",idArticulo,dsArticulo,GENERICO,MARCA,MÉDANOS,SUC. NORTE", "0,10,Agua,AGUAS,Alfa,2.0000,1.0000"]
