@@ -5,7 +5,8 @@ The second data set holds nulls, repeated rows and repeated keys.
 
 import pytest
 
-from branchmart.plans import insights, periods, sales, sales_sql, stock, stock_sales, stock_sales_sql, stock_sql
+from branchmart.plans import (insights, periods, sales, sales_sql, steps, steps_sql, stock, stock_sales,
+                              stock_sales_sql, stock_sql)
 
 from conftest import duck_views
 from helpers import assert_same_rows
@@ -70,6 +71,18 @@ CASES = [
     (insights.article_pair_support, insights.ARTICLE_PAIRS_SQL),
     (insights.profile_columns, insights.COLUMN_PROFILE_SQL),
     (insights.approx_heavy_articles, insights.HEAVY_ARTICLES_SQL),
+    (steps.join_warehouses, steps_sql.WAREHOUSE_JOIN_SQL),
+    (steps.anti_join_exclusions, steps_sql.EXCLUSION_ANTI_JOIN_SQL),
+    (steps.join_categories, steps_sql.CATEGORY_JOIN_SQL),
+    (steps.union_stock_snapshots, steps_sql.CURRENT_SNAPSHOTS_SQL),
+    (steps.project_sales_columns, steps_sql.KEPT_COLUMNS_SQL),
+    (steps.filter_date_range, steps_sql.DATE_RANGE_SQL),
+    (steps.filter_branches, steps_sql.BRANCH_FILTER_SQL),
+    (steps.filter_document_types, steps_sql.DOCUMENT_TYPE_FILTER_SQL),
+    (steps.filter_companies, steps_sql.COMPANY_FILTER_SQL),
+    (steps.sink_csv, steps_sql.SUMMARY_CSV_SQL),
+    (steps.sink_freshness_marker, steps_sql.MARKER_SQL),
+    (steps.sink_branch_archive, steps_sql.ARCHIVE_SQL),
 ]
 
 
