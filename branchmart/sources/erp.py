@@ -166,6 +166,8 @@ class _ExportReader(DataSourceReader):
                name, path, requested, status, len(body) if body is not None else None, error)
 
     def _request(self, report, branch, date_from, date_to):
+        # field names and fixed values of the ERP's export filter: no document
+        # identity, one branch and window, brand and category as article groupings
         filters = {"letra": None, "serie": None, "numero": None, "numeroHasta": None,
                    "fechadesde": date_from, "fechahasta": date_to, "idsucur": str(branch), "timbrado": "",
                    "empresas": self.options.get("companies", "1"),
