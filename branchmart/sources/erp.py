@@ -1,8 +1,9 @@
 """ERP connectors: stock snapshots and sales exports fetched by executor tasks.
 
-Both are Python data sources.  Their input partitions are the units of work
-(one warehouse for stock, one branch and date window for sales), so the
-requests run in parallel on executors instead of in a serial loop.  Each
+Both are Python data sources.  Their units of work (one warehouse for stock,
+one branch and date window for sales) are dealt into at most
+``max_parallel`` input partitions, so the requests run in parallel on
+executors instead of in a serial loop, with the load on the ERP capped.  Each
 request has a timeout and a bounded number of retries; a task retry repeats
 only its own request.  The session cookie is passed as an option and never
 written to rows or logs.
@@ -70,17 +71,30 @@ class _Unit(InputPartition):
         super().__init__(value)
 
 
+def _spread(units: list, options: dict) -> list[_Unit]:
+    """Deal the units of work into at most ``max_parallel`` partitions (default 16).
+
+    Each partition runs its requests one after another, so no more than that
+    many requests reach the ERP at once, however many executors there are.
+    """
+    parts = max(1, min(len(units), int(options.get("max_parallel", 16))))
+    return [_Unit(units[i::parts]) for i in range(parts)] if units else []
+
+
 class _StockReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
 
     def partitions(self):
-        return [_Unit(int(w)) for w in self.options["warehouses"].split(",") if w.strip()]
+        return _spread([int(w) for w in self.options["warehouses"].split(",") if w.strip()], self.options)
 
     def read(self, partition):
+        for warehouse in partition.value:
+            yield self._fetch(warehouse)
+
+    def _fetch(self, warehouse: int):
         day = datetime.date.fromisoformat(self.options["snapshot_date"])
         tenant = self.options.get("tenant", "")
-        warehouse = partition.value
         if self.options.get("transport", "http") == "replay":
             status, body, error = _replay_stock(self.options["replay_dir"], tenant, warehouse, day)
         else:
@@ -90,7 +104,7 @@ class _StockReader(DataSourceReader):
                                         self.options.get("session_cookie"),
                                         timeout=float(self.options.get("timeout", 60)))
         text = body.decode("utf-8") if body is not None else None
-        yield (tenant, warehouse, day, _now(), status, text, error)
+        return (tenant, warehouse, day, _now(), status, text, error)
 
 
 _PATH_ESCAPES = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x20)} | {chr(0x7F)}
@@ -124,7 +138,8 @@ class ErpStockSource(DataSource):
 
     Options: ``warehouses`` (comma-separated ids), ``snapshot_date`` (ISO),
     ``tenant``, ``transport`` (``http`` or ``replay``), ``base_url`` and
-    ``session_cookie`` for http, ``replay_dir`` for replay, ``timeout``.
+    ``session_cookie`` for http, ``replay_dir`` for replay, ``timeout``,
+    ``max_parallel`` (concurrent requests, default 16).
     """
 
     @classmethod
@@ -143,11 +158,13 @@ class _ExportReader(DataSourceReader):
         self.options = options
 
     def partitions(self):
-        units = json.loads(self.options["requests"])
-        return [_Unit(tuple(u)) for u in units]
+        return _spread([tuple(u) for u in json.loads(self.options["requests"])], self.options)
 
     def read(self, partition):
-        report, branch, date_from, date_to = partition.value
+        for unit in partition.value:
+            yield self._export(*unit)
+
+    def _export(self, report, branch, date_from, date_to):
         name = f"{report}-{branch}-{date_to}.xls"
         folder = self.options["archive_dir"]
         requested = _now()
@@ -162,8 +179,8 @@ class _ExportReader(DataSourceReader):
             with open(path + ".tmp", "wb") as handle:
                 handle.write(body)
             os.replace(path + ".tmp", path)
-        yield (report, int(branch), datetime.date.fromisoformat(date_from), datetime.date.fromisoformat(date_to),
-               name, path, requested, status, len(body) if body is not None else None, error)
+        return (report, int(branch), datetime.date.fromisoformat(date_from), datetime.date.fromisoformat(date_to),
+                name, path, requested, status, len(body) if body is not None else None, error)
 
     def _request(self, report, branch, date_from, date_to):
         # field names and fixed values of the ERP's export filter: no document

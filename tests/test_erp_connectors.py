@@ -21,11 +21,12 @@ def test_stock_connector_fetches_each_listed_warehouse(spark, tmp_path):
     saved.write.partitionBy("tenant", "idDeposito", "snapshot_date").parquet(replay)
     warehouses = spark.createDataFrame([("B", 1), ("B", 2), ("B", 2), ("B", 3), ("B", None), ("S", 1)],
                                        "tenant string, Deposito long")
-    fetched = erp.fetch_stock(spark, warehouses, "2025-05-30", "B", transport="replay", replay_dir=replay)
+    fetched = erp.fetch_stock(spark, warehouses, "2025-05-30", "B", transport="replay", replay_dir=replay,
+                              max_parallel="2")
     got = {r["idDeposito"]: r for r in fetched.collect()}
     assert sorted(got) == [1, 2, 3]
     assert (got[1]["http_status"], got[2]["http_status"], got[3]["http_status"]) == (200, 500, 404)
-    assert fetched.rdd.getNumPartitions() == 3
+    assert fetched.rdd.getNumPartitions() == 2
     stock = current_stock(fetched.withColumn("fetch_id", F.col("idDeposito"))).collect()
     assert [(r["idArticulo"], int(r["cantBultos"])) for r in stock] == [(10, 4)]
 
@@ -72,7 +73,7 @@ def test_http_transport_builds_the_requests(monkeypatch, tmp_path):
     # made-up session cookie for the test
     reader = erp._ExportReader({"archive_dir": str(tmp_path), "base_url": "http://erp.invalid/",
                                 "session_cookie": "sid=test", "requests": "[]"})
-    row = next(reader.read(erp._Unit(("ventas", 3, "2025-05-01", "2025-05-30"))))
+    row = next(reader.read(erp._Unit([("ventas", 3, "2025-05-01", "2025-05-30")])))
     assert row[4] == "ventas-3-2025-05-30.xls" and row[7] == 200
     posted = json.loads(seen[0][1])
     filters = posted["dsFiltrosRepCbtsVta"]["eFiltros"][0]
@@ -81,5 +82,5 @@ def test_http_transport_builds_the_requests(monkeypatch, tmp_path):
     assert seen[1][0] == "http://erp.invalid/files/x.xls" and seen[1][2]["Cookie"] == "sid=test"
     stock = erp._StockReader({"warehouses": "7", "snapshot_date": "2025-05-30", "tenant": "B",
                               "base_url": "http://erp.invalid/"})
-    next(stock.read(erp._Unit(7)))
+    next(stock.read(erp._Unit([7])))
     assert "idDeposito=7" in seen[2][0] and "DD-MM-AAAA=30-05-2025" in seen[2][0] and "frescura=false" in seen[2][0]
