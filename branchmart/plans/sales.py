@@ -195,14 +195,16 @@ def document_totals(spark: SparkSession, base: str) -> DataFrame:
 def month_over_month_by_branch(spark: SparkSession, base: str) -> DataFrame:
     """Final amount per branch and month beside the previous calendar month's.
 
-    The previous month is found by an equi-join of the monthly totals with
-    themselves shifted by one month, so a gap month gives NULL.
+    The previous row of the same branch (a window over its monthly totals,
+    a handful of rows per branch) counts only when it is the calendar month
+    before, so a gap month gives NULL.
     """
     monthly = (detail(spark, base).where(F.col("Sucursal").isNotNull() & F.col("Fecha_Comprobante").isNotNull())
                .withColumn("month", F.trunc("Fecha_Comprobante", "MM").cast("date"))
                .groupBy("Sucursal", "month").agg(total("Subtotal_Final", "amount")))
-    prev = monthly.select("Sucursal", F.add_months("month", 1).alias("month"), F.col("amount").alias("previous"))
-    out = monthly.join(prev, ["Sucursal", "month"], "left")
+    w = Window.partitionBy("Sucursal").orderBy("month")
+    out = monthly.withColumn("previous", F.when(F.lag("month").over(w) == F.add_months("month", -1),
+                                                 F.lag("amount").over(w)))
     return out.withColumn("change", F.when(
         F.col("previous").isNotNull() & (F.col("previous") != 0),
         ((F.col("amount") - F.col("previous")) / F.col("previous")).cast("double")))
