@@ -1,11 +1,9 @@
 """Column profiles of a table: schema with non-null counts, and numeric summaries.
 
 Numeric summaries are exact, including linearly interpolated quartiles, and
-stay distributed: the values of all profiled columns are stacked into one
-long (column, value) table; a quantile sketch brackets each needed rank,
-exact counts prove the bracket, and only the values inside brackets are
-ranked, by the range-partitioned ``running_sum``.  No task ever holds a
-whole column.
+stay distributed: a quantile sketch brackets each needed rank, exact counts
+prove the bracket, and only the values inside brackets are stacked and
+ranked.  No task ever holds a whole column.
 """
 
 from __future__ import annotations
@@ -40,13 +38,6 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(*entries)))
 
 
-def stack_values(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Long form (column index, value as double) of the non-null values of some columns."""
-    cells = F.array(*[F.struct(F.lit(i).alias("c"), F.col(f"`{name}`").cast("double").alias("v"))
-                      for i, name in enumerate(columns)])
-    return df.select(F.inline(cells)).where(F.col("v").isNotNull())
-
-
 def profile_numeric(df: DataFrame, columns: list[str], accuracy: int = 10_000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each column, as doubles.
 
