@@ -91,7 +91,7 @@ def filter_companies(spark: SparkSession, base: str) -> DataFrame:
 
 def number_report_rows(spark: SparkSession, base: str) -> DataFrame:
     """The stock matrix with its 0-based row number in key order, as the report file holds it."""
-    return numbered_matrix(stock_ops.pivot_matrix(stock_q.stock_report(spark, base)))
+    return numbered_matrix(stock_ops.pivot_matrix(stock_q.matrix_cells(spark, base)))
 
 
 def sink_csv(spark: SparkSession, base: str) -> DataFrame:

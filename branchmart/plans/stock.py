@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from branchmart.operators import stock as ops
 from branchmart.operators.checks import duplicate_dimension_keys
+from branchmart.session import checkpoint_root
 from branchmart.sources import tables
 from branchmart.sources.stock_payloads import (
     current_stock, current_stock_of, flatten_records, is_good_fetch, STOCK_ARRAY)
@@ -42,10 +43,23 @@ def multi_tenant_stock_report(spark: SparkSession, base: str, snapshot_date: str
     return ops.stock_cells(enriched, by_tenant=True)
 
 
+def matrix_cells(spark: SparkSession, base: str, tenant: str = DEFAULT_TENANT,
+                 snapshot_date: str = DEFAULT_SNAPSHOT) -> DataFrame:
+    """The matrix cells written once to the shared checkpoint folder.
+
+    Finding the branch labels and pivoting both read the cells; the copy
+    (one row per cell) keeps the stock answers from being read twice.
+    """
+    checkpoint_root(spark)
+    return stock_report(spark, base, tenant, snapshot_date).checkpoint(eager=True)
+
+
 def stock_matrix_wide(spark: SparkSession, base: str, tenant: str = DEFAULT_TENANT,
                       snapshot_date: str = DEFAULT_SNAPSHOT, labels: list[str] | None = None) -> DataFrame:
     """The stock matrix as the report file shows it: one row per article, one column per branch."""
-    return ops.pivot_matrix(stock_report(spark, base, tenant, snapshot_date), labels)
+    cells = (stock_report(spark, base, tenant, snapshot_date) if labels is not None
+             else matrix_cells(spark, base, tenant, snapshot_date))
+    return ops.pivot_matrix(cells, labels)
 
 
 def sort_stock_by_branch(spark: SparkSession, base: str, tenant: str = DEFAULT_TENANT,
