@@ -30,9 +30,9 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from branchmart.sources.tables import STOCK_PAYLOAD
 
-# Paths and parameter names of the ERP's web API.
-STOCK_PATH = "web/api/stock/"
-EXPORT_PATH = "web/api/reporteComprobantesVta/exportarExcel"
+# Name of the stock request's date parameter in the ERP's web API.  The
+# endpoint paths depend on the ERP installation and are passed as the
+# ``stock_path`` and ``export_path`` options of the http transport.
 STOCK_DATE_PARAM = "DD-MM-AAAA"
 
 FETCH_SCHEMA = ("tenant string, idDeposito bigint, snapshot_date date, fetched_at timestamp, "
@@ -100,7 +100,7 @@ class _StockReader(DataSourceReader):
         else:
             query = urllib.parse.urlencode({"idDeposito": warehouse, "frescura": "false",
                                             STOCK_DATE_PARAM: day.strftime("%d-%m-%Y")})
-            status, body, error = _http(f"{self.options['base_url']}{STOCK_PATH}?{query}",
+            status, body, error = _http(f"{self.options['base_url']}{self.options['stock_path']}?{query}",
                                         self.options.get("session_cookie"),
                                         timeout=float(self.options.get("timeout", 60)))
         text = body.decode("utf-8") if body is not None else None
@@ -137,9 +137,9 @@ class ErpStockSource(DataSource):
     """``spark.read.format("erp_stock")``: one raw stock answer per listed warehouse.
 
     Options: ``warehouses`` (comma-separated ids), ``snapshot_date`` (ISO),
-    ``tenant``, ``transport`` (``http`` or ``replay``), ``base_url`` and
-    ``session_cookie`` for http, ``replay_dir`` for replay, ``timeout``,
-    ``max_parallel`` (concurrent requests, default 16).
+    ``tenant``, ``transport`` (``http`` or ``replay``), ``base_url``,
+    ``stock_path`` and ``session_cookie`` for http, ``replay_dir`` for
+    replay, ``timeout``, ``max_parallel`` (concurrent requests, default 16).
     """
 
     @classmethod
@@ -192,7 +192,7 @@ class _ExportReader(DataSourceReader):
                    "formasagruart": "MARCA,GENERICO,,,,,,,,"}
         body = json.dumps({"dsFiltrosRepCbtsVta": {"eFiltros": [filters]}, "pcTipo": "D"}).encode("utf-8")
         base, cookie = self.options["base_url"], self.options.get("session_cookie")
-        status, reply, error = _http(f"{base}{EXPORT_PATH}", cookie, data=body)
+        status, reply, error = _http(f"{base}{self.options['export_path']}", cookie, data=body)
         if status != 200 or reply is None:
             return status, None, error
         target = json.loads(reply.decode("utf-8")).get("pcArchivo")
@@ -213,8 +213,8 @@ class ErpSalesExportSource(DataSource):
 
     Options: ``requests`` (JSON list of [report, branch, date_from, date_to]),
     ``archive_dir`` (shared folder the files are stored in), ``transport``,
-    ``base_url``, ``session_cookie``, ``companies``, ``doc_types``,
-    ``replay_dir``.  Yields the manifest of stored files.
+    ``base_url``, ``export_path``, ``session_cookie``, ``companies``,
+    ``doc_types``, ``replay_dir``.  Yields the manifest of stored files.
     """
 
     @classmethod

@@ -65,14 +65,14 @@ def test_http_transport_builds_the_requests(monkeypatch, tmp_path):
 
     def fake_urlopen(request, timeout):
         seen.append((request.full_url, request.data, dict(request.header_items())))
-        if request.full_url.endswith("exportarExcel"):
+        if request.full_url.endswith("api/export"):
             return _Reply(200, json.dumps({"pcArchivo": "files/x.xls"}).encode())
         return _Reply(200, b"a\tb\n")
 
     monkeypatch.setattr(erp.urllib.request, "urlopen", fake_urlopen)
     # made-up session cookie for the test
     reader = erp._ExportReader({"archive_dir": str(tmp_path), "base_url": "http://erp.invalid/",
-                                "session_cookie": "sid=test", "requests": "[]"})
+                                "export_path": "api/export", "session_cookie": "sid=test", "requests": "[]"})
     row = next(reader.read(erp._Unit([("ventas", 3, "2025-05-01", "2025-05-30")])))
     assert row[4] == "ventas-3-2025-05-30.xls" and row[7] == 200
     posted = json.loads(seen[0][1])
@@ -81,6 +81,6 @@ def test_http_transport_builds_the_requests(monkeypatch, tmp_path):
     assert (filters["empresas"], filters["tiposdoc"], posted["pcTipo"]) == ("1", "DVVTA,FCVTA", "D")
     assert seen[1][0] == "http://erp.invalid/files/x.xls" and seen[1][2]["Cookie"] == "sid=test"
     stock = erp._StockReader({"warehouses": "7", "snapshot_date": "2025-05-30", "tenant": "B",
-                              "base_url": "http://erp.invalid/"})
+                              "base_url": "http://erp.invalid/", "stock_path": "api/stock"})
     next(stock.read(erp._Unit([7])))
-    assert "idDeposito=7" in seen[2][0] and "DD-MM-AAAA=30-05-2025" in seen[2][0] and "frescura=false" in seen[2][0]
+    assert seen[2][0].startswith("http://erp.invalid/api/stock?") and "idDeposito=7" in seen[2][0] and "DD-MM-AAAA=30-05-2025" in seen[2][0] and "frescura=false" in seen[2][0]
