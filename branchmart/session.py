@@ -66,3 +66,20 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     import uuid
 
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
+
+
+def sized_conf(input_bytes: int, executor_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan settings sized to the input, for a cluster session builder.
+
+    Shuffle partitions start at about one per ``target_partition_bytes`` of
+    input (at least two waves of the cluster's cores); AQE then coalesces the
+    small ones and splits skewed ones, so partitions stay within executor
+    memory at any scale.
+    """
+    partitions = max(2 * executor_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(min(target_partition_bytes, 256 << 20)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(min(target_partition_bytes, 256 << 20)),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
