@@ -3,7 +3,8 @@
 A window with ``orderBy`` and no ``partitionBy`` moves every row into one
 task.  These helpers instead range-partition the rows (once, checkpointed),
 compute one total per partition (a table of at most
-``spark.sql.shuffle.partitions`` rows, so its broadcast is bounded), turn
+``spark.sql.shuffle.partitions`` rows, fewer once AQE coalesces, so its
+broadcast is bounded), turn
 the totals into offsets, and finish each partition locally.  The order must
 be total (add a unique tie-breaker).
 """
@@ -29,8 +30,9 @@ def _range_partitioned(df: DataFrame, order: list[Column]) -> DataFrame:
     nothing upstream.
     """
     checkpoint_root(df.sparkSession)
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(parts, *order).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
+    # no explicit count: AQE coalesces neighbouring range partitions to the
+    # advisory size, which keeps them in order and sized to the data
+    return df.repartitionByRange(*order).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "row", start: int = 0) -> DataFrame:
