@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from branchmart.functions.ordering import ident_of, latest_key
 from branchmart.operators import stock as ops
 from branchmart.operators.checks import duplicate_dimension_keys
 from branchmart.session import checkpoint_root
@@ -238,8 +239,8 @@ def warehouse_stock_summary(spark: SparkSession, base: str) -> DataFrame:
     stock = current_stock(tables.stock_payloads(spark, base))
     snapshots = (tables.stock_payloads(spark, base).where(is_good_fetch())
                  .groupBy("tenant", F.col("idDeposito").alias("fetch_deposito"), "snapshot_date")
-                 .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("w"))
-                 .select("tenant", "fetch_deposito", "snapshot_date", F.col("w.fetch_id").alias("fetch_id")))
+                 .agg(F.max(latest_key(F.col("fetched_at"), F.col("fetch_id"))).alias("w"))
+                 .select("tenant", "fetch_deposito", "snapshot_date", ident_of(F.col("w")).alias("fetch_id")))
     figures = (stock.groupBy("fetch_id")
                .agg(F.count(F.lit(1)).alias("records"), F.countDistinct("idArticulo").alias("articles"),
                     ops.sum_or_zero("cantBultos"), ops.sum_or_zero("cantUnidades"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from branchmart.functions.ordering import latest_key
 from branchmart.operators import sales as sales_ops
 from branchmart.operators.sales import total
 from branchmart.operators.stock import sum_or_zero
@@ -31,14 +32,16 @@ def cases_per_article(spark: SparkSession, base: str, tenant: str = "B", snapsho
 def stock_value_at_cost(spark: SparkSession, base: str) -> DataFrame:
     """Stock per article valued at the latest net purchase price seen on sales lines.
 
-    The latest price is ``max_by`` over (date, line id), a plain aggregate that
-    combines map-side, so a frequent article never gathers its lines in one task.
+    The latest price is ``max_by`` over (date, line id) packed into one key, a
+    hash aggregate that combines map-side, so a frequent article never
+    gathers its lines in one task and no line is sorted.
     """
     cases = cases_per_article(spark, base)
     lines = tables.sales_lines(spark, base).where(F.col("Precio_de_compra_Neto").isNotNull()
                                                   & F.col("Codigo_de_Articulo").isNotNull())
     latest = (lines.groupBy(F.col("Codigo_de_Articulo").alias("idArticulo"))
-              .agg(F.max_by("Precio_de_compra_Neto", F.struct("Fecha_Comprobante", "line_id")).alias("unit_cost")))
+              .agg(F.max_by("Precio_de_compra_Neto",
+                            latest_key(F.col("Fecha_Comprobante"), F.col("line_id"), "date")).alias("unit_cost")))
     # cases fit decimal(19,4) (up to 10^15 cases), which keeps the product exact
     # at 8 decimals before the single half-up rounding to 4.
     value = F.round(F.col("cases").cast("decimal(19,4)") * F.col("unit_cost"), 4).cast("decimal(38,4)")

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from branchmart.columns import (EXPORT_COLUMNS, MISSING_TOKENS, OPTIONAL_EXPORT_COLUMN, export_type,
                                 profile_columns, typed_name)
+from branchmart.functions.ordering import ident_of, latest_key
 
 CHUNK_ROWS = 20_000
 
@@ -42,8 +43,8 @@ def latest_downloads(files: DataFrame) -> DataFrame:
     """
     good = usable_downloads(files)
     winners = (good.groupBy("file_name")
-               .agg(F.max(F.struct("requested_at", "file_id")).alias("w"))
-               .select(F.col("w.file_id").alias("file_id")))
+               .agg(F.max(latest_key(F.col("requested_at"), F.col("file_id"))).alias("w"))
+               .select(ident_of(F.col("w")).alias("file_id")))
     return good.join(winners, "file_id", "left_semi")
 
 

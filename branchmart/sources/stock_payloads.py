@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from branchmart.functions.ordering import ident_of, latest_key
+
 STOCK_ARRAY = "payload.dsStockFisicoApi.dsStock"
 SNAPSHOT_KEY = ["tenant", "idDeposito", "snapshot_date"]
 
@@ -51,12 +53,13 @@ def current_fetches(payloads: DataFrame) -> DataFrame:
     """The winning good fetch per (tenant, warehouse, day): one small row each.
 
     Only key columns and the ordering pair are aggregated, so the payload
-    arrays never travel through this shuffle; the aggregate combines map-side.
+    arrays never travel through this shuffle; the pair is packed into one
+    comparable key, so the aggregate is a hash aggregate combining map-side.
     """
     return (payloads.where(is_good_fetch())
             .groupBy(*SNAPSHOT_KEY)
-            .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("winner"))
-            .select(*SNAPSHOT_KEY, F.col("winner.fetch_id").alias("fetch_id")))
+            .agg(F.max(latest_key(F.col("fetched_at"), F.col("fetch_id"))).alias("winner"))
+            .select(*SNAPSHOT_KEY, ident_of(F.col("winner")).alias("fetch_id")))
 
 
 def current_stock(payloads: DataFrame) -> DataFrame:

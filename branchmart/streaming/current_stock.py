@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from branchmart.functions.ordering import ident_of, latest_key
 from branchmart.sources.stock_payloads import is_good_fetch
 from branchmart.sources.tables import SCHEMAS
 from branchmart.streaming.common import MARKER, landed_stream, overwrite_partitions, path_exists, run_available
@@ -66,8 +67,8 @@ def resolve_current(log: DataFrame) -> DataFrame:
     """Rows of the winning fetch of each key, one logged copy only (markers kept)."""
     markers = log.where(F.col(MARKER))
     winners = (markers.groupBy(*KEY)
-               .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("w"))
-               .select(F.col("w.fetch_id").alias("fetch_id")))
+               .agg(F.max(latest_key(F.col("fetched_at"), F.col("fetch_id"))).alias("w"))
+               .select(ident_of(F.col("w")).alias("fetch_id")))
     first_copy = (markers.join(winners, "fetch_id", "left_semi")
                   .groupBy("fetch_id").agg(F.min("batch_id").alias("batch_id")))
     return log.join(first_copy, ["fetch_id", "batch_id"], "left_semi").drop("batch_id")

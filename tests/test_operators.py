@@ -130,3 +130,20 @@ def test_quartiles_match_numpy_on_both_ranking_paths(spark, monkeypatch):
             got = {r["column"]: r for r in profile_numeric(df, ["a", "b", "c"], accuracy=accuracy).collect()}
             for name in "abc":
                 assert np.allclose([got[name]["p25"], got[name]["p50"], got[name]["p75"]], expected[name])
+
+
+def test_latest_key_orders_like_time_then_id(spark):
+    from branchmart.functions.ordering import ident_of, latest_key
+
+    rng = random.Random(1)
+    rows = []
+    for _ in range(2000):
+        t = None if rng.random() < 0.1 else datetime.datetime(2025, 5, rng.randint(1, 3), rng.randint(0, 23),
+                                                              tzinfo=datetime.timezone.utc)
+        d = None if rng.random() < 0.1 else datetime.date(1960 + rng.randint(0, 90), 1, 1)
+        rows.append((rng.randint(0, 20), t, d, rng.choice([rng.randint(-2**63, 2**63 - 1), rng.randint(0, 9)])))
+    df = spark.createDataFrame(rows, "g int, t timestamp, d date, id long")
+    got = df.groupBy("g").agg(F.max(F.struct("t", "id")).alias("s1"), F.max(F.struct("d", "id")).alias("s2"),
+                              F.max(latest_key(F.col("t"), F.col("id"))).alias("k1"),
+                              F.max(latest_key(F.col("d"), F.col("id"), "date")).alias("k2"))
+    assert got.where((F.col("s1.id") != ident_of(F.col("k1"))) | (F.col("s2.id") != ident_of(F.col("k2")))).count() == 0

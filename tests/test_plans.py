@@ -47,3 +47,14 @@ def test_segments_assign_each_client_to_its_nearest_centre(spark, sf001):
     nearest = np.argmin(((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
     assert (np.array(sorted(set(labels)))[nearest] == labels).mean() > 0.98
     assert len(insights.client_segments(spark, sf001).collect()) == len(rows)
+
+
+@pytest.mark.parametrize("query", [stock.stock_report, stock.warehouse_stock_summary])
+def test_latest_picks_are_hash_aggregates(spark, sf001, query):
+    assert "SortAggregate" not in plan_text(query(spark, sf001))
+
+
+def test_latest_price_is_a_hash_aggregate(spark, sf001):
+    from branchmart.plans import stock_sales
+
+    assert "SortAggregate" not in plan_text(stock_sales.stock_value_at_cost(spark, sf001))

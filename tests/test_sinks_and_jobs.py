@@ -107,3 +107,31 @@ def test_export_workbooks_hold_every_row(spark, sf001, tmp_path):
     assert detail_rows == sales.month_to_date_detail(spark, sf001).count()
     first = next(r for r in manifest if r["report"] == "sales_detail")
     assert len(read_workbook(first["path"])) == first["rows"] + 1
+
+
+def test_rerunning_jobs_changes_nothing(spark, sf001, tmp_path):
+    out = str(tmp_path / "rerun")
+
+    def files():
+        found = {}
+        for path in sorted(glob.glob(f"{out}/**/*", recursive=True)):
+            if os.path.isfile(path) and not os.path.basename(path).startswith(("_", ".")) \
+                    and not path.endswith(".crc"):
+                rel = os.path.relpath(path, out)
+                key = rel.split("/part-")[0] if "/part-" in rel else rel
+                found.setdefault(key, []).append(open(path, "rb").read() if path.endswith((".csv", ".txt"))
+                                                 else os.path.getsize(path) > 0)
+        return found
+
+    def run_all():
+        reports.run_stock_report(spark, sf001, out)
+        reports.run_sales_report(spark, sf001, out)
+        reports.run_stock_payload_ingest(spark, sf001, out)
+
+    run_all()
+    first = files()
+    run_all()
+    assert files() == first
+    ingest = spark.read.parquet(f"{out}/records")
+    assert ingest.count() == spark.read.parquet(f"{sf001}/stock_payloads.parquet").selectExpr(
+        "sum(size(payload.dsStockFisicoApi.dsStock))").collect()[0][0]
