@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from branchmart.functions.exports import report_branch
+from branchmart.operators.sales import cases_by_branch_article, report_filters
 from branchmart.sources import tables
-from branchmart.sources.export_files import parse_exports, validate_exports
+from branchmart.sources.export_files import latest_downloads, parse_exports, tokenize_exports, type_records, \
+    validate_exports
+
+# Header columns of the raw exports that carry the company and document type codes.
+CODE_COLUMNS = {"Empresa": "bigint", "Comprobante": "string"}
 
 
 def sales_export_ingest(spark: SparkSession, base: str, profile: str = "58") -> DataFrame:
@@ -16,3 +23,33 @@ def sales_export_ingest(spark: SparkSession, base: str, profile: str = "58") ->
 def sales_export_validation(spark: SparkSession, base: str) -> DataFrame:
     """Per download: usable or not, header profile, missing and extra columns, data records."""
     return validate_exports(tables.export_files(spark, base))
+
+
+def downloaded_detail(files: DataFrame, companies: list[int] | None = (1,),
+                      doc_types: list[str] | None = ("FCVTA", "DVVTA")) -> DataFrame:
+    """Typed lines of the newest download of every report and branch, filtered like the report.
+
+    The newest cut is chosen among the latest usable downloads by the end
+    date in the file name; lines must lie in that download's window, and the
+    company and document type come from the files' own code columns.
+    """
+    latest = latest_downloads(files)
+    names = latest.select("file_name", "date_from", "date_to",
+                          report_branch(F.col("file_name")).alias("report_branch"))
+    newest = names.groupBy("report_branch").agg(F.max("date_to").alias("date_to"))
+    chosen = names.join(newest, ["report_branch", "date_to"], "left_semi")
+    lines = type_records(tokenize_exports(latest.join(chosen.select("file_name"), "file_name", "left_semi"),
+                                          "58", tuple(CODE_COLUMNS)), "58", CODE_COLUMNS)
+    windowed = (lines.join(chosen, "file_name")
+                .where(F.col("Fecha_Comprobante").between(F.col("date_from"), F.col("date_to"))))
+    return windowed.where(report_filters(companies, doc_types))
+
+
+def downloaded_sales_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Cases per branch and article computed straight from the archived downloads.
+
+    The raw-file form of the sales summary: newest download per report and
+    branch, lines inside its window, company 1, invoices and returns, each
+    file bound to columns by its own header.
+    """
+    return cases_by_branch_article(downloaded_detail(tables.export_files(spark, base)))

@@ -56,7 +56,7 @@ def _records(content: bytes) -> Iterator[list[str]]:
             yield record
 
 
-def _tokenizer(kept_headers: list[str], names: list[str]):
+def _tokenizer(kept_headers: list[str], names: list[str], optional: tuple[str, ...] = ()):
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for file_name, content in zip(batch["file_name"], batch["content"]):
@@ -68,13 +68,13 @@ def _tokenizer(kept_headers: list[str], names: list[str]):
                 missing = [h for h in kept_headers if h not in position]
                 if missing:
                     raise ValueError(f"export {file_name}: missing columns {missing}")
-                take = [position[h] for h in kept_headers]
+                take = [position[h] for h in kept_headers] + [position.get(h, -1) for h in optional]
                 rows, numbers = [], []
                 for number, record in enumerate(records, start=1):
                     if len(record) != len(header):
                         raise ValueError(f"export {file_name}: record {number} has {len(record)} fields, "
                                          f"header has {len(header)}")
-                    rows.append([record[i] for i in take])
+                    rows.append([record[i] if i >= 0 else None for i in take])
                     numbers.append(number)
                     if len(rows) >= CHUNK_ROWS:
                         yield _chunk(file_name, numbers, rows, names)
@@ -91,13 +91,17 @@ def _chunk(file_name: str, numbers: list[int], rows: list[list[str]], names: lis
     return out
 
 
-def tokenize_exports(downloads: DataFrame, profile: str = "58") -> DataFrame:
-    """One row of text fields per data record, bound to the profile's columns by header name."""
+def tokenize_exports(downloads: DataFrame, profile: str = "58", optional: tuple[str, ...] = ()) -> DataFrame:
+    """One row of text fields per data record, bound to the profile's columns by header name.
+
+    ``optional`` names further header columns to keep when a file has them
+    (NULL where it does not), such as the company and document type codes.
+    """
     headers = profile_columns(profile)
-    names = [typed_name(h) for h in headers]
+    names = [typed_name(h) for h in headers] + [typed_name(h) for h in optional]
     schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("record_no", T.LongType())]
                           + [T.StructField(n, T.StringType()) for n in names])
-    return downloads.select("file_name", "content").mapInPandas(_tokenizer(headers, names), schema)
+    return downloads.select("file_name", "content").mapInPandas(_tokenizer(headers, names, tuple(optional)), schema)
 
 
 def _null_tokens(text: Column) -> Column:
@@ -118,10 +122,20 @@ def _typed(name: str, header: str) -> Column:
     return F.when(text.isNotNull() & value.isNull(), failure.cast(kind)).otherwise(value).alias(name)
 
 
-def type_records(tokens: DataFrame, profile: str = "58") -> DataFrame:
-    """Null the missing-value tokens and cast to the declared types; an unparseable value fails the job."""
+def type_records(tokens: DataFrame, profile: str = "58", optional: dict[str, str] | None = None) -> DataFrame:
+    """Null the missing-value tokens and cast to the declared types; an unparseable value fails the job.
+
+    ``optional`` maps kept extra columns to their Spark type names.
+    """
     headers = profile_columns(profile)
-    return tokens.select("file_name", "record_no", *[_typed(typed_name(h), h) for h in headers])
+    extras = []
+    for name, kind in (optional or {}).items():
+        text = _null_tokens(F.col(name))
+        value = text.try_cast(kind)
+        failure = F.raise_error(F.concat(F.lit("export "), F.col("file_name"), F.lit(f": unparseable {name} "),
+                                         F.lit("in record "), F.col("record_no").cast("string"), F.lit(": "), text))
+        extras.append(F.when(text.isNotNull() & value.isNull(), failure.cast(kind)).otherwise(value).alias(name))
+    return tokens.select("file_name", "record_no", *[_typed(typed_name(h), h) for h in headers], *extras)
 
 
 def parse_exports(files: DataFrame, profile: str = "58") -> DataFrame:

@@ -104,3 +104,44 @@ def test_validation_needs_no_parse(spark, tmp_path):
     write_tables(spark, base, {"export_files": [download(1, "x-1-2025-05-30.xls", export_text(["a"], [["1"]]))]})
     row = validate_exports(spark.read.parquet(f"{base}/export_files.parquet")).collect()[0]
     assert row["profile"] == "invalid" and len(row["missing"]) == len(EXPORT_COLUMNS) and row["extra"] == ["a"]
+
+
+def test_summary_from_downloads_equals_summary_of_landed_lines(spark, tmp_path):
+    from decimal import Decimal
+
+    from branchmart.operators.sales import cases_by_branch_article, sales_detail
+    from builders import sales_line
+
+    header = ["Empresa", "Comprobante"] + EXPORT_COLUMNS
+    plan = [  # (file, date_to, Empresa, Comprobante, Sucursal, article, day, cases)
+        ("v-1-2025-05-15.xls", "2025-05-15", 1, "FCVTA", 1, 10, "02/05/2025", "5"),
+        ("v-1-2025-05-30.xls", "2025-05-30", 1, "FCVTA", 1, 10, "02/05/2025", "5"),
+        ("v-1-2025-05-30.xls", "2025-05-30", 1, "DVVTA", 1, 10, "20/05/2025", "-1.5"),
+        ("v-1-2025-05-30.xls", "2025-05-30", 2, "FCVTA", 1, 10, "21/05/2025", "9"),
+        ("v-1-2025-05-30.xls", "2025-05-30", 1, "FCVTA", 1, 11, "30/04/2025", "4"),
+        ("v-2-2025-05-30.xls", "2025-05-30", 1, "FCVTA", 2, 11, "03/05/2025", "NA"),
+    ]
+    files, landed = {}, []
+    for i, (name, day_to, company, doc, branch, article, day, cases) in enumerate(plan):
+        record = {h: "" for h in header}
+        record.update({"Empresa": str(company), "Comprobante": doc, "Sucursal": str(branch),
+                       "Codigo de Articulo": str(article), "Fecha Comprobante": day, "Bultos Total": cases})
+        files.setdefault((name, day_to), []).append([record[h] for h in header])
+        d, m, y = day.split("/")
+        landed.append(sales_line(i, name, "2025-05-01", day_to, Empresa=company, Comprobante=doc, Sucursal=branch,
+                                 Codigo_de_Articulo=article,
+                                 Fecha_Comprobante=datetime.date(int(y), int(m), int(d)),
+                                 Bultos_Total=None if cases == "NA" else Decimal(cases)))
+    downloads = []
+    for n, ((name, day_to), rows) in enumerate(files.items()):
+        # the second branch's file lists its columns in another order
+        order = header if n % 2 == 0 else header[::-1]
+        body = [[dict(zip(header, r))[h] for h in order] for r in rows]
+        downloads.append((n, name, "v", 1, datetime.date(2025, 5, 1), datetime.date.fromisoformat(day_to),
+                          ts("2025-05-30 20:00:00"), 200, export_text(order, body)))
+    base = str(tmp_path / "archive")
+    write_tables(spark, base, {"export_files": downloads, "sales_lines": landed})
+    got = exports.downloaded_sales_summary(spark, base).collect()
+    expected = cases_by_branch_article(sales_detail(spark.read.parquet(f"{base}/sales_lines.parquet"))).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
+    assert sorted(map(tuple, got)) == [(1, 10, Decimal("3.5000")), (2, 11, Decimal("0.0000"))]
