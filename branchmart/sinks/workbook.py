@@ -1,11 +1,11 @@
 """Spreadsheet workbooks written by executor tasks, one per group, split at the sheet row limit.
 
-Spark has no spreadsheet format, so rows are hash-partitioned by the group
-column and sorted inside each partition; ``mapInPandas`` then streams each
+Spark has no spreadsheet format, so rows are hash-partitioned by group and
+bucket and sorted inside each partition; ``mapInPandas`` then streams each
 partition into values-only ``.xlsx`` files (a zip of a few XML parts) and
-yields one manifest row per file.  File names are fixed by group and part
-number and written through a temporary name, so a retried task rewrites the
-same files.  The output folder must be visible to every executor (a shared
+yields one manifest row per file.  File names are fixed by group, bucket and
+part number and written through a temporary name, so a retried task
+rewrites the same files.  The output folder must be visible to every executor (a shared
 mount on a cluster).
 """
 
@@ -111,43 +111,59 @@ def _writer(folder: str, name: str, group: str, columns: list[str], limit: int,
         book, key, part, done = None, object(), 0, []
         shown = [i for i, c in enumerate(columns) if keep_group or c != group]
         header = [columns[i] for i in shown]
+        at_group, at_bucket = columns.index(group), columns.index(_BUCKET)
 
         def finish():
             if book is not None:
                 book.close()
-                done.append((book.path, str(key), part, book.rows))
+                done.append((book.path, str(key[0]), int(key[1]), part, book.rows))
 
         for batch in batches:
             for values in zip(*[batch[c] for c in columns]):
-                row_key = values[columns.index(group)]
+                row_key = (values[at_group], values[at_bucket])
                 if row_key != key or (book is not None and book.rows >= limit):
                     finish()
                     part = part + 1 if row_key == key else 1
                     key = row_key
-                    path = os.path.join(folder, f"{_safe(name)}-{_safe(key)}-{part:03d}.xlsx")
-                    book = _Book(path, f"{name}", header)
+                    path = os.path.join(folder, f"{_safe(name)}-{_safe(key[0])}-{int(key[1]):03d}-{part:03d}.xlsx")
+                    book = _Book(path, f"{name}", [h for h in header if h != _BUCKET])
                 book.add([None if isinstance(values[i], float) and math.isnan(values[i]) else values[i]
-                          for i in shown])
+                          for i in shown if columns[i] != _BUCKET])
         finish()
-        yield pd.DataFrame(done, columns=["path", "group", "part", "rows"])
+        yield pd.DataFrame(done, columns=["path", "group", "bucket", "part", "rows"])
     return write
 
 
+_BUCKET = "__bucket"
+MANIFEST = "path string, `group` string, bucket int, part int, rows long"
+
+
 def write_workbooks(df: DataFrame, folder: str, name: str, group: str, order: list[str],
                     rows_per_sheet: int = SHEET_ROW_LIMIT - 1, keep_group: bool = False) -> DataFrame:
-    """Write one workbook per value of ``group`` (more when it passes the row limit).
+    """Write each value of ``group`` as workbooks of at most ``rows_per_sheet`` rows.
 
-    The group column itself is left out of the sheets unless ``keep_group``.
+    A group is spread over ``ceil(rows / rows_per_sheet)`` hash buckets (the
+    group sizes come from one small count per group), each bucket written by
+    its own task, so a group holding a large share of the rows never lands on
+    one task; inside a bucket rows are sorted by ``order``.  The group column
+    is left out of the sheets unless ``keep_group``.
 
-    Returns the manifest (path, group, part, rows), computed eagerly.
+    Returns the manifest (path, group, bucket, part, rows), computed eagerly.
     """
-    columns = df.columns
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartition(parts, F.col(group)).sortWithinPartitions(group, *order)
-    manifest = laid_out.mapInPandas(_writer(folder, name, group, columns, rows_per_sheet, keep_group),
-                                    "path string, `group` string, part int, rows long")
-    rows = manifest.collect()
-    return df.sparkSession.createDataFrame(rows, "path string, `group` string, part int, rows long")
+    spark = df.sparkSession
+    sizes = {r[0]: r[1] for r in df.groupBy(group).count().collect()}
+    if not sizes:
+        return spark.createDataFrame([], MANIFEST)
+    spread = F.lit(max(1, -(-sizes[None] // rows_per_sheet)) if None in sizes else 1)
+    keyed = [x for g, n in sizes.items() if g is not None for x in (F.lit(g), F.lit(max(1, -(-n // rows_per_sheet))))]
+    if keyed:
+        spread = F.coalesce(F.create_map(*keyed)[F.col(group)], spread)
+    salted = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), spread).cast("int"))
+    columns = salted.columns
+    laid_out = (salted.repartition(F.col(group), F.col(_BUCKET))
+                .sortWithinPartitions(group, _BUCKET, *order))
+    manifest = laid_out.mapInPandas(_writer(folder, name, group, columns, rows_per_sheet, keep_group), MANIFEST)
+    return spark.createDataFrame(manifest.collect(), MANIFEST)
 
 
 def read_workbook(path: str) -> list[list[str]]:

@@ -40,11 +40,17 @@ def test_partition_overwrite_replaces_only_written_partitions(spark, tmp_path):
 def test_workbooks_split_at_the_row_limit(spark, tmp_path):
     df = spark.createDataFrame([(g, i, f"<{i}> & co") for g in ("x", "y") for i in range(7)],
                                "g string, i long, t string")
-    manifest = write_workbooks(df, str(tmp_path / "wb"), "libro", "g", ["i"], rows_per_sheet=3)
-    parts = sorted((r["group"], r["part"], r["rows"]) for r in manifest.collect())
-    assert parts == [("x", 1, 3), ("x", 2, 3), ("x", 3, 1), ("y", 1, 3), ("y", 2, 3), ("y", 3, 1)]
-    first = read_workbook(str(tmp_path / "wb" / "libro-x-001.xlsx"))
-    assert first == [["i", "t"], ["0", "<0> & co"], ["1", "<1> & co"], ["2", "<2> & co"]]
+    manifest = write_workbooks(df, str(tmp_path / "wb"), "libro", "g", ["i"], rows_per_sheet=3).collect()
+    assert all(r["rows"] <= 3 for r in manifest)
+    for g in ("x", "y"):
+        books = [r for r in manifest if r["group"] == g]
+        assert sum(r["rows"] for r in books) == 7 and len({r["bucket"] for r in books}) <= 3
+        read = [row for r in books for row in read_workbook(r["path"])[1:]]
+        assert sorted(int(i) for i, _ in read) == list(range(7))
+        for r in books:
+            sheet = read_workbook(r["path"])
+            assert sheet[0] == ["i", "t"] and [int(i) for i, _ in sheet[1:]] == sorted(int(i) for i, _ in sheet[1:])
+            assert all(t == f"<{i}> & co" for i, t in sheet[1:])
 
 
 def test_sales_report_job_writes_marker_last(spark, sf001, tmp_path):
