@@ -16,6 +16,7 @@ from branchmart.operators import stock as stock_ops
 from branchmart.operators.ordering import number_rows
 from branchmart.plans import sales as sales_q
 from branchmart.plans import stock as stock_q
+from branchmart.session import checkpoint_root, fresh_folder
 from branchmart.sinks.files import write_csv, write_marker, write_partitioned
 from branchmart.sinks.workbook import write_workbooks
 from branchmart.sources import tables
@@ -131,15 +132,19 @@ def export_workbooks(spark: SparkSession, base: str, out: str | None = None) ->
 
     Without ``out`` the files go to a fresh folder under the shared checkpoint root.
     """
-    from branchmart.session import fresh_folder
-
     return run_export_workbooks(spark, base, out or fresh_folder(spark, "workbooks"))
 
 
 def run_export_workbooks(spark: SparkSession, base: str, out: str) -> DataFrame:
-    """Workbooks of the sales detail per branch and of the stock matrix per tenant; returns the manifest."""
+    """Workbooks of the sales detail per branch and of the stock matrix per tenant; returns the manifest.
+
+    The detail is checkpointed once: sizing the workbooks and writing them
+    both read that copy instead of recomputing the lines.
+    """
+    checkpoint_root(spark)
     detail = sales_q.month_to_date_detail(spark, base).select(
-        *typed_columns("58"), F.coalesce(F.col("Sucursal").cast("string"), F.lit("none")).alias("branch_group"))
+        *typed_columns("58"), F.coalesce(F.col("Sucursal").cast("string"), F.lit("none")).alias("branch_group")
+    ).checkpoint(eager=True)
     sales_files = write_workbooks(detail, f"{out}/sales", "detalle", "branch_group", ["Numero", "Codigo_de_Articulo"])
     cells = stock_q.multi_tenant_stock_report(spark, base)
     stock_files = write_workbooks(cells, f"{out}/stock", "stock", "tenant", stock_ops.CELL_KEYS, keep_group=True)
