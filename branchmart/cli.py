@@ -38,6 +38,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--from", dest="date_from", default=None)
     parser.add_argument("--to", dest="date_to", default="2025-05-30")
     parser.add_argument("--profile", choices=["58", "59"], default="58")
+    parser.add_argument("--unique-keys", action="store_true",
+                        help="refuse dimension files that list a warehouse or article key twice")
     parser.add_argument("--master", help="start a local session, e.g. local[8]")
     args = parser.parse_args(argv)
     streaming = args.job in ("current-stock", "mtd-sales-stream")
@@ -56,7 +58,8 @@ def main(argv: list[str] | None = None) -> None:
         spark = builder.getOrCreate()
 
     if args.job == "stock-report":
-        print(reports.run_stock_report(spark, args.tables, args.out, args.tenant, args.day, args.output))
+        print(reports.run_stock_report(spark, args.tables, args.out, args.tenant, args.day, args.output,
+                                       args.unique_keys))
     elif args.job == "multi-tenant-stock-report":
         print(reports.run_multi_tenant_stock_report(spark, args.tables, args.out, args.day))
     elif args.job == "sales-report":

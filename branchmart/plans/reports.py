@@ -31,12 +31,25 @@ def numbered_matrix(matrix: DataFrame, keys: list[str] | None = None) -> DataFra
     return numbered.select("row", *[F.col(f"`{c}`") for c in matrix.columns]).orderBy("row")
 
 
+def check_unique_dimension_keys(spark: SparkSession, base: str, tenant: str) -> None:
+    """Fail, naming them, when the tenant's dimension files list a warehouse or article key twice."""
+    dupes = (stock_q.dimension_key_check(spark, base).where(F.col("tenant") == tenant)
+             .orderBy("dimension", "key_value").limit(20).collect())
+    if dupes:
+        listed = ", ".join(f"{r['dimension']} {r['key_value']} x{r['copies']}" for r in dupes)
+        raise ValueError(f"tenant {tenant}: dimension keys listed more than once: {listed}")
+
+
 def run_stock_report(spark: SparkSession, base: str, out: str, tenant: str = "B",
-                     snapshot_date: str = "2025-05-30", output: str = "csv") -> str:
+                     snapshot_date: str = "2025-05-30", output: str = "csv", unique_keys: bool = False) -> str:
     """Write one tenant's stock matrix: CSV (row number, four keys, sorted branches) or a workbook.
 
-    Fails, naming them, when two branch labels differ only by case.
+    Fails, naming them, when two branch labels differ only by case.  With
+    ``unique_keys`` it also refuses dimension files that list a key twice,
+    which would otherwise multiply the stock joined to it.
     """
+    if unique_keys:
+        check_unique_dimension_keys(spark, base, tenant)
     cells = stock_q.stock_report(spark, base, tenant, snapshot_date).persist()
     try:
         matrix = stock_ops.pivot_matrix(cells)

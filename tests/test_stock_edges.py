@@ -125,3 +125,10 @@ def test_labels_with_dots_and_accents_make_columns(spark, tmp_path):
     folder = run_stock_report(spark, base, str(tmp_path / "out"))
     text = open(glob.glob(f"{folder}/*.csv")[0], encoding="utf-8").read().splitlines()
     assert text == [",idArticulo,dsArticulo,GENERICO,MARCA,MÉDANOS,SUC. NORTE", "0,10,Agua,AGUAS,Alfa,2.0000,1.0000"]
+
+
+def test_unique_key_option_names_the_duplicates(spark, edge_base, tmp_path):
+    from branchmart.plans.reports import run_stock_report as run
+
+    with pytest.raises(ValueError, match="article_categories 15 x2"):
+        run(spark, edge_base, str(tmp_path / "strict"), unique_keys=True)
