@@ -115,6 +115,10 @@ def _typed(name: str, header: str) -> Column:
         return text.alias(name)
     if isinstance(kind, T.DateType):
         value = F.try_to_date(text, "dd/MM/yyyy")
+    elif isinstance(kind, T.LongType):
+        # ids by way of decimals: "10.0" is 10, while "10.5" stays unparseable
+        number = text.try_cast("decimal(38,4)")
+        value = F.when(number == F.floor(number), number.try_cast(kind))
     else:
         value = text.try_cast(kind)
     failure = F.raise_error(F.concat(F.lit(f"export "), F.col("file_name"), F.lit(f": unparseable {header} "),

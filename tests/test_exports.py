@@ -145,3 +145,17 @@ def test_summary_from_downloads_equals_summary_of_landed_lines(spark, tmp_path):
     expected = cases_by_branch_article(sales_detail(spark.read.parquet(f"{base}/sales_lines.parquet"))).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
     assert sorted(map(tuple, got)) == [(1, 10, Decimal("3.5000")), (2, 11, Decimal("0.0000"))]
+
+
+def test_integer_ids_read_by_way_of_decimals(spark, tmp_path):
+    base = str(tmp_path / "ids")
+    record = [text_value(h, i) for i, h in enumerate(EXPORT_COLUMNS)]
+    record[EXPORT_COLUMNS.index("Cliente")] = "10.0"
+    bad = list(record)
+    bad[EXPORT_COLUMNS.index("Cliente")] = "10.5"
+    write_tables(spark, base, {"export_files": [download(1, "ok-1-2025-05-30.xls", export_text(EXPORT_COLUMNS, [record])),
+                                                download(2, "mal-1-2025-05-30.xls", export_text(EXPORT_COLUMNS, [bad]))]})
+    lines = exports.sales_export_ingest(spark, base)
+    assert [r["Cliente"] for r in lines.where("file_name = 'ok-1-2025-05-30.xls'").collect()] == [10]
+    with pytest.raises(SparkRuntimeException, match="mal-1-2025-05-30.xls"):
+        lines.collect()
