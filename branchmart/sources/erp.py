@@ -264,3 +264,23 @@ def fetch_sales_exports(spark: SparkSession, requests: DataFrame, archive_dir: s
                     for r in windows.where(F.col("branch").isNotNull()).collect()})
     return (spark.read.format("erp_sales_exports").option("requests", json.dumps(units))
             .option("archive_dir", archive_dir).options(**options).load())
+
+
+def fetch_sales_lines(spark: SparkSession, requests: DataFrame, archive_dir: str, profile: str = "58",
+                      **options: str) -> DataFrame:
+    """Request, store and read back the exports of the requested runs as typed invoice lines.
+
+    The connector stores each export under ``archive_dir`` (its manifest is
+    the only thing collected, one row per file); the stored files are then
+    read like any export on storage, each bound to columns by its own header.
+    """
+    from branchmart.sources.files import read_export_files
+
+    stored = [r["path"] for r in fetch_sales_exports(spark, requests, archive_dir, **options)
+              .where(F.col("path").isNotNull()).select("path").collect()]
+    if not stored:
+        from branchmart.sources.export_files import tokenize_exports, type_records
+
+        empty = spark.createDataFrame([], "file_name string, content binary")
+        return type_records(tokenize_exports(empty, profile), profile)
+    return read_export_files(spark, stored, profile)

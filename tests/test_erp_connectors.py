@@ -84,3 +84,19 @@ def test_http_transport_builds_the_requests(monkeypatch, tmp_path):
                               "base_url": "http://erp.invalid/", "stock_path": "api/stock"})
     next(stock.read(erp._Unit([7])))
     assert seen[2][0].startswith("http://erp.invalid/api/stock?") and "idDeposito=7" in seen[2][0] and "DD-MM-AAAA=30-05-2025" in seen[2][0] and "frescura=false" in seen[2][0]
+
+
+def test_fetched_exports_read_back_as_typed_lines(spark, tmp_path):
+    from branchmart.columns import EXPORT_COLUMNS
+    from test_exports import export_text, text_value
+
+    replay, archive = str(tmp_path / "downloads"), str(tmp_path / "archive")
+    record = [text_value(h, i) for i, h in enumerate(EXPORT_COLUMNS)]
+    content = export_text(EXPORT_COLUMNS[::-1], [record[::-1], record[::-1]])
+    spark.createDataFrame([("ventas-4-2025-05-31.xls", content)], "file_name string, content binary") \
+        .write.partitionBy("file_name").parquet(replay)
+    requests = spark.createDataFrame([("ventas", [4, 5], datetime.date(2025, 5, 1), datetime.date(2025, 5, 31))],
+                                     "report string, branches array<long>, date_from date, date_to date")
+    lines = erp.fetch_sales_lines(spark, requests, archive, transport="replay", replay_dir=replay)
+    got = lines.select("file_name", "record_no", "Numero").collect()
+    assert sorted(map(tuple, got)) == [("ventas-4-2025-05-31.xls", 1, 104), ("ventas-4-2025-05-31.xls", 2, 104)]
