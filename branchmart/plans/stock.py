@@ -255,3 +255,22 @@ def warehouse_stock_summary(spark: SparkSession, base: str) -> DataFrame:
                     F.coalesce("cantUnidades", zero).alias("cantUnidades"),
                     *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                       for c in ("negative_records", "records_without_article")]))
+
+
+def stock_report_from_files(spark: SparkSession, stock_json: str | list[str], warehouses_csv: str,
+                            exclusions_csv: str, categories_csv: str, tenant: str = DEFAULT_TENANT,
+                            snapshot_date: str = DEFAULT_SNAPSHOT, category_key: str = "CODIGO") -> DataFrame:
+    """Matrix cells from the raw files: stock answer documents and the tenant's three dimension files.
+
+    ``category_key`` is the article code column of the category file
+    (``Codigo`` in some tenants' files).  The plan is the same as over the
+    landed tables; only the readers differ.
+    """
+    from branchmart.sources.files import read_dimension_csv, read_stock_json
+
+    payloads = read_stock_json(spark, stock_json, tenant, snapshot_date)
+    warehouses = read_dimension_csv(spark, warehouses_csv, tenant, {"Deposito": "Deposito"}, ["Sucursal"])
+    exclusions = read_dimension_csv(spark, exclusions_csv, tenant, {"CODIGO": "CODIGO"}, ["SIRVE"])
+    categories = read_dimension_csv(spark, categories_csv, tenant, {category_key: "CODIGO"}, ["GENERICO", "MARCA"])
+    stock = current_stock_of(payloads, tenant, snapshot_date)
+    return ops.stock_cells(ops.enrich_stock(stock, warehouses, exclusions, categories, tenant))
