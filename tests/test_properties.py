@@ -115,3 +115,41 @@ def test_late_posted_lines_match_brute_force(spark, sf001):
                     expected.append(r["line_id"])
     got = [r["line_id"] for r in sales.late_posted_lines(spark, sf001).collect()]
     assert sorted(got) == sorted(expected) and expected
+
+
+cut_rows = st.lists(st.tuples(st.sampled_from(["r", "Reporte May 2025"]), st.integers(1, 3), st.integers(1, 28),
+                              st.one_of(st.none(), st.integers(1, 3)), st.one_of(st.none(), st.integers(0, 4))),
+                    min_size=1, max_size=25)
+
+
+@settings(max_examples=10, deadline=None)
+@given(cut_rows)
+def test_newest_cut_and_duplicates_match_brute_force(spark, rows):
+    from branchmart.operators.sales import newest_cut
+    from branchmart.plans.sales import sales_duplicate_lines
+    from branchmart.sources.tables import SCHEMAS
+    from builders import q, sales_line
+
+    lines = []
+    for i, (report, branch, day, client, cases) in enumerate(rows):
+        name = f"{report}-{branch}-2025-05-{day:02d}.xls"
+        lines.append(sales_line(i, name, "2025-05-01", f"2025-05-{day:02d}", Sucursal=branch, Cliente=client,
+                                Bultos_Total=q(cases)))
+    df = spark.createDataFrame(lines, SCHEMAS["sales_lines"])
+    newest = {}
+    for line_id, name, _, date_to, *_ in lines:
+        group = name.rsplit("-", 3)[0]
+        newest[group] = max(newest.get(group, date_to), date_to)
+    expected = sorted(r[0] for r in lines if r[3] == newest[r[1].rsplit("-", 3)[0]])
+    assert sorted(r["line_id"] for r in newest_cut(df).collect()) == expected
+
+    import tempfile
+
+    base = tempfile.mkdtemp(prefix="dupes-")
+    df.write.parquet(f"{base}/sales_lines.parquet")
+    groups = {}
+    for r in lines:
+        groups.setdefault(tuple(r[1:]), []).append(r[0])
+    dupes = sorted((k[0], min(v), len(v)) for k, v in groups.items() if len(v) >= 2)
+    got = sorted(tuple(r) for r in sales_duplicate_lines(spark, base).collect())
+    assert got == dupes
