@@ -38,6 +38,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--from", dest="date_from", default=None)
     parser.add_argument("--to", dest="date_to", default="2025-05-30")
     parser.add_argument("--profile", choices=["58", "59"], default="58")
+    parser.add_argument("--from-downloads", action="store_true",
+                        help="build the sales report from the archived raw downloads")
     parser.add_argument("--unique-keys", action="store_true",
                         help="refuse dimension files that list a warehouse or article key twice")
     parser.add_argument("--master", help="start a local session, e.g. local[8]")
@@ -63,7 +65,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "multi-tenant-stock-report":
         print(reports.run_multi_tenant_stock_report(spark, args.tables, args.out, args.day))
     elif args.job == "sales-report":
-        print(reports.run_sales_report(spark, args.tables, args.out))
+        print(reports.run_sales_report(spark, args.tables, args.out, args.from_downloads))
     elif args.job == "monthly-backfill":
         reports.run_monthly_sales_backfill(spark, args.tables, args.out, args.date_from or "2025-03-01",
                                            args.date_to).show()

@@ -71,13 +71,21 @@ def run_multi_tenant_stock_report(spark: SparkSession, base: str, out: str,
             "S": run_stock_report(spark, base, out, "S", snapshot_date, "xlsx")}
 
 
-def run_sales_report(spark: SparkSession, base: str, out: str) -> dict[str, str]:
+def run_sales_report(spark: SparkSession, base: str, out: str, from_downloads: bool = False) -> dict[str, str]:
     """Month-to-date sales: detail workbooks per branch, summary CSV, then the freshness marker.
 
-    The detail is persisted once for its three uses.  The marker is written
-    last, so it only ever announces a run whose reports were both written.
+    The detail comes from the landed lines, or with ``from_downloads`` straight
+    from the archived raw downloads.  It is persisted once for its three uses.
+    The marker is written last, so it only ever announces a run whose reports
+    were both written.
     """
-    detail = sales_q.month_to_date_detail(spark, base).persist()
+    if from_downloads:
+        from branchmart.plans.exports import downloaded_detail
+
+        source = downloaded_detail(tables.export_files(spark, base))
+    else:
+        source = sales_q.month_to_date_detail(spark, base)
+    detail = source.persist()
     try:
         kept = detail.select(*typed_columns("58"), F.col("Sucursal").cast("string").alias("branch_group"))
         write_workbooks(kept.withColumn("branch_group", F.coalesce("branch_group", F.lit("none"))),

@@ -141,3 +141,14 @@ def test_rerunning_jobs_changes_nothing(spark, sf001, tmp_path):
     ingest = spark.read.parquet(f"{out}/records")
     assert ingest.count() == spark.read.parquet(f"{sf001}/stock_payloads.parquet").selectExpr(
         "sum(size(payload.dsStockFisicoApi.dsStock))").collect()[0][0]
+
+
+def test_sales_report_job_from_downloads(spark, sf001, tmp_path):
+    from branchmart.plans.exports import downloaded_sales_summary
+
+    written = reports.run_sales_report(spark, sf001, str(tmp_path / "raw"), from_downloads=True)
+    rows = list(csv.reader(open(glob.glob(f"{written['summary']}/*.csv")[0], encoding="utf-8")))[1:]
+    expected = downloaded_sales_summary(spark, sf001).collect()
+    assert sorted((int(a), int(b), float(c)) for a, b, c in rows) == \
+        sorted((r[0], r[1], float(r[2])) for r in expected)
+    assert glob.glob(f"{written['marker']}/*.txt") and glob.glob(f"{written['detail']}/*.xlsx")
