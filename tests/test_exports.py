@@ -159,3 +159,27 @@ def test_integer_ids_read_by_way_of_decimals(spark, tmp_path):
     assert [r["Cliente"] for r in lines.where("file_name = 'ok-1-2025-05-30.xls'").collect()] == [10]
     with pytest.raises(SparkRuntimeException, match="mal-1-2025-05-30.xls"):
         lines.collect()
+
+
+def test_ingest_job_validates_before_parsing_and_reruns_cleanly(spark, tmp_path):
+    from branchmart.plans.reports import run_sales_export_ingest
+
+    base = str(tmp_path / "files")
+    record = [text_value(h, i) for i, h in enumerate(EXPORT_COLUMNS)]
+    good = download(1, "ventas-1-2025-05-30.xls", export_text(EXPORT_COLUMNS, [record]))
+    write_tables(spark, base, {"export_files": [good]})
+    out = str(tmp_path / "landing")
+    run_sales_export_ingest(spark, base, out)
+    run_sales_export_ingest(spark, base, out)
+    raw = spark.read.parquet(f"{out}/raw")
+    assert raw.count() == 1 and spark.read.parquet(f"{out}/lines").count() == 1
+
+    broken_base = str(tmp_path / "broken")
+    headers = [h for h in EXPORT_COLUMNS if h != "Numero"]
+    write_tables(spark, broken_base, {"export_files": [good, download(2, "ventas-2-2025-05-30.xls",
+                                                                      export_text(headers, []))]})
+    broken_out = str(tmp_path / "broken-landing")
+    with pytest.raises(Exception, match="ventas-2-2025-05-30.xls"):
+        run_sales_export_ingest(spark, broken_base, broken_out)
+    checked = {r["file_id"]: r["profile"] for r in spark.read.parquet(f"{broken_out}/validation").collect()}
+    assert checked == {1: "59", 2: "invalid"}
