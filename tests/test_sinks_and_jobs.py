@@ -152,3 +152,22 @@ def test_sales_report_job_from_downloads(spark, sf001, tmp_path):
     assert sorted((int(a), int(b), float(c)) for a, b, c in rows) == \
         sorted((r[0], r[1], float(r[2])) for r in expected)
     assert glob.glob(f"{written['marker']}/*.txt") and glob.glob(f"{written['detail']}/*.xlsx")
+
+
+def test_multi_tenant_job_writes_csv_and_workbook(spark, sf001, tmp_path):
+    from branchmart.columns import typed_columns
+    from branchmart.plans import stock
+
+    out = str(tmp_path / "tenants")
+    written = reports.run_multi_tenant_stock_report(spark, sf001, out)
+    header_b = open(glob.glob(f"{written['B']}/*.csv")[0], encoding="utf-8").readline().strip().split(",")
+    labels_b = sorted({r[0] for r in stock.stock_report(spark, sf001, tenant="B").select("Sucursal").collect()})
+    assert header_b == ["", "idArticulo", "dsArticulo", "GENERICO", "MARCA"] + labels_b
+    books = glob.glob(f"{written['S']}/*.xlsx")
+    sheet = read_workbook(books[0])
+    labels_s = sorted({r[0] for r in stock.stock_report(spark, sf001, tenant="S").select("Sucursal").collect()})
+    assert sheet[0] == [None, "idArticulo", "dsArticulo", "GENERICO", "MARCA"] + labels_s or \
+        sheet[0] == ["", "idArticulo", "dsArticulo", "GENERICO", "MARCA"] + labels_s
+    detail = reports.run_sales_report(spark, sf001, str(tmp_path / "sales"))["detail"]
+    first_book = read_workbook(sorted(glob.glob(f"{detail}/*.xlsx"))[0])
+    assert first_book[0] == typed_columns("58")
