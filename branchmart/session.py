@@ -39,20 +39,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must point at shared storage and is only read.
-    A local session without it gets a fresh folder of its own, which is then
-    recorded in the session so every later call agrees.
+    A local session without it gets a fresh folder of its own, set as the
+    context's checkpoint folder (core settings cannot change at runtime), so
+    every later call finds the same one.
     """
+    context_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         # setCheckpointDir makes a new sub-folder on every call, so only once
-        if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        if not context_dir.isDefined():
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if context_dir.isDefined():
+        # set earlier in this session: the context keeps a sub-folder of the root
+        root = context_dir.get().rstrip("/").rsplit("/", 1)[0]
+        return root[len("file:"):] if root.startswith("file:") else root
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="branchmart-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 

@@ -4,7 +4,7 @@ import tempfile
 import duckdb
 import pytest
 
-from branchmart.session import local_session
+from branchmart.session import checkpoint_root, local_session
 
 TABLES = ["stock_payloads", "warehouses", "article_categories", "excluded_articles", "sales_lines",
           "export_files", "report_requests"]
@@ -14,10 +14,7 @@ TABLES = ["stock_payloads", "warehouses", "article_categories", "excluded_articl
 def spark():
     session = local_session(cores="*", shuffle_partitions=8, app_name="branchmart-tests",
                             extra_conf={"spark.driver.memory": "8g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="branchmart-test-checkpoints-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    checkpoint_root(session)  # a fresh local folder when the setting is absent
     yield session
     session.stop()
 
