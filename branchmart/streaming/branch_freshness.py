@@ -23,10 +23,11 @@ TABLE_SCHEMA = T.StructType([
 
 
 class BranchFreshnessTable:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, state_partitions: int = 8):
         self.spark = spark
         self.table_path = f"{root}/freshness"
         self.checkpoint = f"{root}/checkpoint"
+        self.state_partitions = state_partitions
 
     def _write(self, updated: DataFrame, batch_id: int) -> None:
         overwrite_partitions(updated.select("latest_date", "rows", "Sucursal"), self.table_path, ["Sucursal"])
@@ -35,9 +36,16 @@ class BranchFreshnessTable:
         lines = landed_stream(self.spark, SCHEMAS["sales_lines"], source_dir, max_files)
         per_branch = (lines.where(F.col("Sucursal").isNotNull()).groupBy("Sucursal")
                       .agg(F.max("Fecha_Comprobante").alias("latest_date"), F.count(F.lit(1)).alias("rows")))
-        (per_branch.writeStream.outputMode("update").foreachBatch(self._write)
-         .option("checkpointLocation", self.checkpoint).trigger(availableNow=True)
-         .start().awaitTermination())
+        # the state holds one row per branch: its partition count is fixed at
+        # the first run from the shuffle setting, so size it to that, not to the input
+        previous = self.spark.conf.get("spark.sql.shuffle.partitions")
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(self.state_partitions))
+        try:
+            query = (per_branch.writeStream.outputMode("update").foreachBatch(self._write)
+                     .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())
+        finally:
+            self.spark.conf.set("spark.sql.shuffle.partitions", previous)
+        query.awaitTermination()
 
     def read(self) -> DataFrame:
         cols = ["Sucursal", "latest_date", "rows"]
