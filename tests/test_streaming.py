@@ -76,3 +76,17 @@ def test_stream_resumes_from_its_checkpoint(spark, tmp_path):
     assert_same_rows(got, [(1, 3, 7), (2, 2, 2)])
     batches = spark.read.parquet(table.log_path).select("batch_id").distinct().count()
     assert batches == 3
+
+
+def test_detail_upsert_through_its_stream(spark, tmp_path):
+    table = SalesDetailTable(spark, str(tmp_path / "job"))
+    landing = str(tmp_path / "landing")
+    schema = SCHEMAS["sales_lines"]
+    newer = [sales_line(i, "r-1-2025-05-30.xls", "2025-05-01", "2025-05-30") for i in (1, 2)]
+    older = [sales_line(3, "r-1-2025-05-15.xls", "2025-05-01", "2025-05-15")]
+    spark.createDataFrame(newer, schema).write.mode("append").parquet(landing)
+    table.run(landing)
+    spark.createDataFrame(older, schema).write.mode("append").parquet(landing)
+    table.run(landing)                      # restart: only the late, older export is new
+    assert_same_rows(table.read().select("line_id", "date_to").collect(),
+                     [(1, d("2025-05-30")), (2, d("2025-05-30"))])
