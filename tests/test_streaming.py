@@ -90,3 +90,19 @@ def test_detail_upsert_through_its_stream(spark, tmp_path):
     table.run(landing)                      # restart: only the late, older export is new
     assert_same_rows(table.read().select("line_id", "date_to").collect(),
                      [(1, d("2025-05-30")), (2, d("2025-05-30"))])
+
+
+def test_sales_summary_through_its_stream(spark, tmp_path):
+    table = SalesSummaryTable(spark, str(tmp_path / "job"), "ventas_hasta_hoy", "2025-05-01", "2025-05-30", [1])
+    landing = str(tmp_path / "landing")
+    schema = SCHEMAS["sales_lines"]
+    new = "ventas_hasta_hoy-1-2025-05-30.xls"
+    first = [sales_line(1, new, "2025-05-01", "2025-05-30", Sucursal=1, Codigo_de_Articulo=10,
+                        Fecha_Comprobante=d("2025-05-20"), Bultos_Total=q(3))]
+    second = [sales_line(2, new, "2025-05-01", "2025-05-30", Sucursal=1, Codigo_de_Articulo=10,
+                         Fecha_Comprobante=d("2025-05-21"), Bultos_Total=q(4))]
+    spark.createDataFrame(first, schema).write.mode("append").parquet(landing)
+    table.run(landing)
+    spark.createDataFrame(second, schema).write.mode("append").parquet(landing)
+    table.run(landing)
+    assert_same_rows(table.read().collect(), [(1, 10, 7)])
