@@ -86,17 +86,17 @@ def join_sales_groupings(spark: SparkSession, base: str, tenant: str = "B") -> D
 def sales_duplicate_lines(spark: SparkSession, base: str) -> DataFrame:
     """Lines repeated inside one export: identical in every column but the landed-row id.
 
-    A first pass groups only (export file, 64-bit hash of the line), so the
-    shuffle carries three small columns per line; only lines whose hash
-    repeats are then grouped by their full content, which also rules out
-    hash collisions.  NULLs compare equal, as in any grouping.
+    A first pass groups only a 64-bit hash of the whole line (export file
+    included), so the shuffle carries one number per line; only lines whose
+    hash repeats are then grouped by their full content, which also rules
+    out hash collisions.  NULLs compare equal, as in any grouping.
     """
     lines = tables.sales_lines(spark, base)
     content = [c for c in lines.columns if c != "line_id"]
     hashed = lines.withColumn("__h", F.xxhash64(*content))
-    repeated = (hashed.groupBy("export_file", "__h").agg(F.count(F.lit(1)).alias("__n"))
-                .where(F.col("__n") >= 2).select("export_file", "__h"))
-    candidates = hashed.join(repeated, ["export_file", "__h"], "left_semi")
+    repeated = (hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n"))
+                .where(F.col("__n") >= 2).select("__h"))
+    candidates = hashed.join(repeated, "__h", "left_semi")
     return (candidates.groupBy(*content)
             .agg(F.min("line_id").alias("first_line_id"), F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
