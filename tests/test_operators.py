@@ -147,3 +147,13 @@ def test_latest_key_orders_like_time_then_id(spark):
                               F.max(latest_key(F.col("t"), F.col("id"))).alias("k1"),
                               F.max(latest_key(F.col("d"), F.col("id"), "date")).alias("k2"))
     assert got.where((F.col("s1.id") != ident_of(F.col("k1"))) | (F.col("s2.id") != ident_of(F.col("k2")))).count() == 0
+
+
+def test_sized_conf_scales_with_the_input():
+    from branchmart.session import sized_conf
+
+    big = sized_conf(100 * 2**40, executor_cores=8000)
+    small = sized_conf(10 * 2**20, executor_cores=8)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409_600
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert big["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
