@@ -157,3 +157,20 @@ def test_sized_conf_scales_with_the_input():
     assert int(big["spark.sql.shuffle.partitions"]) == 409_600
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert big["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
+
+
+def test_report_labels_edges(spark, tmp_path):
+    from branchmart.plans.periods import label_reports
+    from builders import ts, write_tables
+
+    base = str(tmp_path / "requests")
+    rows = [(1, "B", "ventas_hasta_hoy", datetime.date(2025, 5, 1), datetime.date(2025, 5, 30), [3, 3, None, 1],
+             [1], ["FCVTA"], ts("2025-05-30 23:00:00")),
+            (2, "B", "Reporte", datetime.date(2025, 1, 31), datetime.date(2025, 3, 1), None, [1], None,
+             ts("2025-03-01 23:00:00")),
+            (3, "B", "x", datetime.date(2025, 2, 1), datetime.date(2025, 2, 1), [], [1], None,
+             ts("2025-02-01 23:00:00"))]
+    write_tables(spark, base, {"report_requests": rows})
+    got = sorted(tuple(r) for r in label_reports(spark, base).collect())
+    assert got == [(1, 1, "ventas_hasta_hoy-1-2025-05-30.xls", "pivot-2025-05-30", "Reporte May 2025"),
+                   (1, 3, "ventas_hasta_hoy-3-2025-05-30.xls", "pivot-2025-05-30", "Reporte May 2025")]
