@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from branchmart.session import checkpoint_root
+
 
 def normalised(text: Column) -> Column:
     """The text with every run of white space as one space; NULL is the empty text."""
@@ -38,6 +40,7 @@ def exact_groups(docs: DataFrame, digest: Callable[[Column], Column] = hash128)
             .groupBy("doc_id", "hash", "sha").agg(F.count(F.lit(1)).alias("copies")))
     groups = rows.groupBy("hash").agg(F.min("doc_id").alias("keep_id"), F.sum("copies").alias("group_size"))
 
+    checkpoint_root(docs.sparkSession)
     hashed = texts.select(digest(F.col("body")).alias("hash"), "body")
     shared = groups.where("group_size > 1").select("hash")
     # The second grouping key differs from the join key, so equal texts combine before they are shuffled again
