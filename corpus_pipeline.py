@@ -6,15 +6,25 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchmart.llm import bpe, decontamination, exact_dedup
+from branchmart.llm import bpe, decontamination, exact_dedup, near_dedup, toxicity
 from branchmart.session import fresh_folder
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents of a severity that is rejected go."""
+    return toxicity.drop_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row stays of texts that are equal but for white space."""
     return exact_dedup.drop_exact_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document stays of each group that is linked by similar word n-grams."""
+    return near_dedup.drop_near_copies(docs)
+
+
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a passage of a benchmark item go."""
     return decontamination.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
@@ -26,7 +36,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("exact_dedup", drop_copies),
+    ("near_dedup", drop_near_copies),
     ("decontamination", drop_benchmark_passages),
     ("bpe_tokens", tokenize),
 ]
