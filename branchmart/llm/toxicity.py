@@ -58,8 +58,12 @@ class SeverityModel:
         return float(logistic(score - self.thresholds).sum())
 
 
-def telling_features(features: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(names, 0/1 matrix by document) of the features whose documents are toxic clearly more often than all are."""
+def telling_features(features: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features whose documents are toxic clearly more often than all are, and where they occur.
+
+    Returns the features' names and, for every occurrence, its document and
+    its place in the names.
+    """
     rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
     names, cols = np.unique(np.concatenate(features), return_inverse=True)
     held = np.bincount(cols, minlength=len(names))
@@ -67,10 +71,8 @@ def telling_features(features: list[np.ndarray], toxic: np.ndarray) -> tuple[np.
     share = toxic.mean()
     z = (hits - held * share) / np.sqrt(held * share * (1 - share))
     chosen = (held >= LEAST_DOCUMENTS) & (z >= LEAST_Z)
-    place, inside = np.cumsum(chosen) - 1, chosen[cols]
-    x = np.zeros((len(features), int(chosen.sum())), np.float32)
-    x[rows[inside], place[cols[inside]]] = 1
-    return names[chosen], x
+    inside = chosen[cols]
+    return names[chosen], rows[inside], (np.cumsum(chosen) - 1)[cols[inside]]
 
 
 def fit_severity(features: list[np.ndarray], toxic: np.ndarray, ridge: float = 1e-5, steps: int = 1500,
@@ -84,23 +86,24 @@ def fit_severity(features: list[np.ndarray], toxic: np.ndarray, ridge: float = 1
         return SeverityModel({}, np.full(1, 40.0))
     if toxic.min() > 0:
         return SeverityModel({}, np.full(int(toxic.max()), -40.0))
-    names, x = telling_features(features, toxic > 0)
+    names, rows, cols = telling_features(features, toxic > 0)
     grades = toxic
     if toxic.max() == 1:
-        held = x.sum(1)
+        held = np.bincount(rows, minlength=len(toxic))
         grades = toxic + (toxic > 0) * (held > np.median(held[toxic > 0]))
     levels = int(grades.max())
 
     # thresholds are the first plus positive gaps, so they stay in order
     above = (grades[:, None] > np.arange(levels)).astype(float)
-    weights, first, gaps = np.zeros(x.shape[1]), 2.0, np.zeros(levels - 1)
-    moment, spread = np.zeros(x.shape[1] + levels), np.zeros(x.shape[1] + levels)
+    weights, first, gaps = np.zeros(len(names)), 2.0, np.zeros(levels - 1)
+    moment, spread = np.zeros(len(names) + levels), np.zeros(len(names) + levels)
     for step in range(1, steps + 1):
         thresholds = first + np.concatenate([[0.0], np.cumsum(np.exp(gaps))])
-        error = (logistic((x @ weights)[:, None] - thresholds) - above) / len(x)
+        scores = np.bincount(rows, weights[cols], len(toxic))
+        error = (logistic(scores[:, None] - thresholds) - above) / len(toxic)
         by_threshold = -error.sum(0)
         tails = np.cumsum(by_threshold[::-1])[::-1]
-        gradient = np.concatenate([x.T @ error.sum(1) + ridge * weights, tails[:1], tails[1:] * np.exp(gaps)])
+        gradient = np.concatenate([np.bincount(cols, error.sum(1)[rows], len(names)) + ridge * weights, tails[:1], tails[1:] * np.exp(gaps)])
         moment = 0.9 * moment + 0.1 * gradient
         spread = 0.999 * spread + 0.001 * gradient**2
         move = rate * (moment / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-9)
