@@ -80,7 +80,7 @@ class SuffixAutomaton:
 def earlier_passages(pieces: Iterator[Piece], least: int = WINDOW) -> Iterator[tuple]:
     """The parts of one anchor's pieces that stood in an earlier piece."""
     reference, waiting, seen, before = SuffixAutomaton(), [], set(), None
-    for place, text in pieces:
+    for place, text, _ in pieces:
         if place == before:
             continue
         before = place
@@ -109,8 +109,8 @@ def word_cutter(window: int):
         grams = np.zeros(max(0, len(own) - size + 1), np.uint64)
         for place in range(size if len(grams) else 0):
             grams = mixed(grams + own[place:place + len(grams)])
-        anchors, first, last = cut_pieces(grams, window - size + 1)
-        return anchors, first, last + window, lambda start, end: b" ".join(words[start:end])
+        anchors, at, first, last = cut_pieces(grams, window - size + 1)
+        return anchors, at, first, last + window, lambda start, end: b" ".join(words[start:end])
 
     return cut
 

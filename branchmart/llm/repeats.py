@@ -25,20 +25,20 @@ PLACE_BITS = 28
 BROADCAST_KEYS = 4_000_000
 BROADCAST_SPANS = 2_000_000
 
-# (document, tag, start, end) of a piece, and its text
-Piece = tuple[tuple, bytes]
+# (document, tag, start, end) of a piece, its text, and the anchor's distance from the start
+Piece = tuple[tuple, bytes, int]
 Resolver = Callable[[Iterator[Piece]], Iterator[tuple]]
 
 
-def cut_pieces(grams: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor hash, first window, last window) of each piece, given the hash at each place.
+def cut_pieces(grams: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(anchor hash, its place, first window, last window) of each piece, given the hash at each place.
 
     ``window`` is the number of hashes inside one window.
     """
     count = len(grams) - window + 1
     if count < 1:
         none = np.zeros(0, np.int64)
-        return none, none, none
+        return none, none, none, none
     # The place in the low bits makes the first of equal hashes the smallest.
     low = (grams >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)) | np.arange(len(grams), dtype=np.uint64)
     reach = 1
@@ -48,7 +48,7 @@ def cut_pieces(grams: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray,
     low = np.minimum(low[:count], low[window - reach:window - reach + count])
     anchors = (low & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
     first = np.flatnonzero(np.diff(anchors, prepend=-1))
-    return grams[anchors[first]].view(np.int64), first, np.append(first[1:], count) - 1
+    return grams[anchors[first]].view(np.int64), anchors[first], first, np.append(first[1:], count) - 1
 
 
 def row_tag(text: Column) -> Column:
@@ -71,8 +71,8 @@ def with_details(rows: DataFrame, details: DataFrame, how: str, small: bool) ->
 def repeated_spans(docs: DataFrame, cut: Callable[[bytes], tuple], resolve: Resolver) -> tuple[DataFrame, bool]:
     """(doc_id, tag, spans: array of (start, end)) of every document with repeats, and whether that is small.
 
-    ``cut`` gives a text's anchors, the starts and ends of their pieces in
-    units, and a function for the text between two units. ``resolve`` gets all
+    ``cut`` gives a text's anchors, their places, the starts and ends of their
+    pieces in units, and a function for the text between two units. ``resolve`` gets all
     pieces of one anchor, ordered by document and place, and yields the
     repeated (document, tag, start, end).
     """
@@ -92,26 +92,26 @@ def repeated_spans(docs: DataFrame, cut: Callable[[bytes], tuple], resolve: Reso
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list] = [[], [], [], [], [], []]
+            columns: list[list] = [[] for _ in names]
             for doc_id, tag, text, chosen in zip(*[batch[c] for c in ("doc_id", "tag", "text", "anchors")]):
-                found, starts, ends, between = cut(text.as_py() or b"")
+                found, at, starts, ends, between = cut(text.as_py() or b"")
                 doc_id, tag = doc_id.as_py(), tag.as_py()
                 for i in np.flatnonzero(np.isin(found, chosen.values.to_numpy())).tolist():
                     start, end = int(starts[i]), int(ends[i])
-                    for column, value in zip(columns, (int(found[i]), doc_id, tag, start, end, between(start, end))):
+                    for column, value in zip(columns, (int(found[i]), doc_id, tag, start, end, between(start, end), int(at[i]) - start)):
                         column.append(value)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.binary() if n == "piece" else pa.int64()) for c, n in zip(columns, names)], names=names)
 
-    names = ["anchor", "doc_id", "tag", "start", "end", "piece"]
+    names = ["anchor", "doc_id", "tag", "start", "end", "piece", "at"]
     rows = (with_details(places, wanted, "inner", small).select("doc_id", "tag", "text", "anchors")
-            .mapInArrow(pieces, "anchor long, doc_id long, tag long, start long, end long, piece binary"))
+            .mapInArrow(pieces, "anchor long, doc_id long, tag long, start long, end long, piece binary, at long"))
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every = (row for batch in batches for row in zip(*[batch[c].to_pylist() for c in names]))
         out: list[tuple] = []
         for _, group in groupby(every, itemgetter(0)):
-            out.extend(resolve((row[1:5], row[5]) for row in group))
+            out.extend(resolve((row[1:5], row[5], row[6]) for row in group))
             if len(out) > 50_000:
                 yield spans(out)
                 out = []
