@@ -21,7 +21,7 @@ from branchmart.llm.near_dedup import WordHashes, mixed
 from branchmart.llm.repeats import Piece, cut_pieces, merged, repeated_spans, without_spans
 
 WINDOW = 20
-ANCHOR_WORDS = 3
+ANCHOR_WORDS = 6
 
 
 class SuffixAutomaton:

@@ -84,7 +84,8 @@ def repeated_spans(docs: DataFrame, cut: Callable[[bytes], tuple], resolve: Reso
             yield pa.array([cut(t.as_py() or b"")[0] for t in batch], pa.list_(pa.int64()))
 
     places = _places(docs)
-    held = places.select("doc_id", "tag", F.explode(anchors("text")).alias("anchor"))
+    held = (places.select("doc_id", "tag", anchors("text").alias("anchors")).checkpoint()
+            .select("doc_id", "tag", F.explode("anchors").alias("anchor")))
     shared = held.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     wanted = (held.join(shared, "anchor", "left_semi").groupBy("doc_id", "tag")
               .agg(F.collect_set("anchor").alias("anchors")).checkpoint())
