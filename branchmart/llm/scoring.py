@@ -30,7 +30,7 @@ from branchmart.session import checkpoint_root
 OWN_CLASSES = 384
 ENDINGS = 128
 CLASSES = OWN_CLASSES + ENDINGS
-SENT_WORDS = 100_000
+SENT_WORDS = 300_000
 KEPT_WORDS = 300_000
 
 
