@@ -76,8 +76,8 @@ def range_counts(docs: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, total = WordHashes(), np.zeros(RANGES, np.int64)
         for batch in batches:
-            runs = [ngrams(text, size, hashes) for text in _texts(batch["text"])]
-            if runs:
+            for start in range(0, batch.num_rows, 500):
+                runs = [ngrams(text, size, hashes) for text in _texts(batch["text"][start:start + 500])]
                 total += np.bincount((np.concatenate(runs) % np.uint64(RANGES)).astype(np.int64), minlength=RANGES)
         yield pa.RecordBatch.from_pydict({"counts": pa.array([total], pa.list_(pa.int64()))})
 
@@ -131,19 +131,19 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, perce
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
 
-    @F.arrow_udf("node binary, grams array<long>")
-    def full_set(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        hashes = WordHashes()
-        for batch in texts:
-            sets = [np.unique(ngrams(text, size, hashes)) for text in _texts(batch)]
-            yield pa.StructArray.from_arrays(
-                [pa.array([hashlib.md5(s.tobytes()).digest() for s in sets], pa.binary()),
-                 pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["node", "grams"])
+    # Rows may share an id and differ in text, so the set's digest decides. It is compared inside the function: as
+    # a filter it would become a key of the join, and the sets of all documents would be made for it.
+    @F.arrow_udf("array<long>")
+    def full_set(texts: pa.Array, nodes: pa.Array) -> pa.Array:
+        hashes, sets = WordHashes(), []
+        for text, node in zip(_texts(texts), nodes):
+            grams = np.unique(ngrams(text, size, hashes))
+            sets.append(grams.view(np.int64) if hashlib.md5(grams.tobytes()).digest() == node.as_py() else None)
+        return pa.array(sets, pa.list_(pa.int64()))
 
-    # Rows may share an id and differ in text, so the set's digest decides.
     sets = (docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("first")))
-            .select("node", full_set(docs["text"]).alias("s")).where("node = s.node")
-            .select("node", "s.grams").dropDuplicates(["node"]).checkpoint())
+            .select("node", full_set("text", "node").alias("grams")).where("grams is not null")
+            .dropDuplicates(["node"]).checkpoint())
     shared = F.size(F.array_intersect("grams", "grams2"))
     return (pairs.join(sets.withColumnRenamed("node", "a"), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("grams2")), "b")
