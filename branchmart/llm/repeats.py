@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from branchmart.session import checkpoint_root
 
 PLACE_BITS = 28
-BROADCAST_KEYS = 4_000_000
+BROADCAST_KEYS = 12_000_000
 BROADCAST_SPANS = 2_000_000
 
 # (document, tag, start, end) of a piece, its text, and the anchor's distance from the start
