@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchmart.llm.decontamination import words_of
+from branchmart.session import checkpoint_root
 
 SAMPLE_ROWS = 20_000
 # The first bytes of a word stand for all its forms.
@@ -126,9 +127,19 @@ def learn_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     def features(texts: pa.Array) -> pa.Array:
         return pa.array([list(word_features(t.as_py())) for t in texts], pa.list_(pa.int64()))
 
+    checkpoint_root(docs.sparkSession)
     rows = (docs.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled"))
-            .select("grade", features(docs["text"]).alias("features")).toArrow())
-    return fit_severity([np.asarray(f.values) for f in rows["features"]], rows["grade"].to_numpy())
+            .select("grade", features(docs["text"]).alias("features"), F.monotonically_increasing_id().alias("row"))
+            .checkpoint())
+    # Only features that toxic documents have more often than all come to the driver.
+    share = rows.agg(F.avg((F.col("grade") > 0).cast("int"))).first()[0] or 0.0
+    held = rows.select("row", "grade", F.explode("features").alias("feature"))
+    telling = (held.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.sum((F.col("grade") > 0).cast("int")).alias("hits"))
+               .where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("hits") > F.col("n") * share)).select("feature"))
+    found = held.join(telling, "feature").groupBy("row").agg(F.collect_list("feature").alias("found"))
+    known = (rows.select("row", "grade").join(found, "row", "left")
+             .select("grade", F.coalesce("found", F.array().cast("array<long>")).alias("found")).toArrow())
+    return fit_severity([np.asarray(f.values) for f in known["found"]], known["grade"].to_numpy())
 
 
 def severity_of(text: Column, model: SeverityModel) -> Column:
