@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from branchmart.session import checkpoint_root
 
 DICTIONARY_FRAME = 0x184D2A5D
-DICTIONARY_BYTES = 64 << 10
-SAMPLE_BYTES = 4 << 20
+DICTIONARY_BYTES = 32 << 10
+SAMPLE_BYTES = 2 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 PAGE = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -126,18 +126,16 @@ def first_pages(pages: DataFrame) -> DataFrame:
     archived in full; of rows that repeat its id too, one is. A NULL id comes
     after all others.
     """
+    checkpoint_root(pages.sparkSession)
     rows = pages.select("page_id", "url", F.encode(F.coalesce(F.col("html"), F.lit("")), "UTF-8").alias("payload"))
     rows = rows.withColumn("digest", F.unhex(F.sha1("payload")))
-    firsts = rows.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("pages"))
-    copies = (rows.groupBy("digest", "page_id").agg(F.count(F.lit(1)).alias("rows"), F.min("url").alias("first_url"))
-              .where("rows > 1"))
-    if copies.isEmpty():
-        revisit = ~F.col("page_id").eqNullSafe(F.col("first"))
-        return rows.join(firsts, "digest").select(
-            "page_id", "url", "payload", revisit.alias("revisit"), F.when(revisit, F.col("first")).alias("refers_to"))
-    numbered = rows.selectExpr("*", "row_number() over (partition by page_id, digest order by url) as copy")
+    ids = rows.groupBy("digest", "page_id").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    firsts = ids.groupBy("digest").agg(F.min("page_id").alias("first"))
+    copy = F.lit(1)
+    if not ids.where("rows > 1").isEmpty():
+        copy = F.expr("row_number() over (partition by page_id, digest order by url)")
     revisit = ~F.col("page_id").eqNullSafe(F.col("first")) | (F.col("copy") > 1)
-    return numbered.join(firsts, "digest").select(
+    return rows.withColumn("copy", copy).join(firsts, "digest").select(
         "page_id", "url", "payload", revisit.alias("revisit"), F.when(revisit, F.col("first")).alias("refers_to"))
 
 
