@@ -1,9 +1,8 @@
 """Next-week demand per branch and article from the daily sales history.
 
-The forecast is an exponentially weighted average of the weekly totals of the
-last ``horizon`` weeks before the forecast date: week 0 is the last seven
-days, week w weighs ``alpha * (1 - alpha) ** w``, and weeks without sales
-count as zero.  Because the weights only depend on a line's week, the whole
+The forecast is an exponentially weighted average of the weekly totals before
+the forecast date: week 0 is the last seven days, week w weighs
+``alpha * (1 - alpha) ** w``, and weeks without sales count as zero.  Because the weights only depend on a line's week, the whole
 forecast is one grouped sum of ``cases * weight(week)``; no per-series state,
 sort or Python runs, and every (branch, article) series is reduced map-side.
 """
@@ -14,25 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def weekly_weights(alpha: float, horizon: int) -> list[float]:
-    return [alpha * (1 - alpha) ** w for w in range(horizon)]
-
-
-def weekly_forecast(history: DataFrame, as_of: str, alpha: float = 0.5, horizon: int = 8,
+def weekly_forecast(history: DataFrame, as_of: str, alpha: float = 0.5,
                     keys: tuple[str, ...] = ("Sucursal", "Codigo_de_Articulo"),
                     date: str = "Fecha_Comprobante", quantity: str = "Bultos_Total") -> DataFrame:
     """Forecast of the seven days after ``as_of`` per series in ``keys``.
 
-    Only lines dated in the ``horizon`` weeks up to ``as_of`` are read; series
-    without such lines get no row.
+    Every series with a line up to ``as_of`` gets a row, however old the line.
     """
-    weights = weekly_weights(alpha, horizon)
-    norm = sum(weights)
     day = F.lit(as_of).cast("date")
     week = F.floor(F.datediff(day, F.col(date)) / 7).cast("int")
-    weight = F.element_at(F.array(*[F.lit(w / norm) for w in weights]), week + 1)
+    weight = F.lit(alpha) * F.pow(F.lit(1 - alpha), week)
     qty = F.coalesce(F.col(quantity).cast("double"), F.lit(0.0))
-    recent = history.where(F.col(date).between(F.date_sub(day, 7 * horizon - 1), day))
+    recent = history.where(F.col(date) <= day)
     for k in keys:
         recent = recent.where(F.col(k).isNotNull())
     return (recent.withColumn("__week", week)

@@ -3,7 +3,7 @@
 Features are built with one grouped aggregate per client and a pivot of the
 client's amount share per category; the categories are the distinct category
 descriptions (a small dimension).  Spark ML's ``KMeans`` refines the centres
-until they move less than ``tol`` (or ``max_iter`` passes), each pass being a
+until they move less than ``tol``, each pass being a
 distributed assignment and a map-side-combined mean per centre.
 """
 
@@ -38,13 +38,18 @@ def client_features(detail: DataFrame, category: str = "Descripcion_GENERICO") -
               .withColumn("log_amount", F.log1p(F.greatest(F.col("amount").cast("double"), F.lit(0.0))))
 
 
-def segment_clients(features: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50,
+def segment_clients(features: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 500,
                     tol: float = 1e-6) -> DataFrame:
-    """Assign every client to one of ``k`` segments; adds ``segment`` and the scaled ``features``."""
+    """Assign every client to one of ``k`` segments; adds ``segment`` and the scaled ``features``.
+
+    Fails if the centres still move after ``max_iter`` passes.
+    """
     share_cols = [c for c in features.columns if c.startswith("share_")]
     assembler = VectorAssembler(inputCols=["log_documents", "log_amount"] + share_cols, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
                     predictionCol="segment", initMode="k-means||")
     model = Pipeline(stages=[assembler, scaler, kmeans]).fit(features)
+    if model.stages[-1].summary.numIter >= max_iter:
+        raise RuntimeError(f"the segments are not stable after {max_iter} passes")
     return model.transform(features).withColumn("segment", F.col("segment").cast("int"))

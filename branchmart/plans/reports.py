@@ -34,7 +34,7 @@ def numbered_matrix(matrix: DataFrame, keys: list[str] | None = None) -> DataFra
 def check_unique_dimension_keys(spark: SparkSession, base: str, tenant: str) -> None:
     """Fail, naming them, when the tenant's dimension files list a warehouse or article key twice."""
     dupes = (stock_q.dimension_key_check(spark, base).where(F.col("tenant") == tenant)
-             .orderBy("dimension", "key_value").limit(20).collect())
+             .orderBy("dimension", "key_value").collect())
     if dupes:
         listed = ", ".join(f"{r['dimension']} {r['key_value']} x{r['copies']}" for r in dupes)
         raise ValueError(f"tenant {tenant}: dimension keys listed more than once: {listed}")
@@ -56,7 +56,7 @@ def run_stock_report(spark: SparkSession, base: str, out: str, tenant: str = "B"
         # the row number column has no name in the report files: the header starts with a comma
         numbered = numbered_matrix(matrix).withColumnRenamed("row", "")
         if output == "csv":
-            return write_csv(numbered, f"{out}/stock_{tenant.lower()}", single_file=True)
+            return write_csv(numbered, f"{out}/stock_{tenant.lower()}", single_file_order=["``"])
         sheet = numbered.withColumn("tenant", F.lit(tenant))
         write_workbooks(sheet, f"{out}/stock_{tenant.lower()}", f"stock_{tenant.lower()}", "tenant", ["``"])
         return f"{out}/stock_{tenant.lower()}"
@@ -90,9 +90,9 @@ def run_sales_report(spark: SparkSession, base: str, out: str, from_downloads: b
         kept = detail.select(*typed_columns("58"), F.col("Sucursal").cast("string").alias("branch_group"))
         write_workbooks(kept.withColumn("branch_group", F.coalesce("branch_group", F.lit("none"))),
                         f"{out}/detail", sales_q.REPORT_NAME, "branch_group", ["Numero", "Codigo_de_Articulo"])
-        summary = sales_ops.cases_by_branch_article(detail).orderBy("Sucursal", "Codigo_de_Articulo")
+        summary = sales_ops.cases_by_branch_article(detail)
         label = f"pivot-{sales_q.REPORT_TO}"
-        write_csv(summary, f"{out}/{label}", single_file=True)
+        write_csv(summary, f"{out}/{label}", single_file_order=["Sucursal", "Codigo_de_Articulo"])
         write_marker(sales_ops.latest_document_date(detail), "latest_document_date", f"{out}/fecha")
     finally:
         detail.unpersist()

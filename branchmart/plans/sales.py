@@ -50,11 +50,11 @@ def sales_freshness_marker(spark: SparkSession, base: str) -> DataFrame:
 def sales_matrix_wide(spark: SparkSession, base: str) -> DataFrame:
     """Month-to-date cases sold: one row per article, one column per requested branch.
 
-    The branch columns come from the request (not from the data), so the
-    sheet's schema is fixed and no discovery job runs.
+    Branches that were not requested but sold get columns after the others.
     """
     summary = sales_report(spark, base).withColumn("branch", F.col("Sucursal").cast("string"))
-    labels = [str(b) for b in REPORT_BRANCHES]
+    sold = {r[0] for r in summary.select("Sucursal").where("Sucursal is not null").distinct().collect()}
+    labels = [str(b) for b in [*REPORT_BRANCHES, *sorted(sold - set(REPORT_BRANCHES))]]
     return (summary.groupBy("Codigo_de_Articulo").pivot("branch", labels).agg(F.first("Bultos_Total"))
             .orderBy("Codigo_de_Articulo"))
 
@@ -207,7 +207,7 @@ def month_over_month_by_branch(spark: SparkSession, base: str) -> DataFrame:
                                                  F.lag("amount").over(w)))
     return out.withColumn("change", F.when(
         F.col("previous").isNotNull() & (F.col("previous") != 0),
-        ((F.col("amount") - F.col("previous")) / F.col("previous")).cast("double")))
+        (F.col("amount") - F.col("previous")).cast("double") / F.col("previous").cast("double")))
 
 
 def running_sales_by_branch_day(spark: SparkSession, base: str) -> DataFrame:

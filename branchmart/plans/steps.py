@@ -96,8 +96,9 @@ def number_report_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def sink_csv(spark: SparkSession, base: str) -> DataFrame:
     """The month-to-date summary written as the report CSV and read back with its types."""
-    folder = write_csv(sales_q.sales_report(spark, base).orderBy("Sucursal", "Codigo_de_Articulo"),
-                       f"{fresh_folder(spark, 'summary-csv')}/pivot", single_file=True)
+    folder = write_csv(sales_q.sales_report(spark, base),
+                       f"{fresh_folder(spark, 'summary-csv')}/pivot",
+                       single_file_order=["Sucursal", "Codigo_de_Articulo"])
     schema = "Sucursal bigint, Codigo_de_Articulo bigint, Bultos_Total decimal(28,4)"
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(folder)
 

@@ -75,7 +75,7 @@ def dead_stock(spark: SparkSession, base: str) -> DataFrame:
     cases = cases_per_article(spark, base).where(F.col("cases") > 0)
     sold = (sales_ops.filter_date_range(tables.sales_lines(spark, base), MONTH_FROM, MONTH_TO)
             .where(F.col("Bultos_Total") > 0)
-            .select(F.col("Codigo_de_Articulo").alias("idArticulo")))
+            .select(F.col("Codigo_de_Articulo").alias("idArticulo")).distinct())
     return cases.join(sold, "idArticulo", "left_anti")
 
 

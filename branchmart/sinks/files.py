@@ -23,13 +23,14 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
+def write_csv(df: DataFrame, path: str, single_file_order: list[str] | None = None) -> str:
     """Write a report as CSV with header; the folder is replaced as a whole.
 
-    ``single_file`` gathers the sorted rows into one part file, which is meant
-    for reports that are already aggregated (a matrix, a summary).
+    ``single_file_order`` gathers the rows into one part file, sorted by these
+    columns, which is meant for reports that are already aggregated (a matrix,
+    a summary).
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1).sortWithinPartitions(*single_file_order) if single_file_order else df
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
 

@@ -5,8 +5,9 @@ bucket and sorted inside each partition; ``mapInPandas`` then streams each
 partition into values-only ``.xlsx`` files (a zip of a few XML parts) and
 yields one manifest row per file.  File names are fixed by group, bucket and
 part number and written through a temporary name, so a retried task
-rewrites the same files.  The output folder must be visible to every executor (a shared
-mount on a cluster).
+rewrites the same files.  The output folder is a path that every executor
+shares, or the URI of a store (``hdfs://``, ``s3://``), written through
+``pyarrow.fs``.
 """
 
 from __future__ import annotations
@@ -16,11 +17,14 @@ import decimal
 import math
 import os
 import re
+import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.sax.saxutils import escape
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,12 +82,13 @@ def _row(values) -> str:
 
 
 class _Book:
-    def __init__(self, path: str, sheet: str, header: list[str]):
-        self.path, self.tmp = path, path + ".tmp"
-        self.zip = zipfile.ZipFile(self.tmp, "w", compression=zipfile.ZIP_DEFLATED)
+    def __init__(self, store: fs.FileSystem, path: str, sheet: str, header: list[str]):
+        self.store, self.path, self.tmp = store, path, f"{path}.{uuid.uuid4().hex}.tmp"
+        self.file = store.open_output_stream(self.tmp, compression=None)
+        self.zip = zipfile.ZipFile(self.file, "w", compression=zipfile.ZIP_DEFLATED)
         self.zip.writestr("[Content_Types].xml", _CONTENT_TYPES)
         self.zip.writestr("_rels/.rels", _ROOT_RELS)
-        self.zip.writestr("xl/workbook.xml", _WORKBOOK.format(name=escape(sheet[:31] or "Sheet1")))
+        self.zip.writestr("xl/workbook.xml", _WORKBOOK.format(name=escape(sheet or "Sheet1")))
         self.zip.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
         self.sheet = self.zip.open("xl/worksheets/sheet1.xml", "w", force_zip64=True)
         self.sheet.write(_SHEET_HEAD.encode())
@@ -98,16 +103,20 @@ class _Book:
         self.sheet.write(_SHEET_TAIL.encode())
         self.sheet.close()
         self.zip.close()
-        os.replace(self.tmp, self.path)
+        self.file.close()
+        self.store.move(self.tmp, self.path)
 
 
 def _safe(text) -> str:
-    return re.sub(r"[^0-9A-Za-z._-]+", "_", str(text))
+    """A text as part of a file name; a checksum keeps texts apart that only differ in replaced characters."""
+    name = re.sub(r"[^0-9A-Za-z._-]+", "_", str(text))
+    return name if name == str(text) else f"{name}-{zlib.crc32(str(text).encode()):08x}"
 
 
 def _writer(folder: str, name: str, group: str, columns: list[str], limit: int, keep_group: bool):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.makedirs(folder, exist_ok=True)
+        store, root = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
+        store.create_dir(root)
         book, key, part, done = None, object(), 0, []
         shown = [i for i, c in enumerate(columns) if keep_group or c != group]
         header = [columns[i] for i in shown]
@@ -125,8 +134,8 @@ def _writer(folder: str, name: str, group: str, columns: list[str], limit: int,
                     finish()
                     part = part + 1 if row_key == key else 1
                     key = row_key
-                    path = os.path.join(folder, f"{_safe(name)}-{_safe(key[0])}-{int(key[1]):03d}-{part:03d}.xlsx")
-                    book = _Book(path, f"{name}", [h for h in header if h != _BUCKET])
+                    path = os.path.join(root, f"{_safe(name)}-{_safe(key[0])}-{int(key[1]):03d}-{part:03d}.xlsx")
+                    book = _Book(store, path, name, [h for h in header if h != _BUCKET])
                 book.add([None if isinstance(values[i], float) and math.isnan(values[i]) else values[i]
                           for i in shown if columns[i] != _BUCKET])
         finish()
@@ -150,6 +159,8 @@ def write_workbooks(df: DataFrame, folder: str, name: str, group: str, order: li
 
     Returns the manifest (path, group, bucket, part, rows), computed eagerly.
     """
+    if len(name) > 31:
+        raise ValueError(f"sheet names have at most 31 characters: {name}")
     spark = df.sparkSession
     sizes = {r[0]: r[1] for r in df.groupBy(group).count().collect()}
     if not sizes:

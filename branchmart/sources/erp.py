@@ -276,8 +276,11 @@ def fetch_sales_lines(spark: SparkSession, requests: DataFrame, archive_dir: str
     """
     from branchmart.sources.files import read_export_files
 
-    stored = [r["path"] for r in fetch_sales_exports(spark, requests, archive_dir, **options)
-              .where(F.col("path").isNotNull()).select("path").collect()]
+    manifest = fetch_sales_exports(spark, requests, archive_dir, **options).collect()
+    failed = [f"{r['report']} branch {r['branch']}: {r['error']}" for r in manifest if r["path"] is None]
+    if failed:
+        raise RuntimeError("exports that could not be fetched: " + "; ".join(failed))
+    stored = [r["path"] for r in manifest]
     if not stored:
         from branchmart.sources.export_files import tokenize_exports, type_records
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -48,12 +49,22 @@ def latest_downloads(files: DataFrame) -> DataFrame:
     return good.join(winners, "file_id", "left_semi")
 
 
+LONE_RETURN = re.compile("\r(?!\n)")
+HIDDEN_RETURN = "\ue000"
+
+
 def _records(content: bytes) -> Iterator[list[str]]:
-    """Records of one download, blank lines skipped."""
-    text = content.decode("iso-8859-1")
+    """Records of one download, blank lines skipped.
+
+    Only CRLF and LF end a record. A carriage return alone belongs to its
+    field, so it is hidden from the reader as a character that the encoding
+    does not have.
+    """
+    csv.field_size_limit((1 << 31) - 1)
+    text = LONE_RETURN.sub(HIDDEN_RETURN, content.decode("iso-8859-1"))
     for record in csv.reader(io.StringIO(text, newline=""), delimiter="\t", quotechar='"', doublequote=True):
         if record:
-            yield record
+            yield [field.replace(HIDDEN_RETURN, "\r") for field in record]
 
 
 def _tokenizer(kept_headers: list[str], names: list[str], optional: tuple[str, ...] = ()):

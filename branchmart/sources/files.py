@@ -11,16 +11,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchmart.sources.export_files import tokenize_exports, type_records
+from branchmart.sources.export_files import MISSING_TOKENS, tokenize_exports, type_records
 from branchmart.sources.tables import STOCK_PAYLOAD
 
 DIMENSION_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": "true",
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+def _text(column: str) -> Column:
+    """A field as text, NULL for the tokens that mean a missing value."""
+    return F.when(~F.col(f"`{column}`").isin(MISSING_TOKENS), F.col(f"`{column}`"))
+
+
+def _key(path: str, column: str) -> Column:
+    """A whole-number key; any other text fails the job, naming file and column."""
+    text = _text(column)
+    number = text.try_cast("decimal(38,4)")
+    failure = F.raise_error(F.concat(F.lit(f"dimension file {path}: {column} is no whole number: "), text))
+    return F.when(text.isNull() | (number == F.floor(number)), number.try_cast("bigint")).otherwise(failure.cast("bigint"))
+
+
 def read_dimension_csv(spark: SparkSession, path: str, tenant: str, keys: dict[str, str],
                        required: list[str] | None = None) -> DataFrame:
     """One tenant's dimension file with its key columns renamed and typed.
@@ -36,8 +49,7 @@ def read_dimension_csv(spark: SparkSession, path: str, tenant: str, keys: dict[s
         raise ValueError(f"dimension file {path}: missing columns {missing}")
     # one select, not withColumn/drop: name resolution ignores case, so
     # renaming Codigo to CODIGO step by step would replace and then drop it
-    columns = [F.col(f"`{c}`").cast("decimal(38,4)").cast("bigint").alias(keys[c]) if c in keys
-               else F.col(f"`{c}`") for c in raw.columns]
+    columns = [_key(path, c).alias(keys[c]) if c in keys else _text(c).alias(c) for c in raw.columns]
     return raw.select(*columns, F.lit(tenant).alias("tenant"))
 
 

@@ -1,6 +1,6 @@
 """Landed sales detail holding, per report and branch, only its newest cumulative export.
 
-Exports arrive whole, in any order, by batch or through a file stream.  The
+Exports arrive in any order, whole or in several files, by batch or a file stream.  The
 table is partitioned by ``report_branch``; applying a set of exports replaces
 the partition of every report and branch for which the set holds an export at
 least as new as the stored one, with the lines of that export.  An older
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from branchmart.functions.exports import report_branch
+from branchmart.session import checkpoint_root
 from branchmart.sources.tables import SCHEMAS
 from branchmart.streaming.common import landed_stream, overwrite_partitions, path_exists, run_available
 
@@ -43,7 +44,7 @@ class SalesDetailTable:
         return self.spark.createDataFrame([(r["report_branch"], r["date_to"]) for r in rows], schema)
 
     def apply(self, lines: DataFrame) -> None:
-        """Apply whole exports: each report and branch keeps only its newest export's lines.
+        """Apply exports: each report and branch keeps only its newest export's lines, in whatever parts they come.
 
         The side table of cuts is written before the lines, so a run that
         stops between the two writes is repaired when it is applied again.
@@ -52,13 +53,21 @@ class SalesDetailTable:
         newest = tagged.groupBy("report_branch").agg(F.max("date_to").alias("date_to"))
         accepted = (newest.join(self.stored_cuts(), "report_branch", "left")
                     .where(F.col("stored_to").isNull() | (F.col("date_to") >= F.col("stored_to")))
-                    .select("report_branch", "date_to")).persist()
+                    .select("report_branch", "date_to", "stored_to")).persist()
         try:
             overwrite_partitions(accepted.select("date_to", "report_branch"), self.cuts_path, ["report_branch"],
                                  cluster=True)
-            replacement = tagged.join(accepted, ["report_branch", "date_to"], "left_semi")
-            overwrite_partitions(replacement.select(*[f.name for f in TABLE_SCHEMA.fields]), self.path,
-                                 ["report_branch"])
+            columns = [f.name for f in TABLE_SCHEMA.fields]
+            replacement = tagged.join(accepted, ["report_branch", "date_to"], "left_semi").select(*columns)
+            same = accepted.where("stored_to = date_to").select("report_branch", "date_to")
+            if path_exists(self.spark, self.path) and not same.isEmpty():
+                # more of an export that is stored in part: its other lines stay
+                stored = (self.spark.read.schema(TABLE_SCHEMA).parquet(self.path)
+                          .join(same, ["report_branch", "date_to"], "left_semi")
+                          .join(replacement.select("report_branch", "line_id"), ["report_branch", "line_id"], "left_anti"))
+                checkpoint_root(self.spark)
+                replacement = replacement.unionByName(stored.select(*columns)).checkpoint()
+            overwrite_partitions(replacement, self.path, ["report_branch"])
         finally:
             accepted.unpersist()
 

@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from branchmart.sources import erp
 from branchmart.sources.stock_payloads import current_stock
 
@@ -95,8 +97,12 @@ def test_fetched_exports_read_back_as_typed_lines(spark, tmp_path):
     content = export_text(EXPORT_COLUMNS[::-1], [record[::-1], record[::-1]])
     spark.createDataFrame([("ventas-4-2025-05-31.xls", content)], "file_name string, content binary") \
         .write.partitionBy("file_name").parquet(replay)
-    requests = spark.createDataFrame([("ventas", [4, 5], datetime.date(2025, 5, 1), datetime.date(2025, 5, 31))],
-                                     "report string, branches array<long>, date_from date, date_to date")
+    schema = "report string, branches array<long>, date_from date, date_to date"
+    window = (datetime.date(2025, 5, 1), datetime.date(2025, 5, 31))
+    with pytest.raises(RuntimeError, match="branch 5"):
+        erp.fetch_sales_lines(spark, spark.createDataFrame([("ventas", [4, 5], *window)], schema), archive,
+                              transport="replay", replay_dir=replay)
+    requests = spark.createDataFrame([("ventas", [4], *window)], schema)
     lines = erp.fetch_sales_lines(spark, requests, archive, transport="replay", replay_dir=replay)
     got = lines.select("file_name", "record_no", "Numero").collect()
     assert sorted(map(tuple, got)) == [("ventas-4-2025-05-31.xls", 1, 104), ("ventas-4-2025-05-31.xls", 2, 104)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from branchmart.functions.periods import split_month_windows
 from branchmart.operators.baskets import pair_support
-from branchmart.operators.forecast import weekly_forecast, weekly_weights
+from branchmart.operators.forecast import weekly_forecast
 from branchmart.operators.ordering import number_rows, running_sum
 from branchmart.operators.profiling import profile_columns, profile_numeric
 from branchmart.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
@@ -103,12 +103,11 @@ def test_forecast_matches_brute_force(spark):
     df = spark.createDataFrame(rows, "Sucursal long, Codigo_de_Articulo long, Fecha_Comprobante date, "
                                      "Bultos_Total double")
     got = weekly_forecast(df, "2025-05-30").collect()[0]
-    weights = weekly_weights(0.5, 8)
-    weekly = [sum(q for _, _, day, q in rows if day is not None and (d0 - day).days // 7 == w) for w in range(8)]
-    expected = sum(w * y for w, y in zip(weights, weekly)) / sum(weights)
+    weekly = [sum(q for _, _, day, q in rows if day is not None and (d0 - day).days // 7 == w) for w in range(10)]
+    expected = sum(0.5 ** (w + 1) * y for w, y in enumerate(weekly))
     assert abs(got["forecast_bultos"] - expected) < 1e-9
     assert got["week_start"] == datetime.date(2025, 5, 31) and got["week_end"] == datetime.date(2025, 6, 6)
-    assert got["last_week_bultos"] == weekly[0] and got["weeks_with_sales"] == 8
+    assert got["last_week_bultos"] == weekly[0] and got["weeks_with_sales"] == 10
 
 
 def test_quartiles_match_numpy_on_both_ranking_paths(spark, monkeypatch):

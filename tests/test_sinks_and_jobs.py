@@ -15,7 +15,7 @@ from helpers import assert_same_rows
 
 def test_csv_keeps_spaces_and_doubles_quotes(spark, tmp_path):
     df = spark.createDataFrame([("  con espacios  ", 'dice "hola"', 12345678.5)], "a string, b string, c double")
-    folder = write_csv(df, str(tmp_path / "out"), single_file=True)
+    folder = write_csv(df, str(tmp_path / "out"), single_file_order=["a"])
     text = open(glob.glob(f"{folder}/*.csv")[0], encoding="utf-8").read()
     assert '"dice ""hola"""' in text and "  con espacios  " in text
     rows = list(csv.reader(open(glob.glob(f"{folder}/*.csv")[0], encoding="utf-8")))
