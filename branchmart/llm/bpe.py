@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 
 VOCABULARY = "word_bpe_49k.json"
 KEPT_WORDS = 300_000
+KEPT_ARCS = 400_000
+ROWS_AT_ONCE = 500
 CONTROLS = re.compile("[\x1c-\x1f]")
 
 
@@ -67,7 +69,7 @@ class TokenAutomaton:
 
     def arc(self, state: str, token: str) -> bool:
         """Whether ``token`` may follow the token that led to ``state`` (at the start: the empty string)."""
-        if len(self.arcs) > 1_000_000:
+        if len(self.arcs) > KEPT_ARCS:
             self.arcs.clear()
         known = token in self.born or len(token.removesuffix("</w>")) == 1
         found = self.arcs[state, token] = known and (not state or self._resolve(state, token))
@@ -210,7 +212,9 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = WordTokenizer(path)
         for batch in texts:
-            yield pa.array([tokenizer.encode(t.as_py() or "") for t in batch], pa.list_(pa.int32()))
+            parts = [pa.array([tokenizer.encode(t.as_py() or "") for t in batch[start:start + ROWS_AT_ONCE]],
+                              pa.list_(pa.int32())) for start in range(0, max(1, len(batch)), ROWS_AT_ONCE)]
+            yield pa.concat_arrays(parts)
 
     return docs.select("doc_id", ids(docs["text"]).alias("ids"))
 
