@@ -129,14 +129,15 @@ def drop_earlier_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         for text, removed in zip(texts, spans):
             words = (text.as_py() or b"").split()
             kept, at = [], 0
-            for start, end in merged([(s["start"], s["end"]) for s in removed.as_py() or ()]):
-                kept += words[at:start]
-                at = end
+            for span in removed.as_py() or ():
+                kept += words[at:span["start"]]
+                at = span["end"]
             kept += words[at:]
             rows.append({"n_words": len(words), "n_removed": len(words) - len(kept), "kept": b" ".join(kept)})
         return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.binary())]))
 
-    repeated, small = repeated_spans(docs, word_cutter(window), lambda pieces: earlier_passages(pieces, window))
+    repeated, small = repeated_spans(docs, word_cutter(window), lambda pieces: earlier_passages(pieces, window),
+                                     first_too=False)
     return (without_spans(docs, repeated, small).select("doc_id", strip("text", "spans").alias("s"))
             .select("doc_id", "s.n_words", "s.n_removed", F.col("s.kept").cast("string").alias("kept")))
 

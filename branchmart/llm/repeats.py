@@ -6,6 +6,10 @@ windows have equal anchors wherever they stand. Neighbouring windows with the
 same anchor form one piece. Only pieces whose anchor occurs more than once can
 repeat anything; they are shuffled by anchor, in order of their place in the
 corpus, and a resolver that sees one anchor's pieces at a time decides.
+
+A passage that very many documents hold would send all its pieces to one task.
+Equal pieces are therefore combined before the shuffle: of every
+batch of documents only the first sends the text, and the others are settled there.
 """
 
 from __future__ import annotations
@@ -68,13 +72,18 @@ def with_details(rows: DataFrame, details: DataFrame, how: str, small: bool) ->
                      (F.col("tag") == F.col("other_tag")) & F.col("doc_id").eqNullSafe(F.col("other_id")), how)
 
 
-def repeated_spans(docs: DataFrame, cut: Callable[[bytes], tuple], resolve: Resolver) -> tuple[DataFrame, bool]:
+def repeated_spans(docs: DataFrame, cut: Callable[[bytes], tuple], resolve: Resolver,
+                   first_too: bool) -> tuple[DataFrame, bool]:
     """(doc_id, tag, spans: array of (start, end)) of every document with repeats, and whether that is small.
 
+    The spans of a document are sorted and neither touch nor overlap.
+
     ``cut`` gives a text's anchors, their places, the starts and ends of their
     pieces in units, and a function for the text between two units. ``resolve`` gets all
     pieces of one anchor, ordered by document and place, and yields the
-    repeated (document, tag, start, end).
+    repeated (document, tag, start, end). Of equal pieces all but the first are
+    repeated, and with ``first_too`` that one as well, even if the other one is
+    the same place of a repeated row.
     """
     checkpoint_root(docs.sparkSession)
 
@@ -86,7 +95,8 @@ def repeated_spans(docs: DataFrame, cut: Callable[[bytes], tuple], resolve: Reso
     places = _places(docs)
     held = (places.select("doc_id", "tag", anchors("text").alias("anchors")).checkpoint()
             .select("doc_id", "tag", F.explode("anchors").alias("anchor")))
-    shared = held.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    # Written down, so that the join below may split an anchor that very many documents hold.
+    shared = held.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor").checkpoint()
     wanted = (held.join(shared, "anchor", "left_semi").groupBy("doc_id", "tag")
               .agg(F.collect_set("anchor").alias("anchors")).checkpoint())
     small = (wanted.agg(F.sum(F.size("anchors"))).first()[0] or 0) <= BROADCAST_KEYS
@@ -94,13 +104,28 @@ def repeated_spans(docs: DataFrame, cut: Callable[[bytes], tuple], resolve: Reso
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns: list[list] = [[] for _ in names]
-            for doc_id, tag, text, chosen in zip(*[batch[c] for c in ("doc_id", "tag", "text", "anchors")]):
+
+            def put(*row) -> None:
+                for column, value in zip(columns, row):
+                    column.append(value)
+
+            known: dict[bytes, tuple | None] = {}
+            rows = zip(batch["doc_id"].to_pylist(), batch["tag"].to_pylist(), batch["text"], batch["anchors"])
+            for doc_id, tag, text, chosen in sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1])):
                 found, at, starts, ends, between = cut(text.as_py() or b"")
-                doc_id, tag = doc_id.as_py(), tag.as_py()
                 for i in np.flatnonzero(np.isin(found, chosen.values.to_numpy())).tolist():
                     start, end = int(starts[i]), int(ends[i])
-                    for column, value in zip(columns, (int(found[i]), doc_id, tag, start, end, between(start, end), int(at[i]) - start)):
-                        column.append(value)
+                    place, piece = (doc_id, tag, start, end), between(start, end)
+                    if piece not in known:
+                        known[piece] = place
+                        put(int(found[i]), *place, piece, int(at[i]) - start)
+                    elif first_too:
+                        if known[piece]:
+                            put(None, *known[piece], None, None)
+                            known[piece] = None
+                        put(None, *place, None, None)
+                    elif place != known[piece]:
+                        put(None, *place, None, None)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.binary() if n == "piece" else pa.int64()) for c, n in zip(columns, names)], names=names)
 
@@ -111,21 +136,30 @@ def repeated_spans(docs: DataFrame, cut: Callable[[bytes], tuple], resolve: Reso
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every = (row for batch in batches for row in zip(*[batch[c].to_pylist() for c in names]))
         out: list[tuple] = []
-        for _, group in groupby(every, itemgetter(0)):
-            out.extend(resolve((row[1:5], row[5], row[6]) for row in group))
-            if len(out) > 50_000:
-                yield spans(out)
-                out = []
+        for anchor, group in groupby(every, itemgetter(0)):
+            settled = anchor is None
+            for place in (row[1:5] for row in group) if settled else resolve((row[1:5], row[5], row[6]) for row in group):
+                out.append(place)
+                if len(out) > 50_000:
+                    yield spans(out)
+                    out = []
         yield spans(out)
 
     def spans(found: list[tuple]) -> pa.RecordBatch:
         columns = zip(*found) if found else [()] * 4
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names[1:5])
 
-    repeated = (rows.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "tag", "start")
+    @F.arrow_udf("array<struct<start: long, end: long>>")
+    def joined(lists: pa.Array) -> pa.Array:
+        rows = [merged(sorted((s["start"], s["end"]) for s in found)) for found in lists.to_pylist()]
+        return pa.array([[{"start": start, "end": end} for start, end in row] for row in rows], lists.type)
+
+    # Settled pieces have no anchor and are dealt out by their document.
+    repeated = (rows.repartition(F.coalesce("anchor", F.xxhash64("doc_id", "tag")))
+                .sortWithinPartitions("anchor", "doc_id", "tag", "start")
                 .mapInArrow(decide, "doc_id long, tag long, start long, end long")
-                .groupBy("doc_id", "tag").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
-                .checkpoint())
+                .groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+                .select("doc_id", "tag", joined("spans").alias("spans")).checkpoint())
     return repeated, (repeated.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_SPANS
 
 

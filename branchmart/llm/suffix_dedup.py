@@ -181,16 +181,17 @@ def drop_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         rows = []
         for text, removed in zip(texts, spans):
             text, kept, at = text.as_py() or b"", [], 0
-            removed = merged([(s["start"], s["end"]) for s in removed.as_py() or ()])
-            for start, end in removed:
-                kept.append(text[at:start])
-                at = end
+            removed = removed.as_py() or ()
+            for span in removed:
+                kept.append(text[at:span["start"]])
+                at = span["end"]
             left = b"".join([*kept, text[at:]])
             rows.append({"n_bytes": len(text), "n_removed": len(text) - len(left), "n_spans": len(removed), "kept": left})
         return pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                                          ("kept", pa.binary())]))
 
-    repeated, small = repeated_spans(docs, byte_cutter(window), lambda pieces: repeated_strings(pieces, window))
+    repeated, small = repeated_spans(docs, byte_cutter(window), lambda pieces: repeated_strings(pieces, window),
+                                     first_too=True)
     return (without_spans(docs, repeated, small).select("doc_id", strip("text", "spans").alias("s"))
             .select("doc_id", "s.*"))
 
