@@ -125,6 +125,8 @@ def typed_columns(profile: str = "58") -> list[str]:
 
 
 EXPORT_TYPED = typed_columns("59")
+# The ERP's own heading of each typed column, as report files show it.
+HEADINGS = {typed_name(c): c for c in EXPORT_COLUMNS}
 NUMERIC_EXPORT_TYPED = [typed_name(c) for c in EXPORT_COLUMNS
                         if isinstance(export_type(c), (T.LongType, T.DecimalType))]
 

@@ -12,14 +12,10 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from branchmart.operators.ordering import running_sum
 
 QUARTILES = [("p25", 0.25), ("p50", 0.5), ("p75", 0.75)]
-# Largest bracket (in values) ranked by a window inside the bracket; larger
-# brackets are ranked by the range-partitioned running sum instead.
-BRACKET_WINDOW_LIMIT = 2_000_000
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -52,11 +48,9 @@ def profile_numeric(df: DataFrame, columns: list[str], accuracy: int = 10_000) -
     2. one aggregate counts, per bracket, the values below it and inside it,
        which proves the needed ranks lie inside; a bracket that does not is
        widened to the whole column, so the result never depends on the sketch;
-    3. only values inside a bracket are ranked exactly, and the values at
-       the needed ranks are picked.  Bracket sizes are known exactly from
-       step 2: when each holds at most ``BRACKET_WINDOW_LIMIT`` values it is
-       ranked by a window partitioned by bracket, otherwise all brackets are
-       ranked by the range-partitioned running sum.
+    3. a proven bracket whose ends are equal holds one value only, which is
+       the answer; the values inside the others are ranked exactly by a
+       range-partitioned running sum, and those at the needed ranks are picked.
 
     Steps 1 and 2 are single aggregates over the table's own columns and
     return one small row to the driver; only step 3 stacks values, and only
@@ -89,45 +83,39 @@ def profile_numeric(df: DataFrame, columns: list[str], accuracy: int = 10_000) -
         F.count(F.when(doubles[c] < F.lit(float(b[0])), F.lit(1))).alias(f"below{c}_{i}"),
         F.count(F.when(doubles[c].between(F.lit(float(b[0])), F.lit(float(b[1]))), F.lit(1)))
         .alias(f"inside{c}_{i}"))]).collect()[0] if brackets else None
-    offsets, sizes, start = {}, {}, 0
+    offsets, settled, start = {}, [], 0
     for c in sorted(brackets):
         for i, b in enumerate(brackets[c]):
             below, inside = counted_brackets[f"below{c}_{i}"], counted_brackets[f"inside{c}_{i}"]
             if not (below <= b[2] and b[3] < below + inside):
                 b[0], b[1] = -math.inf, math.inf
                 below, inside = 0, first[c]["count"]
+            if b[0] == b[1]:
+                settled.append((c, QUARTILES[i][0], float(b[0])))
+                continue
             offsets[(c, i)] = (start, below)
-            sizes[(c, i)] = inside
             start += inside
     # one nullable (column, quartile, value) struct per bracket; array_compact
     # keeps those whose value lies in its bracket, so only they become rows
     cells = [F.when(doubles[c].between(F.lit(float(b[0])), F.lit(float(b[1]))),
                     F.struct(F.lit(c).alias("c"), F.lit(i).alias("q"), doubles[c].alias("v")))
-             for c, bs in brackets.items() for i, b in enumerate(bs)]
-    inside_values = (df.select(F.inline(F.array_compact(F.array(*cells)))) if cells
-                     else spark.createDataFrame([], "c int, q int, v double"))
-    counted = inside_values.groupBy("c", "q", "v").agg(F.count(F.lit(1)).alias("n"))
-    largest = max((inside for inside in sizes.values()), default=0)
-    if largest <= BRACKET_WINDOW_LIMIT:
-        # every bracket's size is known and bounded: rank inside each bracket
-        within = Window.partitionBy("c", "q").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-        ranked = counted.withColumn("upto", F.sum("n").over(within))
-        wanted = [(c, i, b[k] - offsets[(c, i)][1], k, b[4])
-                  for c in brackets for i, b in enumerate(brackets[c]) for k in (2, 3)]
-    else:
+             for c, i in offsets for b in [brackets[c][i]]]
+    values = spark.createDataFrame(settled, "c int, q string, value double")
+    if cells:
+        counted = df.select(F.inline(F.array_compact(F.array(*cells)))).groupBy("c", "q", "v").agg(F.count(F.lit(1)).alias("n"))
         ranked = running_sum(counted, [F.col("c"), F.col("q"), F.col("v")], F.col("n"), "upto")
-        wanted = [(c, i, offsets[(c, i)][0] + b[k] - offsets[(c, i)][1], k, b[4])
-                  for c in brackets for i, b in enumerate(brackets[c]) for k in (2, 3)]
-    targets = spark.createDataFrame(wanted, "tc int, tq int, g long, which int, frac double")
-    hits = (ranked.join(F.broadcast(targets), (F.col("c") == F.col("tc")) & (F.col("q") == F.col("tq"))
-                        & (F.col("g") >= F.col("upto") - F.col("n")) & (F.col("g") < F.col("upto")))
-            .groupBy("tc", "tq").agg(F.max(F.when(F.col("which") == 2, F.col("v"))).alias("v_lo"),
-                                    F.max(F.when(F.col("which") == 3, F.col("v"))).alias("v_hi"),
-                                    F.first("frac").alias("frac")))
-    quart = (hits.select(F.col("tc").alias("c"), F.element_at(F.array(*[F.lit(n) for n, _ in QUARTILES]),
-                                                              F.col("tq") + 1).alias("q"),
-                         (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("value"))
-             .groupBy("c").pivot("q", [name for name, _ in QUARTILES]).agg(F.first("value")))
+        wanted = [(c, i, before + brackets[c][i][k] - below, k, brackets[c][i][4])
+                  for (c, i), (before, below) in offsets.items() for k in (2, 3)]
+        targets = spark.createDataFrame(wanted, "tc int, tq int, g long, which int, frac double")
+        hits = (ranked.join(F.broadcast(targets), (F.col("c") == F.col("tc")) & (F.col("q") == F.col("tq"))
+                            & (F.col("g") >= F.col("upto") - F.col("n")) & (F.col("g") < F.col("upto")))
+                .groupBy("tc", "tq").agg(F.max(F.when(F.col("which") == 2, F.col("v"))).alias("v_lo"),
+                                        F.max(F.when(F.col("which") == 3, F.col("v"))).alias("v_hi"),
+                                        F.first("frac").alias("frac")))
+        values = values.union(hits.select(
+            "tc", F.element_at(F.array(*[F.lit(n) for n, _ in QUARTILES]), F.col("tq") + 1),
+            F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))))
+    quart = values.groupBy("c").pivot("q", [name for name, _ in QUARTILES]).agg(F.first("value"))
     stats = spark.createDataFrame(
         [(i, name, first[i]["count"] if i in first else 0, *(first[i][k] if i in first else None
                                                            for k in ("mean", "std", "min", "max")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchmart.functions.exports import report_branch
-from branchmart.operators.sales import cases_by_branch_article, report_filters
+from branchmart.operators.sales import cases_by_branch_article, filter_date_range, report_filters
 from branchmart.sources import tables
 from branchmart.sources.export_files import latest_downloads, parse_exports, tokenize_exports, type_records, \
     validate_exports
@@ -25,6 +25,12 @@ def sales_export_validation(spark: SparkSession, base: str) -> DataFrame:
     return validate_exports(tables.export_files(spark, base))
 
 
+def downloaded_report(files: DataFrame, report: str, date_from: str, date_to: str, branches: list[int]) -> DataFrame:
+    """The lines of one report's downloads that lie in its period and come from its branches."""
+    mine = files.where((F.col("report") == report) & F.col("branch").isin(branches))
+    return filter_date_range(downloaded_detail(mine), date_from, date_to)
+
+
 def downloaded_detail(files: DataFrame, companies: list[int] | None = (1,),
                       doc_types: list[str] | None = ("FCVTA", "DVVTA")) -> DataFrame:
     """Typed lines of the newest download of every report and branch, filtered like the report.

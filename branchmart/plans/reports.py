@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchmart.columns import typed_columns
+from branchmart.columns import HEADINGS, typed_columns
 from branchmart.functions.periods import split_month_windows
 from branchmart.operators import sales as sales_ops
 from branchmart.operators import stock as stock_ops
 from branchmart.operators.ordering import number_rows
 from branchmart.plans import sales as sales_q
 from branchmart.plans import stock as stock_q
+from branchmart.plans.exports import downloaded_report
 from branchmart.session import checkpoint_root, fresh_folder
 from branchmart.sinks.files import write_csv, write_marker, write_partitioned
 from branchmart.sinks.workbook import write_workbooks
@@ -71,28 +72,30 @@ def run_multi_tenant_stock_report(spark: SparkSession, base: str, out: str,
             "S": run_stock_report(spark, base, out, "S", snapshot_date, "xlsx")}
 
 
-def run_sales_report(spark: SparkSession, base: str, out: str, from_downloads: bool = False) -> dict[str, str]:
+def run_sales_report(spark: SparkSession, base: str, out: str, from_downloads: bool = False,
+                     report: str = sales_q.REPORT_NAME, date_from: str = sales_q.REPORT_FROM,
+                     date_to: str = sales_q.REPORT_TO, branches: list[int] | None = None) -> dict[str, str]:
     """Month-to-date sales: detail workbooks per branch, summary CSV, then the freshness marker.
 
     The detail comes from the landed lines, or with ``from_downloads`` straight
-    from the archived raw downloads.  It is persisted once for its three uses.
+    from the archived raw downloads of the same report, period and branches.
+    It is persisted once for its three uses. The files carry the ERP's headings.
     The marker is written last, so it only ever announces a run whose reports
     were both written.
     """
+    branches = sales_q.REPORT_BRANCHES if branches is None else branches
     if from_downloads:
-        from branchmart.plans.exports import downloaded_detail
-
-        source = downloaded_detail(tables.export_files(spark, base))
+        source = downloaded_report(tables.export_files(spark, base), report, date_from, date_to, branches)
     else:
-        source = sales_q.month_to_date_detail(spark, base)
+        source = sales_q.month_to_date_detail(spark, base, report, date_from, date_to, branches)
     detail = source.persist()
     try:
         kept = detail.select(*typed_columns("58"), F.col("Sucursal").cast("string").alias("branch_group"))
         write_workbooks(kept.withColumn("branch_group", F.coalesce("branch_group", F.lit("none"))),
-                        f"{out}/detail", sales_q.REPORT_NAME, "branch_group", ["Numero", "Codigo_de_Articulo"])
-        summary = sales_ops.cases_by_branch_article(detail)
-        label = f"pivot-{sales_q.REPORT_TO}"
-        write_csv(summary, f"{out}/{label}", single_file_order=["Sucursal", "Codigo_de_Articulo"])
+                        f"{out}/detail", report, "branch_group", ["Numero", "Codigo_de_Articulo"], headings=HEADINGS)
+        summary = sales_ops.cases_by_branch_article(detail).withColumnsRenamed(HEADINGS)
+        label = f"pivot-{date_to}"
+        write_csv(summary, f"{out}/{label}", single_file_order=["Sucursal", "Codigo de Articulo"])
         write_marker(sales_ops.latest_document_date(detail), "latest_document_date", f"{out}/fecha")
     finally:
         detail.unpersist()

@@ -113,13 +113,14 @@ def _safe(text) -> str:
     return name if name == str(text) else f"{name}-{zlib.crc32(str(text).encode()):08x}"
 
 
-def _writer(folder: str, name: str, group: str, columns: list[str], limit: int, keep_group: bool):
+def _writer(folder: str, name: str, group: str, columns: list[str], limit: int, keep_group: bool,
+            headings: dict[str, str]):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
         store.create_dir(root)
         book, key, part, done = None, object(), 0, []
         shown = [i for i, c in enumerate(columns) if keep_group or c != group]
-        header = [columns[i] for i in shown]
+        header = [headings.get(columns[i], columns[i]) for i in shown]
         at_group, at_bucket = columns.index(group), columns.index(_BUCKET)
 
         def finish():
@@ -148,14 +149,16 @@ MANIFEST = "path string, `group` string, bucket int, part int, rows long"
 
 
 def write_workbooks(df: DataFrame, folder: str, name: str, group: str, order: list[str],
-                    rows_per_sheet: int = SHEET_ROW_LIMIT - 1, keep_group: bool = False) -> DataFrame:
+                    rows_per_sheet: int = SHEET_ROW_LIMIT - 1, keep_group: bool = False,
+                    headings: dict[str, str] | None = None) -> DataFrame:
     """Write each value of ``group`` as workbooks of at most ``rows_per_sheet`` rows.
 
     A group is spread over ``ceil(rows / rows_per_sheet)`` hash buckets (the
     group sizes come from one small count per group), each bucket written by
     its own task, so a group holding a large share of the rows never lands on
     one task; inside a bucket rows are sorted by ``order``.  The group column
-    is left out of the sheets unless ``keep_group``.
+    is left out of the sheets unless ``keep_group``.  ``headings`` names columns
+    otherwise in the sheets' first row.
 
     Returns the manifest (path, group, bucket, part, rows), computed eagerly.
     """
@@ -173,7 +176,8 @@ def write_workbooks(df: DataFrame, folder: str, name: str, group: str, order: li
     columns = salted.columns
     laid_out = (salted.repartition(F.col(group), F.col(_BUCKET))
                 .sortWithinPartitions(group, _BUCKET, *order))
-    manifest = laid_out.mapInPandas(_writer(folder, name, group, columns, rows_per_sheet, keep_group), MANIFEST)
+    manifest = laid_out.mapInPandas(_writer(folder, name, group, columns, rows_per_sheet, keep_group, headings or {}),
+                                    MANIFEST)
     return spark.createDataFrame(manifest.collect(), MANIFEST)
 
 

@@ -14,16 +14,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchmart.sources.export_files import MISSING_TOKENS, tokenize_exports, type_records
+from branchmart.sources.export_files import tokenize_exports, type_records
 from branchmart.sources.tables import STOCK_PAYLOAD
 
 DIMENSION_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": "true",
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# Texts that mean a missing value in a dimension file, compared exactly.
+MISSING_TEXTS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+                 "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+
+# The columns that each dimension file must have beside its key.
+DIMENSION_COLUMNS = {"warehouses": ["Sucursal", "Descripcion_Deposito", "Activo"], "excluded_articles": ["SIRVE"],
+                     "article_categories": ["GENERICO", "MARCA"]}
+
 
 def _text(column: str) -> Column:
     """A field as text, NULL for the tokens that mean a missing value."""
-    return F.when(~F.col(f"`{column}`").isin(MISSING_TOKENS), F.col(f"`{column}`"))
+    return F.when(~F.col(f"`{column}`").isin(MISSING_TEXTS), F.col(f"`{column}`"))
 
 
 def _key(path: str, column: str) -> Column:
@@ -53,6 +61,18 @@ def read_dimension_csv(spark: SparkSession, path: str, tenant: str, keys: dict[s
     return raw.select(*columns, F.lit(tenant).alias("tenant"))
 
 
+def load_dimension_file(spark: SparkSession, path: str, tenant: str, dimension: str, key: str) -> DataFrame:
+    """A dimension file in the columns that all dimensions share; ``key`` is the heading of its key column.
+
+    One row per row of the file. Columns of other dimensions are NULL.
+    """
+    own = DIMENSION_COLUMNS[dimension]
+    rows = read_dimension_csv(spark, path, tenant, {key: "key_value"}, own)
+    return rows.select("tenant", F.lit(dimension).alias("dimension"), "key_value",
+                       *[(F.col(c) if c in own else F.lit(None).cast("string")).alias(c)
+                         for columns in DIMENSION_COLUMNS.values() for c in columns])
+
+
 def read_stock_json(spark: SparkSession, paths: list[str] | str, tenant: str, snapshot_date: str) -> DataFrame:
     """Stock answers stored as JSON documents, one per file, in the shape of ``stock_payloads``.
 

@@ -110,11 +110,9 @@ def test_forecast_matches_brute_force(spark):
     assert got["last_week_bultos"] == weekly[0] and got["weeks_with_sales"] == 10
 
 
-def test_quartiles_match_numpy_on_both_ranking_paths(spark, monkeypatch):
+def test_quartiles_match_numpy(spark):
     import numpy as np
 
-    from branchmart.operators import profiling
-
     rng = random.Random(13)
     rows = [(float(rng.randint(0, 40)), rng.random() * 1000 if rng.random() > 0.1 else None, float(i % 7))
             for i in range(3000)]
@@ -123,12 +121,10 @@ def test_quartiles_match_numpy_on_both_ranking_paths(spark, monkeypatch):
     for j, name in enumerate("abc"):
         vals = np.array([r[j] for r in rows if r[j] is not None])
         expected[name] = np.percentile(vals, [25, 50, 75], method="linear")
-    for limit in (profiling.BRACKET_WINDOW_LIMIT, 0):
-        monkeypatch.setattr(profiling, "BRACKET_WINDOW_LIMIT", limit)
-        for accuracy in (10_000, 40):
-            got = {r["column"]: r for r in profile_numeric(df, ["a", "b", "c"], accuracy=accuracy).collect()}
-            for name in "abc":
-                assert np.allclose([got[name]["p25"], got[name]["p50"], got[name]["p75"]], expected[name])
+    for accuracy in (10_000, 40):
+        got = {r["column"]: r for r in profile_numeric(df, ["a", "b", "c"], accuracy=accuracy).collect()}
+        for name in "abc":
+            assert np.allclose([got[name]["p25"], got[name]["p50"], got[name]["p75"]], expected[name])
 
 
 def test_latest_key_orders_like_time_then_id(spark):

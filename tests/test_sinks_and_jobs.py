@@ -62,7 +62,7 @@ def test_sales_report_job_writes_marker_last(spark, sf001, tmp_path):
     expected = sales.sales_freshness_marker(spark, sf001).collect()[0][0]
     assert open(marker).read().strip() == expected.isoformat()
     rows = list(csv.reader(open(summary, encoding="utf-8")))
-    assert rows[0] == ["Sucursal", "Codigo_de_Articulo", "Bultos_Total"]
+    assert rows[0] == ["Sucursal", "Codigo de Articulo", "Bultos Total"]
     keys = [(int(a), int(b)) for a, b, _ in rows[1:]]
     assert keys == sorted(keys) and len(keys) == sales.sales_report(spark, sf001).count()
     assert glob.glob(f"{written['detail']}/*.xlsx")
@@ -144,18 +144,33 @@ def test_rerunning_jobs_changes_nothing(spark, sf001, tmp_path):
 
 
 def test_sales_report_job_from_downloads(spark, sf001, tmp_path):
-    from branchmart.plans.exports import downloaded_sales_summary
-
-    written = reports.run_sales_report(spark, sf001, str(tmp_path / "raw"), from_downloads=True)
-    rows = list(csv.reader(open(glob.glob(f"{written['summary']}/*.csv")[0], encoding="utf-8")))[1:]
-    expected = downloaded_sales_summary(spark, sf001).collect()
-    assert sorted((int(a), int(b), float(c)) for a, b, c in rows) == \
-        sorted((r[0], r[1], float(r[2])) for r in expected)
+    from branchmart.columns import EXPORT_COLUMNS
+    from builders import d, ts, write_tables
+
+    def export(file_id, report, branch, *lines):
+        header = ["Empresa", "Comprobante", *EXPORT_COLUMNS]
+        text = "\t".join(header) + "\n"
+        for day, article, cases in lines:
+            values = {"Empresa": "1", "Comprobante": "FCVTA", "Sucursal": str(branch), "Fecha Comprobante": day,
+                      "Codigo de Articulo": article, "Bultos Total": cases}
+            text += "\t".join(values.get(h, "") for h in header) + "\n"
+        return (file_id, f"{report}-{branch}-2025-05-30.xls", report, branch, d("2025-04-01"), d("2025-05-30"),
+                ts("2025-05-30 20:00:00"), 200, text.encode("iso-8859-1"))
+
+    base = write_tables(spark, str(tmp_path / "tables"), {"export_files": [
+        export(1, "mayo", 1, ("02/05/2025", "10", "5"), ("03/05/2025", "10", "2"), ("30/04/2025", "10", "100")),
+        export(2, "mayo", 2, ("02/05/2025", "10", "1000")),
+        export(3, "otro", 1, ("02/05/2025", "10", "10000")),
+    ]})
+    written = reports.run_sales_report(spark, base, str(tmp_path / "raw"), from_downloads=True, report="mayo",
+                                       branches=[1])
+    rows = list(csv.reader(open(glob.glob(f"{written['summary']}/*.csv")[0], encoding="utf-8")))
+    assert rows == [["Sucursal", "Codigo de Articulo", "Bultos Total"], ["1", "10", "7.0000"]]
     assert glob.glob(f"{written['marker']}/*.txt") and glob.glob(f"{written['detail']}/*.xlsx")
 
 
 def test_multi_tenant_job_writes_csv_and_workbook(spark, sf001, tmp_path):
-    from branchmart.columns import typed_columns
+    from branchmart.columns import profile_columns
     from branchmart.plans import stock
 
     out = str(tmp_path / "tenants")
@@ -170,4 +185,4 @@ def test_multi_tenant_job_writes_csv_and_workbook(spark, sf001, tmp_path):
         sheet[0] == ["", "idArticulo", "dsArticulo", "GENERICO", "MARCA"] + labels_s
     detail = reports.run_sales_report(spark, sf001, str(tmp_path / "sales"))["detail"]
     first_book = read_workbook(sorted(glob.glob(f"{detail}/*.xlsx"))[0])
-    assert first_book[0] == typed_columns("58")
+    assert first_book[0] == profile_columns("58")
