@@ -8,8 +8,8 @@ repeat anything; they are shuffled by anchor, in order of their place in the
 corpus, and a resolver that sees one anchor's pieces at a time decides.
 
 A passage that very many documents hold would send all its pieces to one task.
-Equal pieces are therefore combined before the shuffle: of every
-batch of documents only the first sends the text, and the others are settled there.
+Equal pieces are therefore combined before the shuffle: of ``COMBINED_ROWS``
+documents only the first sends the text, and the others are settled there.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from branchmart.session import checkpoint_root
 
 PLACE_BITS = 28
+COMBINED_ROWS = 1000
 BROADCAST_KEYS = 12_000_000
 BROADCAST_SPANS = 2_000_000
 
@@ -102,7 +103,8 @@ def repeated_spans(docs: DataFrame, cut: Callable[[bytes], tuple], resolve: Reso
     small = (wanted.agg(F.sum(F.size("anchors"))).first()[0] or 0) <= BROADCAST_KEYS
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        parts = (batch[at:at + COMBINED_ROWS] for batch in batches for at in range(0, batch.num_rows, COMBINED_ROWS))
+        for batch in parts:
             columns: list[list] = [[] for _ in names]
 
             def put(*row) -> None:
