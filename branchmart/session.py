@@ -74,6 +74,16 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
 
 
+def release_files(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files of finished steps now.
+
+    It deletes them once the driver's JVM has collected the objects that stood
+    for them, which may not happen for half an hour. Jobs of many shuffles
+    call this between their steps, so that executors don't keep all of them.
+    """
+    spark.sparkContext._jvm.java.lang.System.gc()
+
+
 def sized_conf(input_bytes: int, executor_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Shuffle and scan settings sized to the input, for a cluster session builder.
 
