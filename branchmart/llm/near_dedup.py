@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchmart.llm.components import components
-from branchmart.session import checkpoint_root
+from branchmart.session import checkpoint_root, release_files
 
 # Frequencies are counted in so many hash ranges: they only order the n-grams, and their size never grows.
 RANGES = 1 << 18
@@ -89,10 +89,10 @@ def range_counts(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def document_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc_id, node, n, prefix, parity): each document's set as its digest, size, rare-first prefix and parities."""
+    """(doc_id, digest, n, prefix, parity): each document's set as its digest, size, rare-first prefix and parities."""
     shared = docs.sparkSession.sparkContext.broadcast(range_counts(docs, size))
 
-    @F.arrow_udf("node binary, n int, prefix array<long>, parity array<long>")
+    @F.arrow_udf("digest binary, n int, prefix array<long>, parity array<long>")
     def describe(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counts, hashes = shared.value, WordHashes()
         for batch in texts:
@@ -105,10 +105,10 @@ def document_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 odd = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=256) & 1
                 rows.append((hashlib.md5(grams.tobytes()).digest(), n, prefix.view(np.int64),
                              np.packbits(odd.astype(np.uint8)).view(np.int64)))
-            node, n, prefix, parity = zip(*rows) if rows else ((), (), (), ())
+            digest, n, prefix, parity = zip(*rows) if rows else ((), (), (), ())
             yield pa.StructArray.from_arrays(
-                [pa.array(node, pa.binary()), pa.array(n, pa.int32()), pa.array(prefix, pa.list_(pa.int64())),
-                 pa.array(parity, pa.list_(pa.int64()))], names=["node", "n", "prefix", "parity"])
+                [pa.array(digest, pa.binary()), pa.array(n, pa.int32()), pa.array(prefix, pa.list_(pa.int64())),
+                 pa.array(parity, pa.list_(pa.int64()))], names=["digest", "n", "prefix", "parity"])
 
     return docs.select("doc_id", describe(docs["text"]).alias("s")).select("doc_id", "s.*")
 
@@ -127,23 +127,25 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, perce
     """The pairs (a, b) of nodes that are similar on their full sets."""
     pairs = pairs.distinct().checkpoint()
     wanted = (pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-              .join(nodes.select("node", "first"), "node").checkpoint())
+              .join(nodes.select("node", "digest", "first"), "node").checkpoint())
+    release_files(docs.sparkSession)
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
 
     # Rows may share an id and differ in text, so the set's digest decides. It is compared inside the function: as
     # a filter it would become a key of the join, and the sets of all documents would be made for it.
     @F.arrow_udf("array<long>")
-    def full_set(texts: pa.Array, nodes: pa.Array) -> pa.Array:
+    def full_set(texts: pa.Array, digests: pa.Array) -> pa.Array:
         hashes, sets = WordHashes(), []
-        for text, node in zip(_texts(texts), nodes):
+        for text, digest in zip(_texts(texts), digests):
             grams = np.unique(ngrams(text, size, hashes))
-            sets.append(grams.view(np.int64) if hashlib.md5(grams.tobytes()).digest() == node.as_py() else None)
+            sets.append(grams.view(np.int64) if hashlib.md5(grams.tobytes()).digest() == digest.as_py() else None)
         return pa.array(sets, pa.list_(pa.int64()))
 
     sets = (docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("first")))
-            .select("node", full_set("text", "node").alias("grams")).where("grams is not null")
+            .select("node", full_set("text", "digest").alias("grams")).where("grams is not null")
             .dropDuplicates(["node"]).checkpoint())
+    release_files(docs.sparkSession)
     shared = F.size(F.array_intersect("grams", "grams2"))
     return (pairs.join(sets.withColumnRenamed("node", "a"), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("grams2")), "b")
@@ -161,9 +163,10 @@ def near_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     described = document_sets(docs, size, percent).checkpoint()
-    nodes = (described.where("n > 0").groupBy("node")
+    # Numbers stand for the digests from here on: rows with them take half the space in a shuffle.
+    nodes = (described.where("n > 0").groupBy("digest")
              .agg(F.min("doc_id").alias("first"), F.first("n").alias("n"), F.first("prefix").alias("prefix"),
-                  F.first("parity").alias("parity")).checkpoint())
+                  F.first("parity").alias("parity")).withColumn("node", F.monotonically_increasing_id()).checkpoint())
 
     grams = nodes.select("node", "n", F.posexplode("prefix").alias("pos", "gram"))
     leaders = (grams.groupBy("gram").agg(F.min(F.struct("pos", "node")).alias("leader"), F.count(F.lit(1)).alias("held"))
@@ -188,10 +191,10 @@ def near_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     links = links.union(_links(across, nodes, docs, size, percent))
     roots = components(links).checkpoint()
 
-    grouped = nodes.select("node", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = nodes.select("node", "digest", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = grouped.join(smallest, "root").select("node", "component_id")
-    return described.join(classes, "node", "left").select(
+    classes = grouped.join(smallest, "root").select("digest", "component_id")
+    return described.join(classes, "digest", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
