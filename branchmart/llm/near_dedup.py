@@ -7,7 +7,8 @@ of that order, so only prefixes are joined. A pair must also pass
 * the length filter (sizes too different),
 * the positional filter (too few n-grams left behind the shared one),
 * the suffix filter (the parities of the sets in 256 hash ranges differ in
-  more places than the sets may differ in n-grams),
+  more places than the sets may differ in n-grams; for long texts, whose
+  parities tell nothing, the counts in these ranges differ by more),
 
 and is then verified once on the full sets.
 
@@ -89,10 +90,13 @@ def range_counts(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def document_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc_id, digest, n, prefix, parity): each document's set as its digest, size, rare-first prefix and parities."""
+    """(doc_id, digest, n, prefix, parity, counts): each document's set as its digest, size and rare-first prefix.
+
+    The parities and, for long texts, the counts of its n-grams in 256 hash ranges serve the suffix filter.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(range_counts(docs, size))
 
-    @F.arrow_udf("digest binary, n int, prefix array<long>, parity array<long>")
+    @F.arrow_udf("digest binary, n int, prefix array<long>, parity array<long>, counts array<short>")
     def describe(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counts, hashes = shared.value, WordHashes()
         for batch in texts:
@@ -102,13 +106,17 @@ def document_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 n = len(grams)
                 order = np.lexsort((grams, counts[(grams % np.uint64(RANGES)).astype(np.int64)]))
                 prefix = grams[order[:n - (percent * n + 99) // 100 + 1]]
-                odd = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+                held = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=256)
+                # Sets without a common n-gram differ in about half of the parities.
+                long = 2 * n * (100 - percent) > 128 * (100 + percent)
                 rows.append((hashlib.md5(grams.tobytes()).digest(), n, prefix.view(np.int64),
-                             np.packbits(odd.astype(np.uint8)).view(np.int64)))
-            digest, n, prefix, parity = zip(*rows) if rows else ((), (), (), ())
+                             np.packbits((held & 1).astype(np.uint8)).view(np.int64),
+                             np.minimum(held, 32767).astype(np.int16) if long else None))
+            digest, n, prefix, parity, counts = zip(*rows) if rows else ((), (), (), (), ())
             yield pa.StructArray.from_arrays(
                 [pa.array(digest, pa.binary()), pa.array(n, pa.int32()), pa.array(prefix, pa.list_(pa.int64())),
-                 pa.array(parity, pa.list_(pa.int64()))], names=["digest", "n", "prefix", "parity"])
+                 pa.array(parity, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int16()))],
+                names=["digest", "n", "prefix", "parity", "counts"])
 
     return docs.select("doc_id", describe(docs["text"]).alias("s")).select("doc_id", "s.*")
 
@@ -125,7 +133,13 @@ def _may_be_similar(percent: int) -> Column:
 
 def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes that are similar on their full sets."""
-    pairs = pairs.distinct().checkpoint()
+    first, second = [nodes.where("counts is not null").select(
+        F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("counts").alias(f"counts_{c}")) for c in ("a", "b")]
+    differing = F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.abs(x.cast("int") - y.cast("int"))),
+                            F.lit(0), lambda total, x: total + x)
+    similar = (100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    pairs = (pairs.distinct().join(first, "a", "left").join(second, "b", "left")
+             .where(F.coalesce(similar, F.lit(True))).select("a", "b").checkpoint())
     wanted = (pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
               .join(nodes.select("node", "digest", "first"), "node").checkpoint())
     release_files(docs.sparkSession)
@@ -166,7 +180,8 @@ def near_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     # Numbers stand for the digests from here on: rows with them take half the space in a shuffle.
     nodes = (described.where("n > 0").groupBy("digest")
              .agg(F.min("doc_id").alias("first"), F.first("n").alias("n"), F.first("prefix").alias("prefix"),
-                  F.first("parity").alias("parity")).withColumn("node", F.monotonically_increasing_id()).checkpoint())
+                  F.first("parity").alias("parity"), F.first("counts").alias("counts"))
+             .withColumn("node", F.monotonically_increasing_id()).checkpoint())
 
     grams = nodes.select("node", "n", F.posexplode("prefix").alias("pos", "gram"))
     leaders = (grams.groupBy("gram").agg(F.min(F.struct("pos", "node")).alias("leader"), F.count(F.lit(1)).alias("held"))
