@@ -57,3 +57,55 @@ sold AS (
 SELECT s.Codigo_de_Articulo, s.sold FROM sold s LEFT JOIN cases c ON c.idArticulo = s.Codigo_de_Articulo
 WHERE s.sold > 0 AND (c.cases IS NULL OR c.cases <= 0)
 """
+
+STOCK_TRANSFERS_SQL = "WITH " + CURRENT_STOCK_CTE + "," + SALES_DETAIL_CTE + """,
+figures AS (
+  SELECT fetch_deposito AS Deposito, idArticulo, COALESCE(cantBultos, 0) AS stock, 0 AS sold
+  FROM current_stock WHERE tenant = 'B' AND snapshot_date = DATE '2025-05-30'
+  UNION ALL
+  SELECT Deposito, Codigo_de_Articulo, 0, COALESCE(Bultos_Total, 0) FROM detail
+  WHERE Fecha_Comprobante BETWEEN DATE '2025-05-01' AND DATE '2025-05-30' AND Deposito IN (
+    SELECT idDeposito FROM good_fetches WHERE tenant = 'B' AND snapshot_date = DATE '2025-05-30')
+),
+balances AS (
+  SELECT Deposito, idArticulo, SUM(stock) - GREATEST(SUM(sold), 0) AS balance
+  FROM figures WHERE Deposito IS NOT NULL AND idArticulo IS NOT NULL GROUP BY 1, 2
+),
+ends AS (
+  SELECT *, SUM(abs(balance)) OVER (
+    PARTITION BY idArticulo, balance > 0 ORDER BY abs(balance) DESC, Deposito) AS upto
+  FROM balances WHERE balance <> 0
+)
+SELECT g.idArticulo, g.Deposito AS from_deposito, t.Deposito AS to_deposito,
+       CAST(LEAST(g.upto, t.upto) - GREATEST(g.upto - g.balance, t.upto + t.balance) AS DECIMAL(28,4)) AS cases
+FROM ends g JOIN ends t ON g.idArticulo = t.idArticulo AND g.balance > 0 AND t.balance < 0
+WHERE LEAST(g.upto, t.upto) > GREATEST(g.upto - g.balance, t.upto + t.balance)
+"""
+
+STOCK_MOVEMENTS_SQL = "WITH " + CURRENT_STOCK_CTE + "," + SALES_DETAIL_CTE + """,
+pairs AS (
+  SELECT Deposito, lag(snapshot_date) OVER (PARTITION BY Deposito ORDER BY snapshot_date) AS previous_date, snapshot_date
+  FROM (SELECT DISTINCT idDeposito AS Deposito, snapshot_date FROM good_fetches WHERE tenant = 'B')
+),
+figures AS (
+  SELECT p.*, idArticulo, cantBultos AS opening, 0 AS closing, 0 AS sold
+  FROM pairs p JOIN current_stock s ON s.tenant = 'B' AND s.fetch_deposito = Deposito AND s.snapshot_date = previous_date
+  UNION ALL
+  SELECT p.*, idArticulo, 0, cantBultos, 0
+  FROM pairs p JOIN current_stock s ON s.tenant = 'B' AND s.fetch_deposito = Deposito AND s.snapshot_date = p.snapshot_date
+  WHERE previous_date IS NOT NULL
+  UNION ALL
+  SELECT p.*, Codigo_de_Articulo, 0, 0, Bultos_Total
+  FROM pairs p JOIN detail d ON d.Deposito = p.Deposito AND Fecha_Comprobante > previous_date
+   AND Fecha_Comprobante <= snapshot_date
+),
+sums AS (
+  SELECT Deposito, idArticulo, previous_date, snapshot_date, SUM(COALESCE(opening, 0)) AS opening,
+         SUM(COALESCE(closing, 0)) AS closing, SUM(COALESCE(sold, 0)) AS sold
+  FROM figures WHERE idArticulo IS NOT NULL GROUP BY 1, 2, 3, 4
+)
+SELECT Deposito, idArticulo, previous_date, snapshot_date, CAST(opening AS DECIMAL(28,4)) AS opening,
+       CAST(closing AS DECIMAL(28,4)) AS closing, CAST(sold AS DECIMAL(28,4)) AS sold,
+       CAST(closing - opening + sold AS DECIMAL(28,4)) AS unexplained
+FROM sums
+"""

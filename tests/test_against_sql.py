@@ -5,8 +5,8 @@ The second data set holds nulls, repeated rows and repeated keys.
 
 import pytest
 
-from branchmart.plans import (insights, periods, requests, returns, sales, sales_sql, steps, steps_sql, stock, stock_sales,
-                              stock_sales_sql, stock_sql)
+from branchmart.plans import (insights, periods, requests, returns, sales, sales_sql, steps, steps_sql, stock, stock_balance,
+                              stock_sales, stock_sales_sql, stock_sql)
 
 from conftest import duck_views
 from helpers import assert_same_rows
@@ -64,6 +64,8 @@ CASES = [
     (stock_sales.stock_cover_days, stock_sales_sql.STOCK_COVER_DAYS_SQL),
     (stock_sales.dead_stock, stock_sales_sql.DEAD_STOCK_SQL),
     (stock_sales.sold_not_stocked, stock_sales_sql.SOLD_NOT_STOCKED_SQL),
+    (stock_balance.stock_transfer_plan, stock_sales_sql.STOCK_TRANSFERS_SQL),
+    (stock_balance.stock_movement_reconciliation, stock_sales_sql.STOCK_MOVEMENTS_SQL),
     (periods.format_period_dates, periods.FORMATTED_DATES_SQL),
     (periods.split_month_windows, periods.MONTH_WINDOWS_SQL),
     (periods.label_reports, periods.REPORT_LABELS_SQL),
