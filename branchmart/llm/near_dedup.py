@@ -112,10 +112,10 @@ def document_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 rows.append((hashlib.md5(grams.tobytes()).digest(), n, prefix.view(np.int64),
                              np.packbits((held & 1).astype(np.uint8)).view(np.int64),
                              np.minimum(held, 32767).astype(np.int16) if long else None))
-            digest, n, prefix, parity, counts = zip(*rows) if rows else ((), (), (), (), ())
+            digest, n, prefix, parity, counts_of_text = zip(*rows) if rows else ((), (), (), (), ())
             yield pa.StructArray.from_arrays(
                 [pa.array(digest, pa.binary()), pa.array(n, pa.int32()), pa.array(prefix, pa.list_(pa.int64())),
-                 pa.array(parity, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int16()))],
+                 pa.array(parity, pa.list_(pa.int64())), pa.array(counts_of_text, pa.list_(pa.int16()))],
                 names=["digest", "n", "prefix", "parity", "counts"])
 
     return docs.select("doc_id", describe(docs["text"]).alias("s")).select("doc_id", "s.*")

@@ -56,6 +56,18 @@ def test_one_document_of_a_group_stays(spark):
     assert near_groups(docs.limit(0)).count() == 0
 
 
+def test_tasks_that_read_several_batches(spark):
+    rows = [(i, f"one two three four five six {i // 2}") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2")
+    try:
+        assert sorted(map(tuple, near_groups(docs, 3, 90).collect())) == all_pairs(rows, 3, 90)
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.node: r.root for r in components(links).collect()}
