@@ -249,14 +249,26 @@ def fetch_stock(spark: SparkSession, warehouses: DataFrame, snapshot_date: str,
     return raw.withColumn("payload", F.from_json("answer", STOCK_PAYLOAD))
 
 
-def fetch_sales_exports(spark: SparkSession, requests: DataFrame, archive_dir: str, **options: str) -> DataFrame:
+def with_all_branches(requests: DataFrame, sales_branches: DataFrame) -> DataFrame:
+    """Gives requests without a branch list all branches of their tenant; an empty list stays empty."""
+    every = (sales_branches.where(F.col("Sucursal").isNotNull())
+             .groupBy("tenant").agg(F.collect_set("Sucursal").alias("every_branch")))
+    return (requests.join(every, "tenant", "left")
+            .withColumn("branches", F.coalesce("branches", "every_branch")).drop("every_branch"))
+
+
+def fetch_sales_exports(spark: SparkSession, requests: DataFrame, archive_dir: str,
+                        sales_branches: DataFrame | None = None, **options: str) -> DataFrame:
     """Request and store one export per requested branch and calendar-month window; returns the manifest.
 
-    Requests without a branch list name no branches and give no work.
+    A request without a branch list asks for all branches of its tenant, as
+    ``sales_branches`` lists them; without that table it gives no work.
     """
     from branchmart.functions.periods import split_month_windows
 
     register(spark)
+    if sales_branches is not None:
+        requests = with_all_branches(requests, sales_branches)
     windows = split_month_windows(requests.select("report", "date_from", "date_to",
                                                   F.explode(F.array_distinct("branches")).alias("branch")),
                                   keep=["report", "branch"])
@@ -267,7 +279,7 @@ def fetch_sales_exports(spark: SparkSession, requests: DataFrame, archive_dir: s
 
 
 def fetch_sales_lines(spark: SparkSession, requests: DataFrame, archive_dir: str, profile: str = "58",
-                      **options: str) -> DataFrame:
+                      sales_branches: DataFrame | None = None, **options: str) -> DataFrame:
     """Request, store and read back the exports of the requested runs as typed invoice lines.
 
     The connector stores each export under ``archive_dir`` (its manifest is
@@ -276,7 +288,7 @@ def fetch_sales_lines(spark: SparkSession, requests: DataFrame, archive_dir: str
     """
     from branchmart.sources.files import read_export_files
 
-    manifest = fetch_sales_exports(spark, requests, archive_dir, **options).collect()
+    manifest = fetch_sales_exports(spark, requests, archive_dir, sales_branches, **options).collect()
     failed = [f"{r['report']} branch {r['branch']}: {r['error']}" for r in manifest if r["path"] is None]
     if failed:
         raise RuntimeError("exports that could not be fetched: " + "; ".join(failed))

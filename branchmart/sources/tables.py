@@ -90,6 +90,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("doc_types", T.ArrayType(T.StringType())),
         T.StructField("requested_at", T.TimestampType()),
     ]),
+    "sales_branches": T.StructType([
+        T.StructField("tenant", T.StringType()),
+        T.StructField("Sucursal", T.LongType()),
+        T.StructField("Descripcion_Sucursal", T.StringType()),
+    ]),
 }
 
 
@@ -129,3 +134,7 @@ def export_files(spark: SparkSession, base: str) -> DataFrame:
 
 def report_requests(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "report_requests")
+
+
+def sales_branches(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "sales_branches")

@@ -48,6 +48,17 @@ def test_export_connector_stores_files_and_a_manifest(spark, tmp_path):
     assert open(os.path.join(archive, "ventas-1-2025-05-31.xls"), "rb").read() == b"a\tb\r\n1\t2\r\n"
 
 
+def test_a_request_without_branches_asks_for_all_of_its_tenant(spark, tmp_path):
+    replay, day = str(tmp_path / "downloads"), datetime.date(2025, 5, 31)
+    spark.createDataFrame([("x", b"")], "file_name string, content binary").write.partitionBy("file_name").parquet(replay)
+    requests = spark.createDataFrame([("B", "all", None, day, day), ("B", "one", [9], day, day), ("B", "none", [], day, day)],
+                                     "tenant string, report string, branches array<long>, date_from date, date_to date")
+    branches = spark.createDataFrame([("B", 1), ("B", 2), ("B", 2), ("B", None), ("S", 3)], "tenant string, Sucursal long")
+    manifest = erp.fetch_sales_exports(spark, requests, str(tmp_path / "archive"), branches,
+                                       transport="replay", replay_dir=replay)
+    assert sorted((r["report"], r["branch"]) for r in manifest.collect()) == [("all", 1), ("all", 2), ("one", 9)]
+
+
 class _Reply:
     def __init__(self, status, body):
         self.status, self._body = status, body
