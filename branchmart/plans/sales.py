@@ -363,10 +363,11 @@ def export_cut_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 def late_posted_lines(spark: SparkSession, base: str) -> DataFrame:
     """Lines first seen in a later cut although dated inside the previous cut's window.
 
-    A line is matched across cuts by its document identity and article code.
-    For each cut with a previous cut of the same report and branch, a line
-    dated inside the previous cut's window whose (document, article) is absent
-    from the previous cut was posted late.
+    For each cut with a previous cut of the same report and branch, the lines
+    of a document and article dated inside the previous cut's window are
+    counted against those the previous cut holds; the lines beyond that number
+    were posted late. Quantities and price only tell which lines these are,
+    because a value may be missing in one of the cuts.
     """
     lines = ops.with_report_branch(tables.sales_lines(spark, base))
     exports = lines.select("report_branch", "export_file", "date_from", "date_to").distinct()
@@ -379,10 +380,23 @@ def late_posted_lines(spark: SparkSession, base: str) -> DataFrame:
     key = DOCUMENT_KEY + ["Codigo_de_Articulo"]
     candidates = (lines.join(prev, "export_file")
                   .where(F.col("Fecha_Comprobante").between(F.col("previous_from"), F.col("previous_to"))))
-    earlier = lines.select(F.col("export_file").alias("previous_file"), *key).distinct()
-    cond = [candidates["previous_file"] == earlier["previous_file"]] + [
-        candidates[k].eqNullSafe(earlier[k]) for k in key]
-    return (candidates.join(earlier, cond, "left_anti")
+    amounts = ["Bultos_Total", "Unidades", "Precio_Unitario_Bruto"]
+    alike = lines.groupBy("export_file", *key, *amounts).agg(F.count(F.lit(1)).alias("alike"))
+    held = alike.groupBy("export_file", *key).agg(F.sum("alike").alias("held"))
+
+    def with_count(rows: DataFrame, counts: DataFrame) -> DataFrame:
+        """Adds the previous cut's count; 0 where it has no such line."""
+        *keys, count = counts.columns
+        other = counts.select(*[F.col(k).alias(f"earlier_{k}") for k in keys], count)
+        cond = [F.col("previous_file") == F.col("earlier_export_file")] + [
+            F.col(k).eqNullSafe(F.col(f"earlier_{k}")) for k in keys[1:]]
+        return rows.join(other, cond, "left").drop(*[f"earlier_{k}" for k in keys]).fillna(0, [count])
+
+    same = Window.partitionBy("export_file", *key, *amounts).orderBy("line_id")
+    known_first = Window.partitionBy("export_file", *key).orderBy(F.col("known").desc(), "line_id")
+    return (with_count(with_count(candidates, alike), held)
+            .withColumn("known", F.row_number().over(same) <= F.col("alike"))
+            .withColumn("number", F.row_number().over(known_first)).where("number > held")
             .select("report_branch", "export_file", "previous_file", "line_id", *key, "Fecha_Comprobante"))
 
 

@@ -99,20 +99,31 @@ def test_late_posted_lines_match_brute_force(spark, sf001):
 
     rows = spark.read.parquet(f"{sf001}/sales_lines.parquet").collect()
     key = lambda r: (r["Comprobante"], r["Letra"], r["Serie_Punto_de_venta"], r["Numero"], r["Codigo_de_Articulo"])
+    amounts = lambda r: (r["Bultos_Total"], r["Unidades"], r["Precio_Unitario_Bruto"])
     cuts = collections.defaultdict(dict)
     for r in rows:
         branch = r["export_file"].rsplit("-", 3)[0]
-        cuts[branch].setdefault(r["export_file"], (r["date_from"], r["date_to"], set(), []))
-        cuts[branch][r["export_file"]][2].add(key(r))
+        cuts[branch].setdefault(r["export_file"], (r["date_from"], r["date_to"], collections.defaultdict(list), []))
+        cuts[branch][r["export_file"]][2][key(r)].append(amounts(r))
         cuts[branch][r["export_file"]][3].append(r)
     expected = []
     for exports in cuts.values():
         ordered = sorted(exports.items(), key=lambda kv: kv[1][1])
         for (prev_name, prev), (name, cur) in zip(ordered, ordered[1:]):
-            for r in cur[3]:
+            groups = collections.defaultdict(list)
+            for r in sorted(cur[3], key=lambda r: r["line_id"]):
                 dated = r["Fecha_Comprobante"]
-                if dated is not None and prev[0] <= dated <= prev[1] and key(r) not in prev[2]:
-                    expected.append(r["line_id"])
+                if dated is not None and prev[0] <= dated <= prev[1]:
+                    groups[key(r)].append(r)
+            for k, group in groups.items():
+                left, new = list(prev[2].get(k, [])), []
+                more = len(group) - len(left)
+                for r in group:
+                    if amounts(r) in left:
+                        left.remove(amounts(r))
+                    else:
+                        new.append(r["line_id"])
+                expected += new[-more:] if more > 0 else []
     got = [r["line_id"] for r in sales.late_posted_lines(spark, sf001).collect()]
     assert sorted(got) == sorted(expected) and expected
 

@@ -68,3 +68,16 @@ def test_document_identity_filter_treats_null_as_failing(spark, tmp_path):
         sales_line(5, f, "2025-05-01", "2025-05-30", Letra="A", Numero=50001),
     ]})
     assert [r["line_id"] for r in sales.filter_document_identity(spark, base).collect()] == [1]
+
+
+def test_a_line_added_to_a_known_document_and_article_is_late(spark, scratch):
+    may = dict(Letra="A", Serie_Punto_de_venta=1, Codigo_de_Articulo=7, Fecha_Comprobante=d("2025-05-10"))
+    first = ("ventas-1-2025-05-15.xls", "2025-05-01", "2025-05-15")
+    second = ("ventas-1-2025-05-22.xls", "2025-05-01", "2025-05-22")
+    write_tables(spark, scratch, {"sales_lines": [
+        sales_line(1, *first, Numero=1, Bultos_Total=q(5), **may),
+        sales_line(2, *second, Numero=1, Bultos_Total=q(3), **may),
+        sales_line(3, *second, Numero=1, Bultos_Total=q(5), **may),
+        sales_line(4, *first, Numero=2, Bultos_Total=q(5), **may),
+        sales_line(5, *second, Numero=2, Bultos_Total=None, **may)]})
+    assert [r["line_id"] for r in sales.late_posted_lines(spark, scratch).collect()] == [2]
