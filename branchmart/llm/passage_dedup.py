@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchmart.llm.near_dedup import WordHashes, mixed
-from branchmart.llm.repeats import Piece, cut_pieces, merged, repeated_spans, without_spans
+from branchmart.llm.repeats import CROWDED, Piece, cut_pieces, merged, repeated_spans, without_spans
 
 WINDOW = 20
 ANCHOR_WORDS = 6
@@ -115,7 +115,7 @@ def word_cutter(window: int):
     return cut
 
 
-def drop_earlier_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def drop_earlier_passages(docs: DataFrame, window: int = WINDOW, crowded: int = CROWDED) -> DataFrame:
     """(doc_id, n_words, n_removed, kept: text) of every row of ``docs`` (doc_id, text, ...).
 
     Words are runs of anything but white space. Every run of ``window`` words
@@ -136,8 +136,8 @@ def drop_earlier_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             rows.append({"n_words": len(words), "n_removed": len(words) - len(kept), "kept": b" ".join(kept)})
         return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.binary())]))
 
-    repeated, small = repeated_spans(docs, word_cutter(window), lambda pieces: earlier_passages(pieces, window),
-                                     first_too=False)
+    repeated, small = repeated_spans(docs, word_cutter(window), lambda pieces: earlier_passages(pieces, window), window,
+                                     first_too=False, crowded=crowded)
     return (without_spans(docs, repeated, small).select("doc_id", strip("text", "spans").alias("s"))
             .select("doc_id", "s.n_words", "s.n_removed", F.col("s.kept").cast("string").alias("kept")))
 

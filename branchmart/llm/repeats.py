@@ -10,6 +10,11 @@ corpus, and a resolver that sees one anchor's pieces at a time decides.
 A passage that very many documents hold would send all its pieces to one task.
 Equal pieces are therefore combined before the shuffle: of ``COMBINED_ROWS``
 documents only the first sends the text, and the others are settled there.
+
+An anchor in more than ``CROWDED`` pieces is a common phrase, mostly between
+different texts, which would all wait in one task's memory. Its pieces are cut
+into their single windows, and each window is dealt out by its own digest:
+equal windows still meet, and different ones no longer do.
 """
 
 from __future__ import annotations
@@ -20,6 +25,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +33,7 @@ from branchmart.session import checkpoint_root
 
 PLACE_BITS = 28
 COMBINED_ROWS = 1000
+CROWDED = 10_000
 BROADCAST_KEYS = 12_000_000
 BROADCAST_SPANS = 2_000_000
 
@@ -73,8 +80,8 @@ def with_details(rows: DataFrame, details: DataFrame, how: str, small: bool) ->
                      (F.col("tag") == F.col("other_tag")) & F.col("doc_id").eqNullSafe(F.col("other_id")), how)
 
 
-def repeated_spans(docs: DataFrame, cut: Callable[[bytes], tuple], resolve: Resolver,
-                   first_too: bool) -> tuple[DataFrame, bool]:
+def repeated_spans(docs: DataFrame, cut: Callable[[bytes], tuple], resolve: Resolver, window: int,
+                   first_too: bool, crowded: int = CROWDED) -> tuple[DataFrame, bool]:
     """(doc_id, tag, spans: array of (start, end)) of every document with repeats, and whether that is small.
 
     The spans of a document are sorted and neither touch nor overlap.
@@ -84,7 +91,8 @@ def repeated_spans(docs: DataFrame, cut: Callable[[bytes], tuple], resolve: Reso
     pieces of one anchor, ordered by document and place, and yields the
     repeated (document, tag, start, end). Of equal pieces all but the first are
     repeated, and with ``first_too`` that one as well, even if the other one is
-    the same place of a repeated row.
+    the same place of a repeated row. Of an anchor in more than ``crowded``
+    pieces it gets windows of ``window`` units instead, with a digest as text.
     """
     checkpoint_root(docs.sparkSession)
 
@@ -97,9 +105,10 @@ def repeated_spans(docs: DataFrame, cut: Callable[[bytes], tuple], resolve: Reso
     held = (places.select("doc_id", "tag", anchors("text").alias("anchors")).checkpoint()
             .select("doc_id", "tag", F.explode("anchors").alias("anchor")))
     # Written down, so that the join below may split an anchor that very many documents hold.
-    shared = held.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor").checkpoint()
-    wanted = (held.join(shared, "anchor", "left_semi").groupBy("doc_id", "tag")
-              .agg(F.collect_set("anchor").alias("anchors")).checkpoint())
+    shared = held.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    wanted = (held.join(shared, "anchor").groupBy("doc_id", "tag")
+              .agg(F.collect_set("anchor").alias("anchors"),
+                   F.collect_set(F.when(F.col("n") > crowded, F.col("anchor"))).alias("crowded")).checkpoint())
     small = (wanted.agg(F.sum(F.size("anchors"))).first()[0] or 0) <= BROADCAST_KEYS
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,28 +120,54 @@ def repeated_spans(docs: DataFrame, cut: Callable[[bytes], tuple], resolve: Reso
                 for column, value in zip(columns, row):
                     column.append(value)
 
+            def settle(doc_id, tag, start, end) -> None:
+                """Puts a repeated place without text; it lengthens the one before if they touch."""
+                anchor, ids, tags, starts, ends = columns[:5]
+                if (anchor and anchor[-1] is None and (ids[-1], tags[-1]) == (doc_id, tag)
+                        and starts[-1] <= start <= ends[-1]):
+                    ends[-1] = max(ends[-1], end)
+                else:
+                    put(None, doc_id, tag, start, end, None, None)
+
             known: dict[bytes, tuple | None] = {}
-            rows = zip(batch["doc_id"].to_pylist(), batch["tag"].to_pylist(), batch["text"], batch["anchors"])
-            for doc_id, tag, text, chosen in sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1])):
+
+            def is_new(piece: bytes, place: tuple) -> bool:
+                """Whether no equal piece came before; settles it otherwise."""
+                if piece not in known:
+                    known[piece] = place
+                    return True
+                if first_too:
+                    if known[piece]:
+                        settle(*known[piece])
+                        known[piece] = None
+                    settle(*place)
+                elif place != known[piece]:
+                    settle(*place)
+                return False
+
+            rows = zip(batch["doc_id"].to_pylist(), batch["tag"].to_pylist(), batch["text"], batch["anchors"],
+                       batch["crowded"].to_pylist())
+            for doc_id, tag, text, chosen, common in sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1])):
                 found, at, starts, ends, between = cut(text.as_py() or b"")
+                common = set(common)
                 for i in np.flatnonzero(np.isin(found, chosen.values.to_numpy())).tolist():
-                    start, end = int(starts[i]), int(ends[i])
+                    start, end, anchor = int(starts[i]), int(ends[i]), int(found[i])
                     place, piece = (doc_id, tag, start, end), between(start, end)
-                    if piece not in known:
-                        known[piece] = place
-                        put(int(found[i]), *place, piece, int(at[i]) - start)
-                    elif first_too:
-                        if known[piece]:
-                            put(None, *known[piece], None, None)
-                            known[piece] = None
-                        put(None, *place, None, None)
-                    elif place != known[piece]:
-                        put(None, *place, None, None)
+                    if not is_new(piece, place):
+                        continue
+                    if anchor not in common:
+                        put(anchor, *place, piece, int(at[i]) - start)
+                        continue
+                    for first in range(start, end - window + 1):
+                        place = (doc_id, tag, first, first + window)
+                        digest = xxhash.xxh3_128_digest(between(first, first + window))
+                        if is_new(digest, place):
+                            put(int.from_bytes(digest[:8], "big", signed=True), *place, digest, 0)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.binary() if n == "piece" else pa.int64()) for c, n in zip(columns, names)], names=names)
 
     names = ["anchor", "doc_id", "tag", "start", "end", "piece", "at"]
-    rows = (with_details(places, wanted, "inner", small).select("doc_id", "tag", "text", "anchors")
+    rows = (with_details(places, wanted, "inner", small).select("doc_id", "tag", "text", "anchors", "crowded")
             .mapInArrow(pieces, "anchor long, doc_id long, tag long, start long, end long, piece binary, at long"))
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

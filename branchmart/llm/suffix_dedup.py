@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchmart.llm.near_dedup import mixed
-from branchmart.llm.repeats import Piece, cut_pieces, merged, repeated_spans, without_spans
+from branchmart.llm.repeats import CROWDED, Piece, cut_pieces, merged, repeated_spans, without_spans
 
 WINDOW = 400
 ANCHOR_BYTES = 32
@@ -168,7 +168,7 @@ def byte_cutter(window: int):
     return cut
 
 
-def drop_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def drop_repeated_strings(docs: DataFrame, window: int = WINDOW, crowded: int = CROWDED) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept: binary) of every row of ``docs`` (doc_id, text, ...).
 
     A byte goes if a string of ``window`` bytes around it starts at any other
@@ -190,8 +190,8 @@ def drop_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                                          ("kept", pa.binary())]))
 
-    repeated, small = repeated_spans(docs, byte_cutter(window), lambda pieces: repeated_strings(pieces, window),
-                                     first_too=True)
+    repeated, small = repeated_spans(docs, byte_cutter(window), lambda pieces: repeated_strings(pieces, window), window,
+                                     first_too=True, crowded=crowded)
     return (without_spans(docs, repeated, small).select("doc_id", strip("text", "spans").alias("s"))
             .select("doc_id", "s.*"))
 

@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from branchmart.llm.passage_dedup import SuffixAutomaton, drop_earlier_passages
+from branchmart.llm import passage_dedup
+from branchmart.llm.passage_dedup import SuffixAutomaton, drop_earlier_passages, earlier_passages
 
 
 def brute_force(rows, window):
@@ -39,6 +40,23 @@ def test_passages_equal_brute_force(spark, window):
     assert sorted(map(tuple, drop_earlier_passages(docs, window).collect())) == brute_force(rows, window)
 
 
+def test_a_common_phrase_does_not_gather_different_passages(spark, monkeypatch):
+    pick = random.Random(3)
+    phrase = [f"p{i}" for i in range(15)]
+    rows = [(i, " ".join([*pick.choices("abcdefgh", k=30), *phrase, *pick.choices("abcdefgh", k=30)])) for i in range(60)]
+    rows += [(100 + i, "x y " + " ".join(rows[i][1].split()[8:60])) for i in range(0, 60, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+
+    def gathered(pieces, window):
+        held = list(pieces)
+        texts = {text for _, text, _ in held}
+        assert len(texts) <= 5, f"{len(texts)} different pieces in one task"
+        return earlier_passages(iter(held), window)
+
+    monkeypatch.setattr(passage_dedup, "earlier_passages", gathered)
+    assert sorted(map(tuple, drop_earlier_passages(docs, crowded=5).collect())) == brute_force(rows, 20)
+
+
 def test_repeated_rows_and_empty_tables(spark):
     text = " ".join(map(str, range(50)))
     docs = spark.createDataFrame([(1, text), (1, text), (2, text), (None, "x")], "doc_id long, text string")

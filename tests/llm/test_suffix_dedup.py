@@ -46,5 +46,15 @@ def test_strings_equal_brute_force(spark, window):
     assert got == brute_force(rows, window)
 
 
+def test_strings_around_a_common_phrase(spark):
+    pick = random.Random(3)
+    phrase = "".join(pick.choices("abcdé ", k=60))
+    rows = [(i, "".join(pick.choices("vwxyz ", k=90)) + phrase + "".join(pick.choices("vwxyz ", k=90))) for i in range(40)]
+    rows += [(100 + i, "k" + rows[i][1][30:200]) for i in range(0, 40, 7)] + [(2, rows[2][1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = sorted((*r[:4], bytes(r[4])) for r in drop_repeated_strings(docs, 80, crowded=5).collect())
+    assert got == brute_force(rows, 80)
+
+
 def test_no_documents(spark):
     assert drop_repeated_strings(spark.createDataFrame([], "doc_id long, text string")).count() == 0
