@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +38,9 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 ONE_END = bytes.maketrans(PIECE_ENDS, b"." * len(PIECE_ENDS))
 BITS = 1 << 26
 FACTORS = (40503, 611953, 917519)  # odd, so that the order of words counts
-BYTES_AT_ONCE = 4 << 20
+BYTES_AT_ONCE = 6 << 20
 ROWS_AT_ONCE = 100_000
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 
 
 class WordCodes(dict):
@@ -56,18 +57,17 @@ class WordCodes(dict):
         self.hashes.append(zlib.crc32(word))
         return code
 
-    def read(self, texts: list[str]) -> np.ndarray:
-        """The codes of all words of some texts, each text a piece of its own at least."""
-        parts, held, size = [], [b""], 0
-        for text in [*texts, None]:
+    def read(self, texts: Iterator[str]) -> Iterator[np.ndarray]:
+        """The codes of all words, some texts at a time. Each text is a piece of its own at least."""
+        held, size = [b""], 0
+        for text in chain(texts, [None]):
             if text is None or size > BYTES_AT_ONCE:
                 words = b".".join([*held, b""]).lower().translate(ONE_END).replace(b".", b" . ").split()
-                parts.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
+                yield np.fromiter(map(self.__getitem__, words), np.int64, len(words))
                 held, size = [b""], 0
             if text is not None:
                 held.append(text.encode())
                 size += len(held[-1])
-        return np.concatenate(parts)
 
 
 def distinct_rows(columns: list[np.ndarray], codes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,12 +81,11 @@ def distinct_rows(columns: list[np.ndarray], codes: int) -> tuple[np.ndarray, np
     return places, counts
 
 
-def batch_edges(texts: list[str], lang: str, codes: WordCodes, length: int, frequent: list[np.ndarray]) -> pa.RecordBatch:
-    """(lang, phrase, weight) of the longest phrases of up to ``length`` words from every word of the texts on.
+def edges(word: np.ndarray, lang: str, codes: WordCodes, length: int, frequent: list[np.ndarray]) -> pa.RecordBatch:
+    """(lang, phrase, weight) of the longest phrases of up to ``length`` words from every word on.
 
     ``frequent`` holds the bits of frequent words, and then those of pairs.
     """
-    word = codes.read(texts)
     hashes = np.array(codes.hashes, np.int64)[word]
     slot = zlib.crc32(lang.encode()) * FACTORS[0] + hashes * FACTORS[1]
     kept = word > 0
@@ -123,10 +122,11 @@ def phrase_edges(docs: DataFrame, length: int, frequent: list[np.ndarray]) -> Da
         for batch in batches:
             for lang in pc.unique(batch["lang"]).to_pylist():
                 codes = by_lang.setdefault(lang, WordCodes())
-                texts = batch["text"].filter(pc.equal(batch["lang"], lang)).to_pylist()
-                edges = batch_edges(texts, lang, codes, length, sent.value)
-                for start in range(0, len(edges), ROWS_AT_ONCE):
-                    yield edges.slice(start, ROWS_AT_ONCE)
+                texts = (t.as_py() for t in batch["text"].filter(pc.equal(batch["lang"], lang)))
+                for words in codes.read(texts):
+                    counted = edges(words, lang, codes, length, sent.value)
+                    for start in range(0, len(counted), ROWS_AT_ONCE):
+                        yield counted.slice(start, ROWS_AT_ONCE)
             if sum(len(codes) for codes in by_lang.values()) > KEPT_WORDS:
                 by_lang.clear()
 
