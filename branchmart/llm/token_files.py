@@ -21,7 +21,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,7 @@ VOCABULARY = "byte_bpe_50k.json"
 END = 2
 MAGIC = b"tokdac01"
 BLOCK_BITS = 512
+MARKS = '.,;:!?#$%&*")'
 FILE_TOKENS = 4_000_000
 READ_TOKENS = 1_000_000
 KEPT_WORDS = 1_000_000
@@ -63,12 +64,18 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.marks = lru_cache(10_000)(self.direct)
 
     def direct(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.direct(" " + word)
+        stem = word.rstrip(MARKS)
+        if stem != word and "A" <= stem[-1:] <= "z" and stem[-1].isalpha():
+            # marks after a letter are a part of their own
+            ids = self[stem] + self.marks(word[len(stem):])
+        else:
+            ids = self.direct(" " + word)
         if len(word) <= KEPT_LETTERS:
             if len(self) >= KEPT_WORDS:
                 self.clear()

@@ -14,7 +14,7 @@ from branchmart.session import fresh_folder
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 PIECES = ["aaaa", "a", "the", " ", "  ", "\n", "\t", "'s", "é", "\x1c", "\x85", "　", "\xa0", "你好", "😀", "1", "!!", "<|endoftext|>",
-          "<|", "\x00", "​", "\r\n", "ing"]
+          "<|", ".", ",%", "Z", "\x00", "​", "\r\n", "ing"]
 DOCUMENTS = [(5, "one two  three\n four"), (2, None), (9, ""), (-3, "x" * 60_000), (7, "again"), (7, "again"),
              (7, "other"), (None, "no id"), (2 ** 40, "<|endoftext|> end")]
 
