@@ -18,6 +18,7 @@ share a bit, some rare edges are counted too, and dropped later.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -38,9 +39,9 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 ONE_END = bytes.maketrans(PIECE_ENDS, b"." * len(PIECE_ENDS))
 BITS = 1 << 26
 FACTORS = (40503, 611953, 917519)  # odd, so that the order of words counts
-BYTES_AT_ONCE = 6 << 20
-ROWS_AT_ONCE = 100_000
-KEPT_WORDS = 300_000
+BYTES_AT_ONCE = 2 << 20
+ROWS_AT_ONCE = 20_000
+KEPT_WORDS = 150_000
 
 
 class WordCodes(dict):
@@ -49,7 +50,7 @@ class WordCodes(dict):
     def __init__(self):
         self[b"."] = 0
         self.words: list[bytes | None] = [None]
-        self.hashes = [0]
+        self.hashes = array("q", [0])
 
     def __missing__(self, word: bytes) -> int:
         code = self[word] = len(self.words)
