@@ -10,9 +10,9 @@ more word before or after it takes its whole flow.
 
 Most edges are too rare to matter. A phrase can't be frequent when one of its
 words or neighbouring pairs isn't, so pieces are also ended there, which
-leaves the counts of all frequent phrases as they are. Frequent words and
-pairs are known to the tasks by a table of bits of a fixed size; where two
-share a bit, some rare edges are counted too, and dropped later.
+leaves the counts of all frequent phrases as they are. Which words and pairs
+are frequent is found by counting them in a table of a fixed size; where
+several share a place, some rare edges are counted too, and dropped later.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from __future__ import annotations
 import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,8 @@ TOP = 2000
 NO_LANGUAGE = "und"
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 ONE_END = bytes.maketrans(PIECE_ENDS, b"." * len(PIECE_ENDS))
-BITS = 1 << 26
+SLOTS = 1 << 26
+BLOCK = 1 << 16
 FACTORS = (40503, 611953, 917519)  # odd, so that the order of words counts
 BYTES_AT_ONCE = 2 << 20
 ROWS_AT_ONCE = 20_000
@@ -82,22 +84,28 @@ def distinct_rows(columns: list[np.ndarray], codes: int) -> tuple[np.ndarray, np
     return places, counts
 
 
-def edges(word: np.ndarray, lang: str, codes: WordCodes, length: int, frequent: list[np.ndarray]) -> pa.RecordBatch:
-    """(lang, phrase, weight) of the longest phrases of up to ``length`` words from every word on.
+def has_bit(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (bits[slots >> 3] >> (slots & 7)) & 1 == 1
+
+
+def word_slots(word: np.ndarray, lang: str, codes: WordCodes) -> tuple[np.ndarray, np.ndarray]:
+    """The slot of every word in the table of counts, and of every pair of it and the next word."""
+    hashes = np.array(codes.hashes)[word]
+    first = zlib.crc32(lang.encode()) * FACTORS[0] + hashes * FACTORS[1]
+    return first % SLOTS, (first[:-1] + hashes[1:] * FACTORS[2]) % SLOTS
 
-    ``frequent`` holds the bits of frequent words, and then those of pairs.
+
+def edges(word: np.ndarray, lang: str, codes: WordCodes, frequent: list[np.ndarray]) -> pa.RecordBatch:
+    """(lang, phrase, weight) of the longest phrases from every word on, and of the empty one for all words.
+
+    ``frequent`` holds the bits of frequent words and of frequent pairs.
     """
-    hashes = np.array(codes.hashes, np.int64)[word]
-    slot = zlib.crc32(lang.encode()) * FACTORS[0] + hashes * FACTORS[1]
-    kept = word > 0
-    if frequent:
-        kept &= has_bit(frequent[0], slot)
-    joined = np.append(kept[:-1] & kept[1:], False)
-    if len(frequent) > 1:
-        joined[:-1] &= has_bit(frequent[1], slot[:-1] + hashes[1:] * FACTORS[2])
+    slots, pairs = word_slots(word, lang, codes)
+    kept = (word > 0) & has_bit(frequent[0], slots)
+    joined = np.append(kept[:-1] & kept[1:] & has_bit(frequent[1], pairs), False)
     starts = np.flatnonzero(kept)
     columns, goes_on = [word[starts]], np.ones(len(starts), bool)
-    for ahead in range(1, length):
+    for ahead in range(1, LONGEST):
         at = np.minimum(starts + ahead, len(word) - 1)
         goes_on = goes_on & joined[at - 1] & (starts + ahead == at)
         columns.append(np.where(goes_on, word[at], 0))
@@ -105,61 +113,82 @@ def edges(word: np.ndarray, lang: str, codes: WordCodes, length: int, frequent:
     words = pa.array(codes.words, pa.binary()).cast(pa.string())
     spelled = [words.take(pa.array(column[places])) for column in columns]
     phrases = pc.binary_join_element_wise(*spelled, " ", null_handling="skip")
-    return pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang), len(places)), phrases, pa.array(counts, pa.int64())],
-                                      ["lang", "phrase", "weight"])
+    return pa.RecordBatch.from_arrays(
+        [pa.repeat(pa.scalar(lang), len(places) + 1), pa.concat_arrays([pa.array([""]), phrases]),
+         pa.array(np.append(np.count_nonzero(word), counts))], ["lang", "phrase", "weight"])
 
 
-def has_bit(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    slots = slots % BITS
-    return (bits[slots >> 6] >> (slots & 63)) & 1 == 1
+def coded_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, str, WordCodes]]:
+    """(codes of words, their language, its table of codes) of some texts at a time."""
+    by_lang: dict[str, WordCodes] = {}
+    for batch in batches:
+        for lang in pc.unique(batch["lang"]).to_pylist():
+            codes = by_lang.setdefault(lang, WordCodes())
+            texts = (t.as_py() for t in batch["text"].filter(pc.equal(batch["lang"], lang)))
+            for word in codes.read(texts):
+                yield word, lang, codes
+        if sum(len(codes) for codes in by_lang.values()) > KEPT_WORDS:
+            by_lang.clear()
 
 
-def phrase_edges(docs: DataFrame, length: int, frequent: list[np.ndarray]) -> DataFrame:
-    """(lang, phrase, weight) over all documents: how often each is the longest phrase that begins at a word."""
-    sent = docs.sparkSession.sparkContext.broadcast(frequent)
+def frequent_bits(docs: DataFrame, least: int, words: np.ndarray | None = None) -> np.ndarray:
+    """A bit for every slot whose words occur at least ``least`` times; for pairs of them if ``words`` has their bits.
+
+    Every task counts in a table of its own, up to 255, and the tables are
+    added block by block.
+    """
+    known, most = docs.sparkSession.sparkContext.broadcast(words), min(least, 255)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_lang: dict[str, WordCodes] = {}
-        for batch in batches:
-            for lang in pc.unique(batch["lang"]).to_pylist():
-                codes = by_lang.setdefault(lang, WordCodes())
-                texts = (t.as_py() for t in batch["text"].filter(pc.equal(batch["lang"], lang)))
-                for words in codes.read(texts):
-                    counted = edges(words, lang, codes, length, sent.value)
-                    for start in range(0, len(counted), ROWS_AT_ONCE):
-                        yield counted.slice(start, ROWS_AT_ONCE)
-            if sum(len(codes) for codes in by_lang.values()) > KEPT_WORDS:
-                by_lang.clear()
-
-    return docs.mapInArrow(count, "lang string, phrase string, weight long").groupBy("lang", "phrase").agg(
-        F.sum("weight").alias("weight"))
-
-
-def frequent_bits(counts: DataFrame, least: int) -> np.ndarray:
-    """A bit for every word or pair of words that occurs at least ``least`` times."""
-    first, last = F.substring_index("phrase", " ", 1), F.substring_index("phrase", " ", -1)
-    slot = F.crc32("lang") * FACTORS[0] + F.crc32(first) * FACTORS[1] + F.when(
-        F.contains("phrase", F.lit(" ")), F.crc32(last) * FACTORS[2]).otherwise(0)
-    rows = (counts.where(F.col("weight") >= least).select(F.pmod(slot, F.lit(BITS)).alias("slot"))
-            .groupBy(F.shiftright("slot", 6).alias("place"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow())
-    bits = np.zeros(BITS >> 6, np.int64)
-    bits[rows["place"].to_numpy()] = rows["bits"].to_numpy()
-    return bits
-
-
-def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
-    """(lang, phrase, size, weight) of phrases of up to ``LONGEST`` words, and (lang, n) of all words."""
-    words = phrase_edges(docs, 1, []).checkpoint()
-    frequent = [frequent_bits(words, least)]
-    pairs = phrase_edges(docs, 2, frequent).where(F.contains("phrase", F.lit(" ")))
-    frequent.append(frequent_bits(pairs, least))
+        table = np.zeros(SLOTS, np.uint8)
+        for word, lang, codes in coded_texts(batches):
+            slots, pairs = word_slots(word, lang, codes)
+            kept = word > 0
+            if known.value is not None:
+                kept &= has_bit(known.value, slots)
+                slots, kept = pairs, kept[:-1] & kept[1:]
+            places, counts = np.unique(slots[kept], return_counts=True)
+            table[places] = np.minimum(table[places] + counts, 255)
+        for block, counts in enumerate(table.reshape(-1, BLOCK)):
+            if counts.any():
+                yield pa.RecordBatch.from_pydict({"block": [block], "counts": [pa.compress(counts, "zstd", asbytes=True)]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((block.as_py(), counts.as_py()) for batch in batches for block, counts in zip(*batch.columns))
+        for block, tables in groupby(rows, itemgetter(0)):
+            total = np.zeros(BLOCK, np.uint8)
+            for _, counts in tables:
+                more = np.frombuffer(pa.decompress(counts, BLOCK, "zstd"), np.uint8)
+                total += np.minimum(more, 255 - total)
+            yield pa.RecordBatch.from_pydict({"block": [block], "bits": [np.packbits(total >= most, bitorder="little").tobytes()]})
+
+    blocks = (docs.mapInArrow(count, "block long, counts binary").repartition("block").sortWithinPartitions("block")
+              .mapInArrow(add, "block long, bits binary"))
+    bits = np.zeros((SLOTS // BLOCK, BLOCK // 8), np.uint8)
+    for row in blocks.collect():
+        bits[row.block] = np.frombuffer(row.bits, np.uint8)
+    return bits.ravel()
+
+
+def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
+    """(lang, phrase, size, weight) of phrases of up to ``LONGEST`` words; the empty one counts all words."""
+    words = frequent_bits(docs, least)
+    frequent = docs.sparkSession.sparkContext.broadcast([words, frequent_bits(docs, least, words)])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for word, lang, codes in coded_texts(batches):
+            counted = edges(word, lang, codes, frequent.value)
+            for start in range(0, len(counted), ROWS_AT_ONCE):
+                yield counted.slice(start, ROWS_AT_ONCE)
+
+    graph = (docs.mapInArrow(count, "lang string, phrase string, weight long")
+             .groupBy("lang", "phrase").agg(F.sum("weight").alias("weight")))
     prefixes = F.array_distinct(F.array(*[F.substring_index("phrase", " ", size) for size in range(1, LONGEST + 1)]))
-    flow = (phrase_edges(docs, LONGEST, frequent).select("lang", "weight", F.explode(prefixes).alias("phrase"))
+    flow = (graph.select("lang", "weight", F.explode(prefixes).alias("phrase"))
             .groupBy("lang", "phrase").agg(F.sum("weight").alias("weight")).where(F.col("weight") >= least))
-    size = F.length("phrase") - F.length(F.replace("phrase", F.lit(" "), F.lit(""))) + 1
-    return (flow.withColumn("size", size).checkpoint(),
-            words.groupBy("lang").agg(F.sum("weight").alias("n")))
+    size = F.when(F.col("phrase") == "", 0).otherwise(
+        F.length("phrase") - F.length(F.replace("phrase", F.lit(" "), F.lit(""))) + 1)
+    return flow.withColumn("size", size).checkpoint()
 
 
 def score() -> Column:
@@ -177,7 +206,8 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> D
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text").where("text is not null")
-    counts, totals = phrase_counts(texts, least)
+    counts = phrase_counts(texts, least)
+    totals = counts.where("size = 0").select("lang", F.col("weight").alias("n"))
     phrases = counts.where("size > 1").withColumnRenamed("weight", "a")
     shorter = F.array(F.expr("substring_index(phrase, ' ', size - 1)"), F.expr("substring_index(phrase, ' ', 1 - size)"))
     absorbed = phrases.where("size > 2").select("lang", F.explode(shorter).alias("phrase"), "a").distinct()
