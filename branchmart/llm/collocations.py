@@ -8,10 +8,10 @@ through it: all edges that begin with it and all ends that do. A path without
 branches is compacted to its longest phrase: a phrase is left out when one
 more word before or after it takes its whole flow.
 
-Most edges are too rare to matter. A phrase can't be frequent when one of its
-words or neighbouring pairs isn't, so pieces are also ended there, which
-leaves the counts of all frequent phrases as they are. Which words and pairs
-are frequent is found by counting them in a table of a fixed size; where
+Most edges are too rare to matter. A phrase can't be frequent when a word, pair
+or triple in it isn't, so an edge also ends before the first of these, which
+leaves the counts of all frequent phrases as they are. Which of them are
+frequent is found first, by counting them in a table of a fixed size; where
 several share a place, some rare edges are counted too, and dropped later.
 """
 
@@ -40,7 +40,8 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 ONE_END = bytes.maketrans(PIECE_ENDS, b"." * len(PIECE_ENDS))
 SLOTS = 1 << 26
 BLOCK = 1 << 16
-FACTORS = (40503, 611953, 917519)  # odd, so that the order of words counts
+COUNTED_FIRST = 3
+FACTORS = (40503, 611953, 917519, 734471)  # different, so that the order of words counts
 BYTES_AT_ONCE = 2 << 20
 ROWS_AT_ONCE = 20_000
 KEPT_WORDS = 150_000
@@ -88,26 +89,34 @@ def has_bit(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (bits[slots >> 3] >> (slots & 7)) & 1 == 1
 
 
-def word_slots(word: np.ndarray, lang: str, codes: WordCodes) -> tuple[np.ndarray, np.ndarray]:
-    """The slot of every word in the table of counts, and of every pair of it and the next word."""
+def phrase_slots(word: np.ndarray, lang: str, codes: WordCodes, frequent: list[np.ndarray]) -> Iterator[tuple]:
+    """(slots in the table of counts, whether they may be frequent) of the phrases of 1, 2, ... words from every word on.
+
+    ``frequent`` holds the bits of the sizes already known. The last item is
+    for one word more, where only shorter phrases tell what may be frequent.
+    """
     hashes = np.array(codes.hashes)[word]
-    first = zlib.crc32(lang.encode()) * FACTORS[0] + hashes * FACTORS[1]
-    return first % SLOTS, (first[:-1] + hashes[1:] * FACTORS[2]) % SLOTS
+    slots, kept = zlib.crc32(lang.encode()) * FACTORS[0] + hashes * FACTORS[1], word > 0
+    for size, bits in enumerate(frequent, 1):
+        kept = kept & has_bit(bits, slots % SLOTS)
+        yield slots % SLOTS, kept
+        if size < COUNTED_FIRST:
+            slots, kept = slots[:-1] + hashes[size:] * FACTORS[size + 1], kept[:-1] & kept[1:]
+    yield slots % SLOTS, kept
 
 
 def edges(word: np.ndarray, lang: str, codes: WordCodes, frequent: list[np.ndarray]) -> pa.RecordBatch:
     """(lang, phrase, weight) of the longest phrases from every word on, and of the empty one for all words.
 
-    ``frequent`` holds the bits of frequent words and of frequent pairs.
+    ``frequent`` holds the bits of frequent words, pairs and triples.
     """
-    slots, pairs = word_slots(word, lang, codes)
-    kept = (word > 0) & has_bit(frequent[0], slots)
-    joined = np.append(kept[:-1] & kept[1:] & has_bit(frequent[1], pairs), False)
-    starts = np.flatnonzero(kept)
+    kept = [np.append(k, np.zeros(len(word) - len(k), bool)) for _, k in phrase_slots(word, lang, codes, frequent)]
+    starts = np.flatnonzero(kept[0])
     columns, goes_on = [word[starts]], np.ones(len(starts), bool)
     for ahead in range(1, LONGEST):
         at = np.minimum(starts + ahead, len(word) - 1)
-        goes_on = goes_on & joined[at - 1] & (starts + ahead == at)
+        size = min(ahead + 1, COUNTED_FIRST)
+        goes_on = goes_on & kept[size - 1][at - size + 1] & (starts + ahead == at)
         columns.append(np.where(goes_on, word[at], 0))
     places, counts = distinct_rows(columns, len(codes.words))
     words = pa.array(codes.words, pa.binary()).cast(pa.string())
@@ -131,22 +140,18 @@ def coded_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
             by_lang.clear()
 
 
-def frequent_bits(docs: DataFrame, least: int, words: np.ndarray | None = None) -> np.ndarray:
-    """A bit for every slot whose words occur at least ``least`` times; for pairs of them if ``words`` has their bits.
+def frequent_bits(docs: DataFrame, least: int, shorter: list[np.ndarray]) -> np.ndarray:
+    """A bit for every slot whose phrases occur at least ``least`` times; they have one word more than ``shorter`` ones.
 
     Every task counts in a table of its own, up to 255, and the tables are
     added block by block.
     """
-    known, most = docs.sparkSession.sparkContext.broadcast(words), min(least, 255)
+    known, most = docs.sparkSession.sparkContext.broadcast(shorter), min(least, 255)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(SLOTS, np.uint8)
         for word, lang, codes in coded_texts(batches):
-            slots, pairs = word_slots(word, lang, codes)
-            kept = word > 0
-            if known.value is not None:
-                kept &= has_bit(known.value, slots)
-                slots, kept = pairs, kept[:-1] & kept[1:]
+            *_, (slots, kept) = phrase_slots(word, lang, codes, known.value)
             places, counts = np.unique(slots[kept], return_counts=True)
             table[places] = np.minimum(table[places] + counts, 255)
         for block, counts in enumerate(table.reshape(-1, BLOCK)):
@@ -172,8 +177,10 @@ def frequent_bits(docs: DataFrame, least: int, words: np.ndarray | None = None)
 
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """(lang, phrase, size, weight) of phrases of up to ``LONGEST`` words; the empty one counts all words."""
-    words = frequent_bits(docs, least)
-    frequent = docs.sparkSession.sparkContext.broadcast([words, frequent_bits(docs, least, words)])
+    bits: list[np.ndarray] = []
+    for _ in range(COUNTED_FIRST):
+        bits.append(frequent_bits(docs, least, bits))
+    frequent = docs.sparkSession.sparkContext.broadcast(bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for word, lang, codes in coded_texts(batches):
