@@ -8,23 +8,24 @@ request has a timeout and a bounded number of retries; a task retry repeats
 only its own request.  The session cookie is passed as an option and never
 written to rows or logs.
 
-The transport is pluggable: ``http`` talks to the ERP's web API, ``replay``
-serves answers saved earlier in a Parquet store partitioned like the
-requests, which is how the connectors run offline.
+Tenants are separate ERP instances that number their branches independently.
+The options ``base_url``, ``stock_path``, ``export_path`` and
+``session_cookie`` can be given per tenant, as in ``base_url.S``.
 """
 
 from __future__ import annotations
 
 import datetime
-import glob
 import json
-import os
+import posixpath
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -37,7 +38,8 @@ STOCK_DATE_PARAM = "DD-MM-AAAA"
 
 FETCH_SCHEMA = ("tenant string, idDeposito bigint, snapshot_date date, fetched_at timestamp, "
                 "http_status int, answer string, error string")
-EXPORT_SCHEMA = ("report string, branch bigint, date_from date, date_to date, file_name string, path string, "
+EXPORT_SCHEMA = ("tenant string, report string, branch bigint, date_from date, date_to date, companies string, "
+                 "doc_types string, file_name string, path string, "
                  "requested_at timestamp, http_status int, bytes bigint, error string")
 
 
@@ -62,6 +64,11 @@ def _http(url: str, cookie: str | None, data: bytes | None = None, timeout: floa
     return 0, None, error
 
 
+def _option(options: dict, name: str, tenant: str | None) -> str | None:
+    """A tenant's own value of an option, else the one for all tenants."""
+    return options.get(f"{name}.{tenant}", options.get(name))
+
+
 def _now() -> datetime.datetime:
     return datetime.datetime.now(datetime.timezone.utc)
 
@@ -95,51 +102,20 @@ class _StockReader(DataSourceReader):
     def _fetch(self, warehouse: int):
         day = datetime.date.fromisoformat(self.options["snapshot_date"])
         tenant = self.options.get("tenant", "")
-        if self.options.get("transport", "http") == "replay":
-            status, body, error = _replay_stock(self.options["replay_dir"], tenant, warehouse, day)
-        else:
-            query = urllib.parse.urlencode({"idDeposito": warehouse, "frescura": "false",
-                                            STOCK_DATE_PARAM: day.strftime("%d-%m-%Y")})
-            status, body, error = _http(f"{self.options['base_url']}{self.options['stock_path']}?{query}",
-                                        self.options.get("session_cookie"),
-                                        timeout=float(self.options.get("timeout", 60)))
+        query = urllib.parse.urlencode({"idDeposito": warehouse, "frescura": "false",
+                                        STOCK_DATE_PARAM: day.strftime("%d-%m-%Y")})
+        base, path, cookie = (_option(self.options, name, tenant) for name in ("base_url", "stock_path", "session_cookie"))
+        status, body, error = _http(f"{base}{path}?{query}", cookie, timeout=float(self.options.get("timeout", 60)))
         text = body.decode("utf-8") if body is not None else None
         return (tenant, warehouse, day, _now(), status, text, error)
 
 
-_PATH_ESCAPES = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x20)} | {chr(0x7F)}
-
-
-def _partition_dir(column: str, value) -> str:
-    """Folder name Spark gives a partition value."""
-    text = "".join(f"%{ord(ch):02X}" if ch in _PATH_ESCAPES else ch for ch in str(value))
-    return f"{column}={text}"
-
-
-def _saved_rows(folder: str) -> list[dict]:
-    import pyarrow.parquet as pq
-
-    files = [p for p in sorted(glob.glob(os.path.join(folder, "*.parquet")))]
-    return [row for path in files for row in pq.read_table(path).to_pylist()]
-
-
-def _replay_stock(folder: str, tenant: str, warehouse: int, day: datetime.date):
-    """The saved answer to a stock request, from a Parquet store partitioned like the request."""
-    where = os.path.join(folder, _partition_dir("tenant", tenant), _partition_dir("idDeposito", warehouse),
-                         _partition_dir("snapshot_date", day))
-    for saved in _saved_rows(where):
-        answer = saved.get("answer")
-        return int(saved["http_status"]), answer.encode("utf-8") if answer is not None else None, saved.get("error")
-    return 404, None, "no saved answer"
-
-
 class ErpStockSource(DataSource):
     """``spark.read.format("erp_stock")``: one raw stock answer per listed warehouse.
 
     Options: ``warehouses`` (comma-separated ids), ``snapshot_date`` (ISO),
-    ``tenant``, ``transport`` (``http`` or ``replay``), ``base_url``,
-    ``stock_path`` and ``session_cookie`` for http, ``replay_dir`` for
-    replay, ``timeout``, ``max_parallel`` (concurrent requests, default 16).
+    ``tenant``, ``base_url``, ``stock_path``, ``session_cookie``,
+    ``timeout``, ``max_parallel`` (concurrent requests, default 16).
     """
 
     @classmethod
@@ -158,41 +134,33 @@ class _ExportReader(DataSourceReader):
         self.options = options
 
     def partitions(self):
-        return _spread([tuple(u) for u in json.loads(self.options["requests"])], self.options)
+        return _spread(json.loads(self.options["requests"]), self.options)
 
     def read(self, partition):
         for unit in partition.value:
-            yield self._export(*unit)
+            yield self._export(**unit)
 
-    def _export(self, report, branch, date_from, date_to):
-        name = f"{report}-{branch}-{date_to}.xls"
-        folder = self.options["archive_dir"]
+    def _export(self, tenant, report, branch, date_from, date_to, companies, doc_types):
         requested = _now()
-        if self.options.get("transport", "http") == "replay":
-            status, body, error = _replay_export(self.options["replay_dir"], name)
-        else:
-            status, body, error = self._request(report, branch, date_from, date_to)
-        path = None
+        status, body, error = self._request(tenant, branch, date_from, date_to, companies, doc_types)
+        name, path = f"{report}-{branch}-{date_to}.xls", None
         if status == 200 and body is not None:
-            os.makedirs(folder, exist_ok=True)
-            path = os.path.join(folder, name)
-            with open(path + ".tmp", "wb") as handle:
-                handle.write(body)
-            os.replace(path + ".tmp", path)
-        return (report, int(branch), datetime.date.fromisoformat(date_from), datetime.date.fromisoformat(date_to),
-                name, path, requested, status, len(body) if body is not None else None, error)
-
-    def _request(self, report, branch, date_from, date_to):
+            # everything that tells two requests apart is part of the path
+            folders = [tenant or "none", companies or "all", doc_types or "all", date_from]
+            path = posixpath.join(self.options["archive_dir"], *[urllib.parse.quote(f, safe=" ,") for f in folders], name)
+            _store(path, body)
+        return (tenant, report, int(branch), datetime.date.fromisoformat(date_from), datetime.date.fromisoformat(date_to),
+                companies, doc_types, name, path, requested, status, len(body) if body is not None else None, error)
+
+    def _request(self, tenant, branch, date_from, date_to, companies, doc_types):
         # field names and fixed values of the ERP's export filter: no document
         # identity, one branch and window, brand and category as article groupings
         filters = {"letra": None, "serie": None, "numero": None, "numeroHasta": None,
                    "fechadesde": date_from, "fechahasta": date_to, "idsucur": str(branch), "timbrado": "",
-                   "empresas": self.options.get("companies", "1"),
-                   "tiposdoc": self.options.get("doc_types", "DVVTA,FCVTA"),
-                   "formasagruart": "MARCA,GENERICO,,,,,,,,"}
+                   "empresas": companies, "tiposdoc": doc_types, "formasagruart": "MARCA,GENERICO,,,,,,,,"}
         body = json.dumps({"dsFiltrosRepCbtsVta": {"eFiltros": [filters]}, "pcTipo": "D"}).encode("utf-8")
-        base, cookie = self.options["base_url"], self.options.get("session_cookie")
-        status, reply, error = _http(f"{base}{self.options['export_path']}", cookie, data=body)
+        base, path, cookie = (_option(self.options, name, tenant) for name in ("base_url", "export_path", "session_cookie"))
+        status, reply, error = _http(f"{base}{path}", cookie, data=body)
         if status != 200 or reply is None:
             return status, None, error
         target = json.loads(reply.decode("utf-8")).get("pcArchivo")
@@ -201,20 +169,23 @@ class _ExportReader(DataSourceReader):
         return _http(f"{base}{target}", cookie)
 
 
-def _replay_export(folder: str, name: str):
-    """The saved download of an export file, from a Parquet store partitioned by file name."""
-    for saved in _saved_rows(os.path.join(folder, _partition_dir("file_name", name))):
-        return 200, saved["content"], None
-    return 404, None, "no saved export"
+def _store(path: str, body: bytes) -> None:
+    """Writes a file under a temporary name and then gives it its own, in any store that ``pyarrow.fs`` knows."""
+    store, place = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+    store.create_dir(posixpath.dirname(place))
+    temporary = f"{place}.{uuid.uuid4().hex}.tmp"
+    with store.open_output_stream(temporary, compression=None) as out:
+        out.write(body)
+    store.move(temporary, place)
 
 
 class ErpSalesExportSource(DataSource):
     """``spark.read.format("erp_sales_exports")``: request and download one export per branch and window.
 
-    Options: ``requests`` (JSON list of [report, branch, date_from, date_to]),
-    ``archive_dir`` (shared folder the files are stored in), ``transport``,
-    ``base_url``, ``export_path``, ``session_cookie``, ``companies``,
-    ``doc_types``, ``replay_dir``.  Yields the manifest of stored files.
+    Options: ``requests`` (JSON list of objects with tenant, report, branch,
+    date_from, date_to, companies and doc_types), ``archive_dir`` (shared folder
+    or store the files go to), ``base_url``, ``export_path``,
+    ``session_cookie``, ``max_parallel``.  Yields the manifest of stored files.
     """
 
     @classmethod
@@ -257,6 +228,31 @@ def with_all_branches(requests: DataFrame, sales_branches: DataFrame) -> DataFra
             .withColumn("branches", F.coalesce("branches", "every_branch")).drop("every_branch"))
 
 
+def export_units(requests: DataFrame, sales_branches: DataFrame | None = None) -> DataFrame:
+    """One row per export to ask for: each request's branches by calendar months, with the request's own filters.
+
+    Requests without a tenant, companies or document types column ask for the
+    only instance, company 1, and invoices and returns; NULL lists ask for all.
+    """
+    from branchmart.functions.periods import split_month_windows
+
+    if sales_branches is not None:
+        requests = with_all_branches(requests, sales_branches)
+
+    def listed(name: str, default: str) -> Column:
+        if name not in requests.columns:
+            return F.lit(default)
+        return F.coalesce(F.array_join(F.array_sort(F.array_distinct(F.col(name).cast("array<string>"))), ","), F.lit(""))
+
+    tenant = F.col("tenant") if "tenant" in requests.columns else F.lit(None).cast("string")
+    keep = ["tenant", "report", "branch", "companies", "doc_types"]
+    branches = requests.select(tenant.alias("tenant"), "report", "date_from", "date_to",
+                               listed("companies", "1").alias("companies"), listed("doc_types", "DVVTA,FCVTA").alias("doc_types"),
+                               F.explode(F.array_distinct("branches")).alias("branch")).where("branch is not null")
+    return (split_month_windows(branches, keep=keep)
+            .select(*keep, F.col("window_from").alias("date_from"), F.col("window_to").alias("date_to")).distinct())
+
+
 def fetch_sales_exports(spark: SparkSession, requests: DataFrame, archive_dir: str,
                         sales_branches: DataFrame | None = None, **options: str) -> DataFrame:
     """Request and store one export per requested branch and calendar-month window; returns the manifest.
@@ -264,38 +260,36 @@ def fetch_sales_exports(spark: SparkSession, requests: DataFrame, archive_dir: s
     A request without a branch list asks for all branches of its tenant, as
     ``sales_branches`` lists them; without that table it gives no work.
     """
-    from branchmart.functions.periods import split_month_windows
-
     register(spark)
-    if sales_branches is not None:
-        requests = with_all_branches(requests, sales_branches)
-    windows = split_month_windows(requests.select("report", "date_from", "date_to",
-                                                  F.explode(F.array_distinct("branches")).alias("branch")),
-                                  keep=["report", "branch"])
-    units = sorted({(r["report"], int(r["branch"]), str(r["window_from"]), str(r["window_to"]))
-                    for r in windows.where(F.col("branch").isNotNull()).collect()})
+    units = [r.asDict() | {"date_from": str(r["date_from"]), "date_to": str(r["date_to"])}
+             for r in export_units(requests, sales_branches).collect()]
     return (spark.read.format("erp_sales_exports").option("requests", json.dumps(units))
             .option("archive_dir", archive_dir).options(**options).load())
 
 
-def fetch_sales_lines(spark: SparkSession, requests: DataFrame, archive_dir: str, profile: str = "58",
-                      sales_branches: DataFrame | None = None, **options: str) -> DataFrame:
-    """Request, store and read back the exports of the requested runs as typed invoice lines.
-
-    The connector stores each export under ``archive_dir`` (its manifest is
-    the only thing collected, one row per file); the stored files are then
-    read like any export on storage, each bound to columns by its own header.
-    """
+def stored_sales_lines(spark: SparkSession, manifest: DataFrame, profile: str = "58") -> DataFrame:
+    """The stored exports of a manifest as typed invoice lines, with their tenant; fails if any could not be fetched."""
+    from branchmart.sources.export_files import tokenize_exports, type_records
     from branchmart.sources.files import read_export_files
 
-    manifest = fetch_sales_exports(spark, requests, archive_dir, sales_branches, **options).collect()
-    failed = [f"{r['report']} branch {r['branch']}: {r['error']}" for r in manifest if r["path"] is None]
+    rows = manifest.collect()
+    failed = [f"{r['report']} branch {r['branch']}: {r['error']}" for r in rows if r["path"] is None]
     if failed:
         raise RuntimeError("exports that could not be fetched: " + "; ".join(failed))
-    stored = [r["path"] for r in manifest]
-    if not stored:
-        from branchmart.sources.export_files import tokenize_exports, type_records
+    lines = type_records(tokenize_exports(spark.createDataFrame([], "file_name string, content binary"), profile), profile)
+    lines = lines.withColumn("tenant", F.lit(None).cast("string"))
+    for tenant in {r["tenant"] for r in rows}:
+        paths = sorted({r["path"] for r in rows if r["tenant"] == tenant})
+        lines = lines.unionByName(read_export_files(spark, paths, profile).withColumn("tenant", F.lit(tenant).cast("string")))
+    return lines
 
-        empty = spark.createDataFrame([], "file_name string, content binary")
-        return type_records(tokenize_exports(empty, profile), profile)
-    return read_export_files(spark, stored, profile)
+
+def fetch_sales_lines(spark: SparkSession, requests: DataFrame, archive_dir: str, profile: str = "58",
+                      sales_branches: DataFrame | None = None, **options: str) -> DataFrame:
+    """Request, store and read back the exports of the requested runs as typed invoice lines.
+
+    The manifest (one row per file) is kept, so that reading the lines again
+    doesn't repeat the requests.
+    """
+    manifest = fetch_sales_exports(spark, requests, archive_dir, sales_branches, **options)
+    return stored_sales_lines(spark, spark.createDataFrame(manifest.collect(), manifest.schema), profile)

@@ -95,6 +95,16 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("Sucursal", T.LongType()),
         T.StructField("Descripcion_Sucursal", T.StringType()),
     ]),
+    "export_calls": T.StructType([
+        T.StructField("call_id", T.LongType()),
+        T.StructField("request_id", T.LongType()),
+        T.StructField("branch", T.LongType()),
+        T.StructField("called_at", T.TimestampType()),
+        T.StructField("export_status", T.IntegerType()),
+        T.StructField("pcArchivo", T.StringType()),
+        T.StructField("download_status", T.IntegerType()),
+        T.StructField("content", T.BinaryType()),
+    ]),
 }
 
 
@@ -138,3 +148,7 @@ def report_requests(spark: SparkSession, base: str) -> DataFrame:
 
 def sales_branches(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "sales_branches")
+
+
+def export_calls(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "export_calls")

@@ -7,7 +7,7 @@ import pytest
 from branchmart.session import checkpoint_root, local_session
 
 TABLES = ["stock_payloads", "warehouses", "article_categories", "excluded_articles", "sales_lines",
-          "export_files", "report_requests"]
+          "export_files", "report_requests", "sales_branches", "export_calls"]
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,7 @@ The second data set holds nulls, repeated rows and repeated keys.
 
 import pytest
 
-from branchmart.plans import (insights, periods, requests, returns, sales, sales_sql, steps, steps_sql, stock, stock_balance,
+from branchmart.plans import (fetches, insights, periods, requests, returns, sales, sales_sql, steps, steps_sql, stock, stock_balance,
                               stock_sales, stock_sales_sql, stock_sql)
 
 from conftest import duck_views
@@ -72,6 +72,8 @@ CASES = [
     (insights.profile_numeric, insights.NUMERIC_PROFILE_SQL),
     (requests.requested_reports, requests.REQUESTED_CASES_SQL),
     (returns.match_returns_to_invoices, returns.INVOICES_OF_RETURNS_SQL),
+    (fetches.fetch_stock_snapshots, fetches.STOCK_ANSWERS_SQL),
+    (fetches.fetch_sales_exports, fetches.EXPORT_ANSWERS_SQL),
     (insights.article_pair_support, insights.ARTICLE_PAIRS_SQL),
     (insights.profile_columns, insights.COLUMN_PROFILE_SQL),
     (insights.approx_heavy_articles, insights.HEAVY_ARTICLES_SQL),

@@ -1,62 +1,17 @@
-"""ERP connectors run in executor tasks against a replay store of saved answers."""
+"""ERP connectors: the requests they make, the files they store and what is read back, without a server."""
 
 import datetime
 import json
-import os
-
-from pyspark.sql import functions as F
 
 import pytest
 
+from branchmart.columns import EXPORT_COLUMNS
 from branchmart.sources import erp
-from branchmart.sources.stock_payloads import current_stock
-
-
-def test_stock_connector_fetches_each_listed_warehouse(spark, tmp_path):
-    replay = str(tmp_path / "answers")
-    answer = json.dumps({"dsStockFisicoApi": {"dsStock": [
-        {"idDeposito": 1, "idArticulo": 10, "dsArticulo": "Agua", "cantBultos": 4, "cantUnidades": 0}]}})
-    saved = spark.createDataFrame(
-        [("B", 1, datetime.date(2025, 5, 30), 200, answer, None),
-         ("B", 2, datetime.date(2025, 5, 30), 500, None, "timeout")],
-        "tenant string, idDeposito long, snapshot_date date, http_status int, answer string, error string")
-    saved.write.partitionBy("tenant", "idDeposito", "snapshot_date").parquet(replay)
-    warehouses = spark.createDataFrame([("B", 1), ("B", 2), ("B", 2), ("B", 3), ("B", None), ("S", 1)],
-                                       "tenant string, Deposito long")
-    fetched = erp.fetch_stock(spark, warehouses, "2025-05-30", "B", transport="replay", replay_dir=replay,
-                              max_parallel="2")
-    got = {r["idDeposito"]: r for r in fetched.collect()}
-    assert sorted(got) == [1, 2, 3]
-    assert (got[1]["http_status"], got[2]["http_status"], got[3]["http_status"]) == (200, 500, 404)
-    assert fetched.rdd.getNumPartitions() == 2
-    stock = current_stock(fetched.withColumn("fetch_id", F.col("idDeposito"))).collect()
-    assert [(r["idArticulo"], int(r["cantBultos"])) for r in stock] == [(10, 4)]
-
-
-def test_export_connector_stores_files_and_a_manifest(spark, tmp_path):
-    replay, archive = str(tmp_path / "downloads"), str(tmp_path / "archive")
-    spark.createDataFrame([("ventas-1-2025-05-31.xls", b"a\tb\r\n1\t2\r\n")], "file_name string, content binary") \
-        .write.partitionBy("file_name").parquet(replay)
-    requests = spark.createDataFrame(
-        [("ventas", [1, 2, 1], datetime.date(2025, 4, 20), datetime.date(2025, 5, 31)),
-         ("ventas", None, datetime.date(2025, 5, 1), datetime.date(2025, 5, 31))],
-        "report string, branches array<long>, date_from date, date_to date")
-    manifest = erp.fetch_sales_exports(spark, requests, archive, transport="replay", replay_dir=replay)
-    rows = sorted((r["branch"], str(r["date_from"]), str(r["date_to"]), r["http_status"]) for r in manifest.collect())
-    assert rows == [(1, "2025-04-20", "2025-04-30", 404), (1, "2025-05-01", "2025-05-31", 200),
-                    (2, "2025-04-20", "2025-04-30", 404), (2, "2025-05-01", "2025-05-31", 404)]
-    assert open(os.path.join(archive, "ventas-1-2025-05-31.xls"), "rb").read() == b"a\tb\r\n1\t2\r\n"
-
-
-def test_a_request_without_branches_asks_for_all_of_its_tenant(spark, tmp_path):
-    replay, day = str(tmp_path / "downloads"), datetime.date(2025, 5, 31)
-    spark.createDataFrame([("x", b"")], "file_name string, content binary").write.partitionBy("file_name").parquet(replay)
-    requests = spark.createDataFrame([("B", "all", None, day, day), ("B", "one", [9], day, day), ("B", "none", [], day, day)],
-                                     "tenant string, report string, branches array<long>, date_from date, date_to date")
-    branches = spark.createDataFrame([("B", 1), ("B", 2), ("B", 2), ("B", None), ("S", 3)], "tenant string, Sucursal long")
-    manifest = erp.fetch_sales_exports(spark, requests, str(tmp_path / "archive"), branches,
-                                       transport="replay", replay_dir=replay)
-    assert sorted((r["report"], r["branch"]) for r in manifest.collect()) == [("all", 1), ("all", 2), ("one", 9)]
+from test_exports import export_text, text_value
+
+DAY = datetime.date
+REQUESTS = ("tenant string, report string, branches array<long>, date_from date, date_to date, companies array<long>, "
+            "doc_types array<string>")
 
 
 class _Reply:
@@ -73,47 +28,74 @@ class _Reply:
         return False
 
 
-def test_http_transport_builds_the_requests(monkeypatch, tmp_path):
+@pytest.fixture()
+def calls(monkeypatch):
+    """Answers every request with a file that names it, and lists what was asked."""
     seen = []
 
-    def fake_urlopen(request, timeout):
+    def answer(request, timeout):
         seen.append((request.full_url, request.data, dict(request.header_items())))
         if request.full_url.endswith("api/export"):
-            return _Reply(200, json.dumps({"pcArchivo": "files/x.xls"}).encode())
-        return _Reply(200, b"a\tb\n")
-
-    monkeypatch.setattr(erp.urllib.request, "urlopen", fake_urlopen)
-    # made-up session cookie for the test
-    reader = erp._ExportReader({"archive_dir": str(tmp_path), "base_url": "http://erp.invalid/",
-                                "export_path": "api/export", "session_cookie": "sid=test", "requests": "[]"})
-    row = next(reader.read(erp._Unit([("ventas", 3, "2025-05-01", "2025-05-30")])))
-    assert row[4] == "ventas-3-2025-05-30.xls" and row[7] == 200
-    posted = json.loads(seen[0][1])
-    filters = posted["dsFiltrosRepCbtsVta"]["eFiltros"][0]
-    assert (filters["idsucur"], filters["fechadesde"], filters["fechahasta"]) == ("3", "2025-05-01", "2025-05-30")
-    assert (filters["empresas"], filters["tiposdoc"], posted["pcTipo"]) == ("1", "DVVTA,FCVTA", "D")
-    assert seen[1][0] == "http://erp.invalid/files/x.xls" and seen[1][2]["Cookie"] == "sid=test"
-    stock = erp._StockReader({"warehouses": "7", "snapshot_date": "2025-05-30", "tenant": "B",
-                              "base_url": "http://erp.invalid/", "stock_path": "api/stock"})
-    next(stock.read(erp._Unit([7])))
-    assert seen[2][0].startswith("http://erp.invalid/api/stock?") and "idDeposito=7" in seen[2][0] and "DD-MM-AAAA=30-05-2025" in seen[2][0] and "frescura=false" in seen[2][0]
-
-
-def test_fetched_exports_read_back_as_typed_lines(spark, tmp_path):
-    from branchmart.columns import EXPORT_COLUMNS
-    from test_exports import export_text, text_value
-
-    replay, archive = str(tmp_path / "downloads"), str(tmp_path / "archive")
-    record = [text_value(h, i) for i, h in enumerate(EXPORT_COLUMNS)]
-    content = export_text(EXPORT_COLUMNS[::-1], [record[::-1], record[::-1]])
-    spark.createDataFrame([("ventas-4-2025-05-31.xls", content)], "file_name string, content binary") \
-        .write.partitionBy("file_name").parquet(replay)
-    schema = "report string, branches array<long>, date_from date, date_to date"
-    window = (datetime.date(2025, 5, 1), datetime.date(2025, 5, 31))
-    with pytest.raises(RuntimeError, match="branch 5"):
-        erp.fetch_sales_lines(spark, spark.createDataFrame([("ventas", [4, 5], *window)], schema), archive,
-                              transport="replay", replay_dir=replay)
-    requests = spark.createDataFrame([("ventas", [4], *window)], schema)
-    lines = erp.fetch_sales_lines(spark, requests, archive, transport="replay", replay_dir=replay)
-    got = lines.select("file_name", "record_no", "Numero").collect()
-    assert sorted(map(tuple, got)) == [("ventas-4-2025-05-31.xls", 1, 104), ("ventas-4-2025-05-31.xls", 2, 104)]
+            return _Reply(200, json.dumps({"pcArchivo": f"files/{len(seen)}.xls"}).encode())
+        if "api/stock" in request.full_url:
+            return _Reply(200, b"{}")
+        record = [text_value(h, i) for i, h in enumerate(EXPORT_COLUMNS)]
+        return _Reply(200, export_text(EXPORT_COLUMNS[::-1], [record[::-1], record[::-1]]))
+
+    monkeypatch.setattr(erp.urllib.request, "urlopen", answer)
+    return seen
+
+
+def fetch(spark, rows, archive, branches=None, schema=REQUESTS):
+    """The manifest of the requests, fetched in this process."""
+    units = [r.asDict() | {"date_from": str(r["date_from"]), "date_to": str(r["date_to"])}
+             for r in erp.export_units(spark.createDataFrame(rows, schema), branches).collect()]
+    # made-up addresses and session cookies for the test
+    reader = erp._ExportReader({"archive_dir": str(archive), "requests": json.dumps(units), "export_path": "api/export",
+                                "base_url": "http://erp.invalid/", "base_url.S": "http://other.invalid/",
+                                "session_cookie": "sid=test", "max_parallel": "2"})
+    return [row for part in reader.partitions() for row in reader.read(part)]
+
+
+def test_no_export_overwrites_another(spark, tmp_path, calls):
+    rows = [(tenant, "ventas", [1, 1], start, DAY(2025, 5, 30), [1], ["FCVTA"])
+            for tenant in "BS" for start in (DAY(2025, 5, 1), DAY(2025, 5, 20))]
+    rows += [("B", "ventas", [1], DAY(2025, 5, 1), DAY(2025, 5, 30), [2, 1], None)]
+    manifest = fetch(spark, rows, tmp_path)
+    assert len({row[8] for row in manifest}) == 5 and len(list(tmp_path.rglob("*.xls"))) == 5
+    assert {row[7] for row in manifest} == {"ventas-1-2025-05-30.xls"}
+    asked = [json.loads(data)["dsFiltrosRepCbtsVta"]["eFiltros"][0] for _, data, _ in calls if data]
+    assert sorted((f["empresas"], f["tiposdoc"]) for f in asked) == [("1", "FCVTA")] * 4 + [("1,2", "")]
+    assert {url.split("/")[2] for url, _, _ in calls} == {"erp.invalid", "other.invalid"}
+    lines = erp.stored_sales_lines(spark, spark.createDataFrame(manifest, erp.EXPORT_SCHEMA))
+    assert sorted((r["tenant"], r["Numero"]) for r in lines.collect()) == [("B", 104)] * 6 + [("S", 104)] * 4
+
+
+def test_windows_and_branches_of_requests(spark, tmp_path, calls):
+    schema = "tenant string, report string, branches array<long>, date_from date, date_to date"
+    branches = spark.createDataFrame([("B", 1), ("B", 2), ("B", 2), ("B", None), ("S", 3)], "tenant string, Sucursal long")
+    window = (DAY(2025, 4, 20), DAY(2025, 5, 31))
+    manifest = fetch(spark, [("B", "all", None, *window), ("B", "one", [9], *window), ("B", "none", [], *window)],
+                     tmp_path, branches, schema)
+    months = [("2025-04-20", "2025-04-30"), ("2025-05-01", "2025-05-31")]
+    assert sorted((row[1], row[2], str(row[3]), str(row[4])) for row in manifest) == [
+        (report, branch, *month) for report, branch in (("all", 1), ("all", 2), ("one", 9)) for month in months]
+    assert {row[5:7] for row in manifest} == {("1", "DVVTA,FCVTA")}
+
+
+def test_failed_exports_are_named(spark):
+    day = DAY(2025, 5, 1)
+    row = ("B", "ventas", 5, day, day, "1", "FCVTA", "x.xls", None, None, 500, None, "HTTP 500")
+    with pytest.raises(RuntimeError, match="branch 5: HTTP 500"):
+        erp.stored_sales_lines(spark, spark.createDataFrame([row], erp.EXPORT_SCHEMA))
+    assert erp.stored_sales_lines(spark, spark.createDataFrame([], erp.EXPORT_SCHEMA)).count() == 0
+
+
+def test_stock_requests(calls):
+    reader = erp._StockReader({"warehouses": "7,8,9", "snapshot_date": "2025-05-30", "tenant": "B",
+                               "base_url": "http://erp.invalid/", "stock_path": "api/stock", "max_parallel": "2"})
+    parts = reader.partitions()
+    assert len(parts) == 2 and len([row for part in parts for row in reader.read(part)]) == 3
+    url = calls[0][0]
+    assert url.startswith("http://erp.invalid/api/stock?") and "idDeposito=7" in url
+    assert "DD-MM-AAAA=30-05-2025" in url and "frescura=false" in url
