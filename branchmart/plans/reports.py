@@ -18,7 +18,7 @@ from branchmart.plans import sales as sales_q
 from branchmart.plans import stock as stock_q
 from branchmart.plans.exports import downloaded_report
 from branchmart.session import checkpoint_root, fresh_folder
-from branchmart.sinks.files import write_csv, write_marker, write_partitioned
+from branchmart.sinks.files import csv_rows, write_csv, write_marker, write_partitioned
 from branchmart.sinks.workbook import write_workbooks
 from branchmart.sources import tables
 from branchmart.sources.export_files import parse_exports, validate_exports
@@ -53,18 +53,23 @@ def run_stock_report(spark: SparkSession, base: str, out: str, tenant: str = "B"
         check_unique_dimension_keys(spark, base, tenant)
     cells = stock_q.stock_report(spark, base, tenant, snapshot_date).persist()
     try:
-        matrix = stock_ops.pivot_matrix(cells)
-        # the row number column has no name in the report files: the header starts with a comma
-        numbered = numbered_matrix(matrix).withColumnRenamed("row", "")
-        if output == "csv":
-            return write_csv(numbered, f"{out}/stock_{tenant.lower()}", single_file_order=["``"])
-        sheet = numbered.withColumn("tenant", F.lit(tenant))
-        write_workbooks(sheet, f"{out}/stock_{tenant.lower()}", f"stock_{tenant.lower()}", "tenant", ["``"])
+        write_stock_matrix(cells, out, tenant, output)
         return f"{out}/stock_{tenant.lower()}"
     finally:
         cells.unpersist()
 
 
+def write_stock_matrix(cells: DataFrame, out: str, tenant: str, output: str = "csv") -> int:
+    """Write the matrix of one tenant's cells under ``out``; returns the rows that its files hold."""
+    path = f"{out}/stock_{tenant.lower()}"
+    # the row number column has no name in the report files: the header starts with a comma
+    numbered = numbered_matrix(stock_ops.pivot_matrix(cells)).withColumnRenamed("row", "")
+    if output == "csv":
+        return csv_rows(cells.sparkSession, write_csv(numbered, path, single_file_order=["``"]))
+    files = write_workbooks(numbered.withColumn("tenant", F.lit(tenant)), path, f"stock_{tenant.lower()}", "tenant", ["``"])
+    return files.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+
+
 def run_multi_tenant_stock_report(spark: SparkSession, base: str, out: str,
                                   snapshot_date: str = "2025-05-30") -> dict[str, str]:
     """Tenant B's matrix as CSV and tenant S's as a workbook, each with its own branch columns."""
@@ -90,16 +95,24 @@ def run_sales_report(spark: SparkSession, base: str, out: str, from_downloads: b
         source = sales_q.month_to_date_detail(spark, base, report, date_from, date_to, branches)
     detail = source.persist()
     try:
-        kept = detail.select(*typed_columns("58"), F.col("Sucursal").cast("string").alias("branch_group"))
-        write_workbooks(kept.withColumn("branch_group", F.coalesce("branch_group", F.lit("none"))),
-                        f"{out}/detail", report, "branch_group", ["Numero", "Codigo_de_Articulo"], headings=HEADINGS)
-        summary = sales_ops.cases_by_branch_article(detail).withColumnsRenamed(HEADINGS)
-        label = f"pivot-{date_to}"
-        write_csv(summary, f"{out}/{label}", single_file_order=["Sucursal", "Codigo de Articulo"])
-        write_marker(sales_ops.latest_document_date(detail), "latest_document_date", f"{out}/fecha")
+        write_sales_files(detail, out, report, date_to, "detail")
     finally:
         detail.unpersist()
-    return {"detail": f"{out}/detail", "summary": f"{out}/{label}", "marker": f"{out}/fecha"}
+    return {"detail": f"{out}/detail", "summary": f"{out}/pivot-{date_to}", "marker": f"{out}/fecha"}
+
+
+def write_sales_files(detail: DataFrame, out: str, report: str, date_to: str, detail_name: str) -> dict[str, int]:
+    """Write the detail workbooks, the summary and then the marker under ``out``; returns the rows in each one's files."""
+    kept = detail.select(*typed_columns("58"), F.coalesce(F.col("Sucursal").cast("string"), F.lit("none")).alias("branch_group"))
+    books = write_workbooks(kept, f"{out}/{detail_name}", report, "branch_group", ["Numero", "Codigo_de_Articulo"],
+                            headings=HEADINGS)
+    summary = sales_ops.cases_by_branch_article(detail).withColumnsRenamed(HEADINGS)
+    label = f"pivot-{date_to}"
+    write_csv(summary, f"{out}/{label}", single_file_order=["Sucursal", "Codigo de Articulo"])
+    written = {detail_name: books.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0],
+               label: csv_rows(detail.sparkSession, f"{out}/{label}")}
+    write_marker(sales_ops.latest_document_date(detail), "latest_document_date", f"{out}/fecha")
+    return written | {"fecha": 1}
 
 
 def run_monthly_sales_backfill(spark: SparkSession, base: str, out: str, date_from: str = "2025-03-01",

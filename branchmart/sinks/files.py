@@ -7,7 +7,9 @@ rerun replaces its own output and leaves other partitions untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # CSV dialect of the reports: UTF-8, header, quotes doubled inside quoted
@@ -35,6 +37,24 @@ def write_csv(df: DataFrame, path: str, single_file_order: list[str] | None = No
     return path
 
 
+def csv_rows(spark: SparkSession, path: str) -> int:
+    """How many records a report written by ``write_csv`` holds."""
+    return spark.read.options(**CSV_OPTIONS, multiLine="true").csv(path).count()
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file a new content in one step: readers see the old one or the new one, never a part."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    place, temporary = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, f"{path}.{uuid.uuid4().hex}.tmp"))
+    out = temporary.getFileSystem(conf).create(temporary)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(place.toUri(), conf).rename(temporary, place, options)
+
+
 def write_marker(df: DataFrame, column: str, path: str) -> str:
     """Overwrite a one-line text marker with the value of a one-row DataFrame.
 
