@@ -130,8 +130,9 @@ HEADINGS = {typed_name(c): c for c in EXPORT_COLUMNS}
 NUMERIC_EXPORT_TYPED = [typed_name(c) for c in EXPORT_COLUMNS
                         if isinstance(export_type(c), (T.LongType, T.DecimalType))]
 
-# Missing-value tokens of the export text, read as NULL.
-MISSING_TOKENS = ["", "NA", "N/A", "n/a", "<NA>", "#N/A", "NULL", "null", "None", "NaN", "nan"]
+# Texts that mean a missing value in exports and dimension files, compared exactly.
+MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+                  "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 # Document types of the sales report: invoices and returns.
 REPORT_DOC_TYPES = ["FCVTA", "DVVTA"]

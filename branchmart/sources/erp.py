@@ -24,12 +24,12 @@ import urllib.parse
 import urllib.request
 import uuid
 
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from branchmart.sources.tables import STOCK_PAYLOAD
+from branchmart.storage import open_store
 
 # Name of the stock request's date parameter in the ERP's web API.  The
 # endpoint paths depend on the ERP installation and are passed as the
@@ -171,7 +171,7 @@ class _ExportReader(DataSourceReader):
 
 def _store(path: str, body: bytes) -> None:
     """Writes a file under a temporary name and then gives it its own, in any store that ``pyarrow.fs`` knows."""
-    store, place = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+    store, place = open_store(path)
     store.create_dir(posixpath.dirname(place))
     temporary = f"{place}.{uuid.uuid4().hex}.tmp"
     with store.open_output_stream(temporary, compression=None) as out:

@@ -53,7 +53,7 @@ LONE_RETURN = re.compile("\r(?!\n)")
 HIDDEN_RETURN = "\ue000"
 
 
-def _records(content: bytes) -> Iterator[list[str]]:
+def export_records(content: bytes) -> Iterator[list[str]]:
     """Records of one download, blank lines skipped.
 
     Only CRLF and LF end a record. A carriage return alone belongs to its
@@ -71,7 +71,7 @@ def _tokenizer(kept_headers: list[str], names: list[str], optional: tuple[str, .
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for file_name, content in zip(batch["file_name"], batch["content"]):
-                records = _records(bytes(content))
+                records = export_records(bytes(content))
                 header = next(records, None)
                 if header is None:
                     continue
@@ -80,21 +80,27 @@ def _tokenizer(kept_headers: list[str], names: list[str], optional: tuple[str, .
                 if missing:
                     raise ValueError(f"export {file_name}: missing columns {missing}")
                 take = [position[h] for h in kept_headers] + [position.get(h, -1) for h in optional]
-                rows, numbers = [], []
-                for number, record in enumerate(records, start=1):
-                    if len(record) != len(header):
-                        raise ValueError(f"export {file_name}: record {number} has {len(record)} fields, "
-                                         f"header has {len(header)}")
-                    rows.append([record[i] if i >= 0 else None for i in take])
-                    numbers.append(number)
-                    if len(rows) >= CHUNK_ROWS:
-                        yield _chunk(file_name, numbers, rows, names)
-                        rows, numbers = [], []
-                if rows:
-                    yield _chunk(file_name, numbers, rows, names)
+                yield from record_rows(file_name, records, len(header), take, names)
     return tokenize
 
 
+def record_rows(file_name: str, records: Iterator[list[str]], width: int, take: list[int], names: list[str],
+                place: int | None = None) -> Iterator[pd.DataFrame]:
+    """The wanted fields of each record, numbered from 1, or all with one ``place``; -1 takes none."""
+    rows, numbers = [], []
+    for number, record in enumerate(records, start=1):
+        if len(record) != width:
+            raise ValueError(f"export {file_name}: record {number}{f' from byte {place}' if place is not None else ''} "
+                             f"has {len(record)} fields, header has {width}")
+        rows.append([record[i] if i >= 0 else None for i in take])
+        numbers.append(number if place is None else place)
+        if len(rows) >= CHUNK_ROWS:
+            yield _chunk(file_name, numbers, rows, names)
+            rows, numbers = [], []
+    if rows:
+        yield _chunk(file_name, numbers, rows, names)
+
+
 def _chunk(file_name: str, numbers: list[int], rows: list[list[str]], names: list[str]) -> pd.DataFrame:
     out = pd.DataFrame(rows, columns=names, dtype=object)
     out.insert(0, "record_no", pd.Series(numbers, dtype="int64"))
@@ -119,7 +125,7 @@ def _null_tokens(text: Column) -> Column:
     return F.when(text.isin(MISSING_TOKENS), F.lit(None).cast("string")).otherwise(text)
 
 
-def _typed(name: str, header: str) -> Column:
+def _typed(name: str, header: str, place: str) -> Column:
     text = _null_tokens(F.col(name))
     kind = export_type(header)
     if isinstance(kind, T.StringType):
@@ -133,14 +139,16 @@ def _typed(name: str, header: str) -> Column:
     else:
         value = text.try_cast(kind)
     failure = F.raise_error(F.concat(F.lit(f"export "), F.col("file_name"), F.lit(f": unparseable {header} "),
-                                     F.lit("in record "), F.col("record_no").cast("string"), F.lit(": "), text))
+                                     F.lit(f"in {place} "), F.col("record_no").cast("string"), F.lit(": "), text))
     return F.when(text.isNotNull() & value.isNull(), failure.cast(kind)).otherwise(value).alias(name)
 
 
-def type_records(tokens: DataFrame, profile: str = "58", optional: dict[str, str] | None = None) -> DataFrame:
+def type_records(tokens: DataFrame, profile: str = "58", optional: dict[str, str] | None = None,
+                 place: str = "record") -> DataFrame:
     """Null the missing-value tokens and cast to the declared types; an unparseable value fails the job.
 
-    ``optional`` maps kept extra columns to their Spark type names.
+    ``optional`` maps kept extra columns to their Spark type names. ``place``
+    says what ``record_no`` counts, for the failure's message.
     """
     headers = profile_columns(profile)
     extras = []
@@ -148,9 +156,9 @@ def type_records(tokens: DataFrame, profile: str = "58", optional: dict[str, str
         text = _null_tokens(F.col(name))
         value = text.try_cast(kind)
         failure = F.raise_error(F.concat(F.lit("export "), F.col("file_name"), F.lit(f": unparseable {name} "),
-                                         F.lit("in record "), F.col("record_no").cast("string"), F.lit(": "), text))
+                                         F.lit(f"in {place} "), F.col("record_no").cast("string"), F.lit(": "), text))
         extras.append(F.when(text.isNotNull() & value.isNull(), failure.cast(kind)).otherwise(value).alias(name))
-    return tokens.select("file_name", "record_no", *[_typed(typed_name(h), h) for h in headers], *extras)
+    return tokens.select("file_name", "record_no", *[_typed(typed_name(h), h, place) for h in headers], *extras)
 
 
 def parse_exports(files: DataFrame, profile: str = "58") -> DataFrame:
@@ -162,7 +170,7 @@ def _header_reader(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         headers, counts = [], []
         for content in batch["content"]:
-            records = _records(bytes(content))
+            records = export_records(bytes(content))
             header = next(records, None)
             headers.append(header or [])
             counts.append(sum(1 for _ in records))

@@ -14,16 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from branchmart.columns import MISSING_TOKENS
 from branchmart.sources.export_files import tokenize_exports, type_records
 from branchmart.sources.tables import STOCK_PAYLOAD
 
 DIMENSION_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": "true",
                      "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# Texts that mean a missing value in a dimension file, compared exactly.
-MISSING_TEXTS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
-                 "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
-
 # The columns that each dimension file must have beside its key.
 DIMENSION_COLUMNS = {"warehouses": ["Sucursal", "Descripcion_Deposito", "Activo"], "excluded_articles": ["SIRVE"],
                      "article_categories": ["GENERICO", "MARCA"]}
@@ -31,7 +28,7 @@ DIMENSION_COLUMNS = {"warehouses": ["Sucursal", "Descripcion_Deposito", "Activo"
 
 def _text(column: str) -> Column:
     """A field as text, NULL for the tokens that mean a missing value."""
-    return F.when(~F.col(f"`{column}`").isin(MISSING_TEXTS), F.col(f"`{column}`"))
+    return F.when(~F.col(f"`{column}`").isin(MISSING_TOKENS), F.col(f"`{column}`"))
 
 
 def _key(path: str, column: str) -> Column:
