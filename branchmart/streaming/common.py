@@ -19,6 +19,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MARKER = "_marker"
 
@@ -65,3 +67,30 @@ def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
     if name:
         writer = writer.queryName(name)
     writer.start().awaitTermination()
+
+
+class BatchLog:
+    """What each micro-batch of a landing folder adds to a result, in a partition of its own.
+
+    A batch costs as much as its own rows, however long the history is. One
+    that is repeated after a crash replaces what it wrote before, so nothing is
+    lost or counted twice. Results are made from the whole log when they are read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, source_schema: T.StructType, schema: str,
+                 contribution: Callable[[DataFrame], DataFrame]):
+        self.spark, self.path, self.checkpoint = spark, f"{root}/log", f"{root}/checkpoint"
+        self.source_schema, self.schema, self.contribution = source_schema, schema, contribution
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        rows = self.contribution(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        overwrite_partitions(rows, self.path, ["batch_id"])
+
+    def run(self, source_dir: str, max_files: int | None = None) -> None:
+        """Process every file that has landed in ``source_dir`` since the last run."""
+        run_available(landed_stream(self.spark, self.source_schema, source_dir, max_files), self.apply_batch, self.checkpoint)
+
+    def read(self) -> DataFrame:
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path)
