@@ -217,7 +217,7 @@ def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     """The rows of ``docs`` whose id stands for a group, with all their columns; rows without id stay."""
     others = (near_groups(docs, size, percent).where("doc_id is not null").groupBy(F.col("doc_id").alias("copy_id"))
               .agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("copy")).where("copy"))
-    return docs.join(others, docs["doc_id"] == F.col("copy_id"), "left_anti")
+    return docs.join(others, docs["doc_id"] == others["copy_id"], "left_anti")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Toxicity severity by cumulative-link ordinal regression on the word stems of a text.
+"""Toxicity severity by cumulative-link ordinal regression on the words of a text.
 
 Grades are ordered. Where labels only say whether a text is toxic, toxic texts
 get grade 1 or 2 by how many of the features that tell them apart they hold. One
@@ -28,18 +28,36 @@ from branchmart.session import checkpoint_root
 SAMPLE_ROWS = 20_000
 # The first bytes of a word stand for all its forms.
 STEM_BYTES = 6
+GRAM_LETTERS = 3
 MOST_COUNTED = 3
 LEAST_DOCUMENTS = 5
 LEAST_Z = 4.5
 REJECTED_FROM = 0.5
 
 
+def word_terms(word: bytes) -> Iterator[bytes]:
+    """The stem of a word and, if it goes on, the whole word; beyond ASCII also every few characters of it.
+
+    A script without spaces gives long runs of text as one word, which only the latter tell apart.
+    """
+    yield word[:STEM_BYTES]
+    if len(word) > STEM_BYTES:
+        yield word
+        if not word.isascii():
+            letters = word.decode()
+            for start in range(len(letters) - GRAM_LETTERS + 1):
+                yield b"~" + letters[start:start + GRAM_LETTERS].encode()
+
+
 def word_features(text: str | None) -> set[int]:
-    """One number for each stem of a text and each of the counts 1 to ``MOST_COUNTED`` that it reaches."""
-    stems = Counter([word[:STEM_BYTES] for word in words_of(text)])
+    """One number for each term of a text and each of the counts 1 to ``MOST_COUNTED`` that it reaches."""
+    terms: dict[bytes, int] = {}
+    for word, count in Counter(words_of(text)).items():
+        for term in word_terms(word):
+            terms[term] = terms.get(term, 0) + count
     found = set()
-    for stem, count in stems.items():
-        feature = zlib.crc32(stem) * MOST_COUNTED
+    for term, count in terms.items():
+        feature = zlib.crc32(term) * MOST_COUNTED
         found.update(range(feature, feature + min(count, MOST_COUNTED)))
     return found
 
@@ -128,8 +146,8 @@ def learn_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
         return pa.array([list(word_features(t.as_py())) for t in texts], pa.list_(pa.int64()))
 
     checkpoint_root(docs.sparkSession)
-    rows = (docs.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled"))
-            .select("grade", features(docs["text"]).alias("features"), F.monotonically_increasing_id().alias("row"))
+    rows = (docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("labelled"))
+            .select("grade", features("text").alias("features"), F.monotonically_increasing_id().alias("row"))
             .checkpoint())
     # Only features that toxic documents have more often than all come to the driver.
     share = rows.agg(F.avg((F.col("grade") > 0).cast("int"))).first()[0] or 0.0
@@ -154,7 +172,7 @@ def severity_of(text: Column, model: SeverityModel) -> Column:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, rejected_from: float = REJECTED_FROM) -> DataFrame:
-    """The rows of ``docs`` below the severity that is rejected, with all their columns."""
+    """The rows of ``docs`` below the severity that is rejected, with all their columns. A NULL text counts as the empty one."""
     return docs.where(severity_of(docs["text"], learn_severity(docs, labels)) < rejected_from)
 
 

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from branchmart.llm.toxicity import drop_toxic, fit_severity, learn_severity, severity_of
+from branchmart.llm.toxicity import drop_toxic, fit_severity, learn_severity, severity_of, word_features
 
 
 def test_held_out_labels(spark, data_root):
@@ -34,3 +34,17 @@ def test_odd_inputs(spark):
     assert drop_toxic(docs, labels).count() == 4
     assert drop_toxic(docs, labels.limit(0)).count() == 4
     assert drop_toxic(docs.limit(0), labels).count() == 0
+
+
+def test_whole_words_are_read():
+    assert word_features("stemsame") != word_features("stemsaid")
+    # made-up run without spaces: what stands in its middle is found wherever it stands
+    inside = word_features("坏话很多")
+    assert len(inside & word_features("今天天气很好坏话很多大家再见")) >= 2
+
+
+def test_extra_columns_and_repeated_rows(spark):
+    docs = spark.createDataFrame([(1, "fine", 7, 8, 9)] * 3 + [(2, None, 7, 8, 9)],
+                                 "doc_id long, text string, labelled int, grade int, row int")
+    labels = spark.createDataFrame([(1, 0), (1, 0), (2, 0)], "doc_id long, toxic int")
+    assert drop_toxic(docs, labels).columns == docs.columns and drop_toxic(docs, labels).count() == 4
