@@ -29,6 +29,8 @@ SAMPLE_ROWS = 20_000
 # The first bytes of a word stand for all its forms.
 STEM_BYTES = 6
 GRAM_LETTERS = 3
+# The highest byte that begins an accented Latin letter in UTF-8.
+LAST_LATIN_BYTE = 0xC9
 MOST_COUNTED = 3
 LEAST_DOCUMENTS = 5
 LEAST_Z = 4.5
@@ -36,14 +38,14 @@ REJECTED_FROM = 0.5
 
 
 def word_terms(word: bytes) -> Iterator[bytes]:
-    """The stem of a word and, if it goes on, the whole word; beyond ASCII also every few characters of it.
+    """The stem of a word and, if it goes on, the whole word; beyond Latin letters also every few characters of it.
 
     A script without spaces gives long runs of text as one word, which only the latter tell apart.
     """
     yield word[:STEM_BYTES]
     if len(word) > STEM_BYTES:
         yield word
-        if not word.isascii():
+        if not word.isascii() and max(word) > LAST_LATIN_BYTE:
             letters = word.decode()
             for start in range(len(letters) - GRAM_LETTERS + 1):
                 yield b"~" + letters[start:start + GRAM_LETTERS].encode()
