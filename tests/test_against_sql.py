@@ -5,7 +5,7 @@ The second data set holds nulls, repeated rows and repeated keys.
 
 import pytest
 
-from branchmart.plans import (daily, fetches, insights, periods, requests, returns, sales, sales_sql, steps, steps_sql, stock, stock_balance,
+from branchmart.plans import (daily, discovery, fetches, insights, periods, requests, returns, sales, sales_sql, steps, steps_sql, stock, stock_balance,
                               stock_sales, stock_sales_sql, stock_sql)
 
 from conftest import duck_views
@@ -76,6 +76,7 @@ CASES = [
     (fetches.fetch_sales_exports, fetches.EXPORT_ANSWERS_SQL),
     (fetches.missing_export_windows, fetches.MISSING_WINDOWS_SQL),
     (daily.daily_reports_run, daily.DAILY_LOG_SQL),
+    (discovery.suggested_articles, discovery.SUGGESTED_ARTICLES_SQL),
     (insights.article_pair_support, insights.ARTICLE_PAIRS_SQL),
     (insights.profile_columns, insights.COLUMN_PROFILE_SQL),
     (insights.approx_heavy_articles, insights.HEAVY_ARTICLES_SQL),
