@@ -70,12 +70,13 @@ def export_records(content: bytes) -> Iterator[list[str]]:
 def _tokenizer(kept_headers: list[str], names: list[str], optional: tuple[str, ...] = ()):
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for file_name, content in zip(batch["file_name"], batch["content"]):
+            for file_name, content, renamed in zip(batch["file_name"], batch["content"], batch["renamed"]):
                 records = export_records(bytes(content))
                 header = next(records, None)
                 if header is None:
                     continue
-                position = {h: i for i, h in enumerate(header)}
+                names_of = dict(renamed or {})
+                position = {names_of.get(h, h): i for i, h in enumerate(header)}
                 missing = [h for h in kept_headers if h not in position]
                 if missing:
                     raise ValueError(f"export {file_name}: missing columns {missing}")
@@ -113,12 +114,16 @@ def tokenize_exports(downloads: DataFrame, profile: str = "58", optional: tuple[
 
     ``optional`` names further header columns to keep when a file has them
     (NULL where it does not), such as the company and document type codes.
+    A column ``renamed`` of the downloads maps headings to the listed columns
+    that they stand for.
     """
+    if "renamed" not in downloads.columns:
+        downloads = downloads.withColumn("renamed", F.lit(None).cast("map<string,string>"))
     headers = profile_columns(profile)
     names = [typed_name(h) for h in headers] + [typed_name(h) for h in optional]
     schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("record_no", T.LongType())]
                           + [T.StructField(n, T.StringType()) for n in names])
-    return downloads.select("file_name", "content").mapInPandas(_tokenizer(headers, names, tuple(optional)), schema)
+    return downloads.select("file_name", "content", "renamed").mapInPandas(_tokenizer(headers, names, tuple(optional)), schema)
 
 
 def _null_tokens(text: Column) -> Column:
