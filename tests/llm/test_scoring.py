@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 
 from branchmart.llm import scoring
-from branchmart.llm.scoring import score_texts, train_classes
+from branchmart.llm.scoring import class_shares, score_texts, train_classes, train_words
 
 
 def tokens(text):
@@ -46,3 +46,22 @@ def test_classes_are_normalised_and_learn_transitions():
     logs = train_classes(counts, width=4)
     assert np.allclose((10**logs).sum(1), 1)
     assert 10**logs[0, 1] > 0.75 and 10**logs[1, 0] > 0.75
+
+
+def test_words_learn_what_follows_them_and_rare_ones_stay_near_their_class():
+    target, share = np.eye(3), np.full(3, 1 / 3)
+    counts = np.array([[900, 50, 50], [0, 0, 0], [50, 50, 900]])
+    start = np.full((3, 3), 0.1)
+    found = train_words(counts, start, target, np.log(share), share)
+    assert found[0].argmax() == 0 and found[2].argmax() == 2
+    assert np.allclose(found[1], start[1])
+    assert np.isclose(class_shares(np.ones((3, 3))).sum(), 1)
+
+
+def test_scores_do_not_depend_on_which_words_are_sent(spark, odd, monkeypatch):
+    docs = spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text")
+    everything = {r.doc_id: r.score for r in score_texts(docs).collect()}
+    monkeypatch.setattr(scoring, "SENT_WORDS", 500)
+    few = {r.doc_id: r.score for r in score_texts(docs).collect()}
+    assert everything.keys() == few.keys()
+    assert np.allclose([everything[i] for i in few], list(few.values()), rtol=1e-4)
