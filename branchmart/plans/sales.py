@@ -86,18 +86,15 @@ def join_sales_groupings(spark: SparkSession, base: str, tenant: str = "B") -> D
 def sales_duplicate_lines(spark: SparkSession, base: str) -> DataFrame:
     """Lines repeated inside one export: identical in every column but the landed-row id.
 
-    A first pass groups only a 64-bit hash of the whole line (export file
-    included), so the shuffle carries one number per line; only lines whose
-    hash repeats are then grouped by their full content, which also rules
-    out hash collisions.  NULLs compare equal, as in any grouping.
+    Lines are grouped by export file and the SHA-256 digest of their content,
+    so the shuffle never carries whole lines, however many of them repeat.
+    The content is digested as JSON, which names each column that has a value:
+    NULLs compare equal, and a value never counts for another column.
     """
     lines = tables.sales_lines(spark, base)
-    content = [c for c in lines.columns if c != "line_id"]
-    hashed = lines.withColumn("__h", F.xxhash64(*content))
-    repeated = (hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n"))
-                .where(F.col("__n") >= 2).select("__h"))
-    candidates = hashed.join(repeated, "__h", "left_semi")
-    return (candidates.groupBy(*content)
+    content = F.to_json(F.struct(*[c for c in lines.columns if c not in ("line_id", "export_file")]))
+    return (lines.select("export_file", "line_id", F.unhex(F.sha2(content, 256)).alias("digest"))
+            .groupBy("export_file", "digest")
             .agg(F.min("line_id").alias("first_line_id"), F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
             .select("export_file", "first_line_id", "copies"))

@@ -81,3 +81,14 @@ def test_a_line_added_to_a_known_document_and_article_is_late(spark, scratch):
         sales_line(4, *first, Numero=2, Bultos_Total=q(5), **may),
         sales_line(5, *second, Numero=2, Bultos_Total=None, **may)]})
     assert [r["line_id"] for r in sales.late_posted_lines(spark, scratch).collect()] == [2]
+
+
+def test_repeated_lines_are_found_without_moving_whole_lines(spark, tmp_path):
+    """A value in another column is another line, and no step shuffles more than a digest of each line."""
+    file, text = ("r-1-2025-05-30.xls", "2025-05-01", "2025-05-30"), "made up for the test"
+    rows = [sales_line(1, *file, Razon_Social=text), sales_line(2, *file, Razon_Social=text), sales_line(3, *file, Domicilio=text)]
+    base = write_tables(spark, str(tmp_path), {"sales_lines": rows})
+    found = sales.sales_duplicate_lines(spark, base)
+    assert [tuple(r) for r in found.collect()] == [(file[0], 1, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
