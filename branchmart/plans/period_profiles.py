@@ -54,7 +54,11 @@ def store_profiles(lines: DataFrame, path: str, columns: list[str] | None = None
 
 
 def merged_profiles(profiles: DataFrame, periods: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per period (date_from, date_to) and column; without values the count is 0 and the rest NULL."""
+    """One row per period (date_from, date_to) and column; without values the count is 0 and the rest NULL.
+
+    Sketches are large, so those of a day are merged into one before any period
+    takes them, and all days of a column are kept together for its periods.
+    """
     key = ["date_from", "date_to", "column"]
     asked = (periods.select("date_from", "date_to").where("date_from <= date_to").distinct()
              .withColumn("column", F.explode(F.array(*map(F.lit, columns)))))
@@ -62,13 +66,15 @@ def merged_profiles(profiles: DataFrame, periods: DataFrame, columns: list[str])
     parts = days.join(profiles, ["day", "column"])
     whole = parts.groupBy(*key).agg(
         F.sum("count").alias("count"), (F.sum("total").cast("double") / F.sum("count")).alias("mean"),
-        F.min("min").alias("min"), F.max("max").alias("max"), F.kll_merge_agg_double("sketch").alias("sketch"))
+        F.min("min").alias("min"), F.max("max").alias("max"))
+    daily = profiles.groupBy("column", "day").agg(F.kll_merge_agg_double("sketch").alias("sketch")).repartition("column")
+    sketches = daily.join(F.broadcast(days), ["column", "day"]).groupBy(*key).agg(F.kll_merge_agg_double("sketch").alias("sketch"))
     off = F.col("total").cast("double") / F.col("parts.count") - F.col("mean")
     spread = (parts.select(*key, "count", "total", "spread").alias("parts").join(whole.select(*key, "mean"), key)
               .groupBy(*key).agg(F.sum(F.col("spread") + F.col("count") * off * off).alias("spread")))
     quartiles = [F.kll_sketch_get_quantile_double("sketch", F.lit(p)).alias(name) for name, p in QUARTILES.items()]
     deviation = F.when(F.col("count") > 1, F.sqrt(F.col("spread") / (F.col("count") - 1)))
-    return (asked.join(whole.join(spread, key), key, "left")
+    return (asked.join(whole.join(spread, key).join(sketches, key), key, "left")
             .select(*key, F.coalesce("count", F.lit(0)).alias("count"), "mean", deviation.alias("std"), "min", *quartiles, "max"))
 
 

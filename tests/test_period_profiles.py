@@ -3,7 +3,7 @@
 import pytest
 
 from branchmart.columns import NUMERIC_EXPORT_TYPED
-from branchmart.plans.period_profiles import PERIOD_MOMENTS_SQL, period_profiles, store_profiles
+from branchmart.plans.period_profiles import PERIOD_MOMENTS_SQL, merged_profiles, period_profiles, store_profiles
 from branchmart.sources import tables
 from conftest import duck_views
 
@@ -38,3 +38,10 @@ def test_a_newer_export_replaces_the_profiles(spark, sf001, scratch):
     once = store_profiles(lines, f"{scratch}/once", NUMERIC_EXPORT_TYPED[:2])
     stored, whole = (spark.read.parquet(p).drop("sketch") for p in (f"{scratch}/report_branch=*", once))
     assert stored.count() == whole.count()
+
+
+def test_sketches_of_a_day_are_merged_before_periods_take_them(spark, sf001, scratch):
+    columns = NUMERIC_EXPORT_TYPED[:2]
+    profiles = spark.read.parquet(store_profiles(tables.sales_lines(spark, sf001), scratch, columns))
+    plan = merged_profiles(profiles, tables.report_requests(spark, sf001), columns)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [column" in plan and plan.count("kll_merge_agg_double(sketch") == 2
