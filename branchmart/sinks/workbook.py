@@ -21,11 +21,12 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate
 from xml.sax.saxutils import escape
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows per sheet in the spreadsheet format, header row included.
@@ -155,8 +156,8 @@ def write_workbooks(df: DataFrame, folder: str, name: str, group: str, order: li
 
     A group is spread over ``ceil(rows / rows_per_sheet)`` hash buckets (the
     group sizes come from one small count per group), each bucket written by
-    its own task, so a group holding a large share of the rows never lands on
-    one task; inside a bucket rows are sorted by ``order``.  The group column
+    its own task, so no task gets more rows than a sheet holds, give or take
+    the hash; inside a bucket rows are sorted by ``order``.  The group column
     is left out of the sheets unless ``keep_group``.  ``headings`` names columns
     otherwise in the sheets' first row.
 
@@ -168,13 +169,19 @@ def write_workbooks(df: DataFrame, folder: str, name: str, group: str, order: li
     sizes = {r[0]: r[1] for r in df.groupBy(group).count().collect()}
     if not sizes:
         return spark.createDataFrame([], MANIFEST)
-    spread = F.lit(max(1, -(-sizes[None] // rows_per_sheet)) if None in sizes else 1)
-    keyed = [x for g, n in sizes.items() if g is not None for x in (F.lit(g), F.lit(max(1, -(-n // rows_per_sheet))))]
-    if keyed:
-        spread = F.coalesce(F.create_map(*keyed)[F.col(group)], spread)
+    buckets = {g: -(-n // rows_per_sheet) for g, n in sizes.items()}
+    firsts = dict(zip(buckets, accumulate(buckets.values(), initial=0)))
+
+    def of_group(numbers: dict) -> Column:
+        keyed = [F.lit(x) for g, n in numbers.items() if g is not None for x in (g, n)]
+        other = F.lit(numbers.get(None, 0))
+        return F.coalesce(F.create_map(*keyed)[F.col(group)], other) if keyed else other
+
+    spread = of_group(buckets)
     salted = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), spread).cast("int"))
     columns = salted.columns
-    laid_out = (salted.repartition(F.col(group), F.col(_BUCKET))
+    # hashing groups and buckets to tasks would give some tasks several of them
+    laid_out = (salted.repartitionById(sum(buckets.values()), of_group(firsts) + F.col(_BUCKET))
                 .sortWithinPartitions(group, _BUCKET, *order))
     manifest = laid_out.mapInPandas(_writer(folder, name, group, columns, rows_per_sheet, keep_group, headings or {}),
                                     MANIFEST)

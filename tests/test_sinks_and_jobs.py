@@ -186,3 +186,12 @@ def test_multi_tenant_job_writes_csv_and_workbook(spark, sf001, tmp_path):
     detail = reports.run_sales_report(spark, sf001, str(tmp_path / "sales"))["detail"]
     first_book = read_workbook(sorted(glob.glob(f"{detail}/*.xlsx"))[0])
     assert first_book[0] == profile_columns("58")
+
+
+def test_each_task_writes_one_workbook(spark, tmp_path, monkeypatch):
+    df = spark.range(60).selectExpr("id AS i", "CASE WHEN id % 6 > 0 THEN CAST(id % 6 AS string) END AS g")
+    dealt, deal = [], type(df).repartitionById
+    monkeypatch.setattr(type(df), "repartitionById", lambda *args: dealt.append(deal(*args)) or dealt[-1])
+    files = write_workbooks(df, str(tmp_path / "wb"), "libro", "g", ["i"], rows_per_sheet=10)
+    tasks = dealt[0].groupBy(F.spark_partition_id()).agg(F.count_distinct(F.coalesce("g", F.lit("none")), "__bucket")).collect()
+    assert len(tasks) == 6 and {r[1] for r in tasks} == {1} and files.agg(F.sum("rows")).first()[0] == 60
