@@ -2,10 +2,12 @@
 
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from branchmart.operators import suggestions
 from branchmart.operators.dependencies import breaking_lines, column_dependencies
 from branchmart.operators.suggestions import suggest_items
 from branchmart.plans import discovery
@@ -73,5 +75,28 @@ def test_suggestions_need_enough_common_buyers_and_break_ties_by_code(spark):
     assert [tuple(r) for r in sorted(found)] == [(7, 1, 2, 1, 6, 6 / 7), (7, 2, 3, 1, 6, 6 / 7)]
 
 
+def test_suggestions_store_no_pairs_and_equal_a_comparison_of_all_baskets(spark, monkeypatch):
+    # Purchases made up for the test: some articles are popular, and clients own most companions of what they buy.
+    monkeypatch.setattr(suggestions, "GROUP_PURCHASES", 1000, raising=False)
+    monkeypatch.setattr(suggestions, "OFFERS_AT_ONCE", 50, raising=False)
+    made = np.random.default_rng(5)
+    bought = sorted({(int(c), int(80 * made.random() ** 2)) for c in made.integers(0, 60, 3000)})
+    owned = {c: {i for d, i in bought if d == c} for c in range(60)}
+    buyers = {i: {c for c in owned if i in owned[c]} for i in range(80)}
+    expected = []
+    for client, items in owned.items():
+        reasons = {}
+        for item in items:
+            for other in set(buyers) - items:
+                common = len(buyers[item] & buyers[other])
+                if common >= 5:
+                    reasons.setdefault(other, []).append((-common / len(buyers[item]), -common, item))
+        best = sorted((*min(found)[:2], other, min(found)[2]) for other, found in reasons.items())[:3]
+        expected += [(client, n, other, item, -common, -share) for n, (share, common, other, item) in enumerate(best, 1)]
+    found = suggest_items(spark.createDataFrame(bought, "c long, i long"), "c", "i", most=3)
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_suggestions_of_no_purchases(spark):
     assert suggest_items(spark.createDataFrame([], "c long, i long"), "c", "i").count() == 0
