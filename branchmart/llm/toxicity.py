@@ -151,11 +151,13 @@ def learn_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     rows = (docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("labelled"))
             .select("grade", features("text").alias("features"), F.monotonically_increasing_id().alias("row"))
             .checkpoint())
-    # Only features that toxic documents have more often than all come to the driver.
+    # Only features that toxic documents have clearly more often than all come to the driver.
     share = rows.agg(F.avg((F.col("grade") > 0).cast("int"))).first()[0] or 0.0
+    # a hair less than the model asks for, so that rounding drops nothing here
+    deviation = (LEAST_Z - 1e-6) * F.sqrt(F.col("n") * share * (1 - share))
     held = rows.select("row", "grade", F.explode("features").alias("feature"))
     telling = (held.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.sum((F.col("grade") > 0).cast("int")).alias("hits"))
-               .where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("hits") > F.col("n") * share)).select("feature"))
+               .where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("hits") - F.col("n") * share > deviation)).select("feature"))
     found = held.join(telling, "feature").groupBy("row").agg(F.collect_list("feature").alias("found"))
     known = (rows.select("row", "grade").join(found, "row", "left")
              .select("grade", F.coalesce("found", F.array().cast("array<long>")).alias("found")).toArrow())

@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from branchmart.llm import toxicity
 from branchmart.llm.toxicity import drop_toxic, fit_severity, learn_severity, severity_of, word_features
 
 
@@ -48,3 +49,16 @@ def test_extra_columns_and_repeated_rows(spark):
                                  "doc_id long, text string, labelled int, grade int, row int")
     labels = spark.createDataFrame([(1, 0), (1, 0), (2, 0)], "doc_id long, toxic int")
     assert drop_toxic(docs, labels).columns == docs.columns and drop_toxic(docs, labels).count() == 4
+
+
+def test_only_telling_features_reach_the_driver(spark, monkeypatch):
+    # made-up texts: "curse" tells toxic ones apart, "often" stands in them only a little more often than in all
+    texts = [("curse " if i < 30 else "") + ("often " if i % 5 < 2 or i < 6 else "") + f"w{i}" for i in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 30)) for i in range(120)], "doc_id long, toxic int")
+    fitted = []
+    monkeypatch.setattr(toxicity, "fit_severity", lambda features, toxic: fitted.append((features, toxic)))
+    learn_severity(docs, labels)
+    features, toxic = fitted[0]
+    assert len(toxic) == 120 and toxic.sum() == 30
+    assert set(np.concatenate(features).tolist()) == word_features("curse")
