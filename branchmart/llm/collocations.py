@@ -2,11 +2,12 @@
 
 The corpus is counted as a weighted de Bruijn graph. A node is a run of four
 words, and each run of five is an edge from its first four to its last four.
-Only edges are counted in the texts; where a piece of text ends, its last
-words are counted as shorter ends. The weight of a shorter phrase is the flow
-through it: all edges that begin with it and all ends that do. A path without
-branches is compacted to its longest phrase: a phrase is left out when one
-more word before or after it takes its whole flow.
+Only edges are counted in the texts, and each task adds up its own before it
+passes them on; where a piece of text ends, its last words are counted as
+shorter ends. The weight of a shorter phrase is the flow through it: all edges
+that begin with it and all ends that do. A path without branches is compacted
+to its longest phrase: a phrase is left out when one more word before or after
+it takes its whole flow.
 
 Most edges are too rare to matter. A phrase can't be frequent when a word, pair
 or triple in it isn't, so an edge also ends before the first of these, which
@@ -45,6 +46,7 @@ FACTORS = (40503, 611953, 917519, 734471)  # different, so that the order of wor
 BYTES_AT_ONCE = 2 << 20
 ROWS_AT_ONCE = 20_000
 KEPT_WORDS = 150_000
+KEPT_EDGES = 1_000_000
 
 
 class WordCodes(dict):
@@ -74,15 +76,17 @@ class WordCodes(dict):
                 size += len(held[-1])
 
 
-def distinct_rows(columns: list[np.ndarray], codes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The place of one of each group of equal rows, and how many there are; all values are below ``codes``."""
+def distinct_rows(columns: list[np.ndarray], codes: int, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The place of one of each group of equal rows, and how many there are or their weight; all values are below ``codes``."""
     key, span = columns[0], codes
     for column in columns[1:]:
         if span * codes >= 1 << 63:
             key, span = np.unique(key, return_inverse=True)[1], len(key)
         key, span = key * codes + column, span * codes
-    _, places, counts = np.unique(key, return_index=True, return_counts=True)
-    return places, counts
+    if weights is None:
+        return np.unique(key, return_index=True, return_counts=True)[1:]
+    _, places, groups = np.unique(key, return_index=True, return_inverse=True)
+    return places, np.bincount(groups, weights, len(places)).astype(np.int64)
 
 
 def has_bit(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
@@ -105,8 +109,8 @@ def phrase_slots(word: np.ndarray, lang: str, codes: WordCodes, frequent: list[n
     yield slots % SLOTS, kept
 
 
-def edges(word: np.ndarray, lang: str, codes: WordCodes, frequent: list[np.ndarray]) -> pa.RecordBatch:
-    """(lang, phrase, weight) of the longest phrases from every word on, and of the empty one for all words.
+def edges(word: np.ndarray, lang: str, codes: WordCodes, frequent: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """(codes by place in the phrase, weights) of the longest phrases from every word on, and of the empty one for all words.
 
     ``frequent`` holds the bits of frequent words, pairs and triples.
     """
@@ -119,12 +123,33 @@ def edges(word: np.ndarray, lang: str, codes: WordCodes, frequent: list[np.ndarr
         goes_on = goes_on & kept[size - 1][at - size + 1] & (starts + ahead == at)
         columns.append(np.where(goes_on, word[at], 0))
     places, counts = distinct_rows(columns, len(codes.words))
-    words = pa.array(codes.words, pa.binary()).cast(pa.string())
-    spelled = [words.take(pa.array(column[places])) for column in columns]
-    phrases = pc.binary_join_element_wise(*spelled, " ", null_handling="skip")
-    return pa.RecordBatch.from_arrays(
-        [pa.repeat(pa.scalar(lang), len(places) + 1), pa.concat_arrays([pa.array([""]), phrases]),
-         pa.array(np.append(np.count_nonzero(word), counts))], ["lang", "phrase", "weight"])
+    phrases = np.zeros((LONGEST, len(places) + 1), np.int32)
+    phrases[:, 1:] = [column[places] for column in columns]
+    return phrases, np.append(np.count_nonzero(word), counts)
+
+
+class EdgeCounts:
+    """The edges of one language that a task has met, each once."""
+
+    def __init__(self, lang: str, codes: WordCodes):
+        self.lang, self.codes = lang, codes
+        self.phrases, self.weights = np.zeros((LONGEST, 0), np.int32), np.zeros(0, np.int64)
+
+    def add(self, phrases: np.ndarray, weights: np.ndarray) -> None:
+        phrases, weights = np.hstack([self.phrases, phrases]), np.append(self.weights, weights)
+        places, self.weights = distinct_rows(list(phrases.astype(np.int64)), len(self.codes.words), weights)
+        self.phrases = phrases[:, places]
+
+    def spelled(self) -> Iterator[pa.RecordBatch]:
+        """(lang, phrase, weight), some rows at a time."""
+        words = pa.array(self.codes.words, pa.binary()).cast(pa.string())
+        for start in range(0, len(self.weights), ROWS_AT_ONCE):
+            weights = self.weights[start:start + ROWS_AT_ONCE]
+            first, *others = [words.take(pa.array(column[start:start + ROWS_AT_ONCE])) for column in self.phrases]
+            # joining skips nulls, but would leave out a row of nothing else
+            phrases = pc.binary_join_element_wise(first.fill_null(""), *others, " ", null_handling="skip")
+            yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(self.lang), len(weights)), phrases, pa.array(weights)],
+                                             ["lang", "phrase", "weight"])
 
 
 def coded_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, str, WordCodes]]:
@@ -183,10 +208,17 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     frequent = docs.sparkSession.sparkContext.broadcast(bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, EdgeCounts] = {}
         for word, lang, codes in coded_texts(batches):
-            counted = edges(word, lang, codes, frequent.value)
-            for start in range(0, len(counted), ROWS_AT_ONCE):
-                yield counted.slice(start, ROWS_AT_ONCE)
+            if lang in held and held[lang].codes is not codes:
+                yield from held.pop(lang).spelled()
+            held.setdefault(lang, EdgeCounts(lang, codes)).add(*edges(word, lang, codes, frequent.value))
+            if sum(len(counts.weights) for counts in held.values()) > KEPT_EDGES:
+                for counts in held.values():
+                    yield from counts.spelled()
+                held.clear()
+        for counts in held.values():
+            yield from counts.spelled()
 
     graph = (docs.mapInArrow(count, "lang string, phrase string, weight long")
              .groupBy("lang", "phrase").agg(F.sum("weight").alias("weight")))

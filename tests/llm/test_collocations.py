@@ -51,10 +51,21 @@ def test_random_texts(spark, monkeypatch):
     assert collocations(frame.limit(0)).count() == 0
 
 
+def test_a_task_passes_each_edge_on_once(spark, monkeypatch):
+    passed, grouped = [], type(spark.range(1)).groupBy
+    monkeypatch.setattr(type(spark.range(1)), "groupBy", lambda frame, *names: passed.append(frame) or grouped(frame, *names))
+    docs = spark.createDataFrame([("one two three four five six. " * 40_000, "en")] * 6, "text string, lang string").coalesce(1)
+    module.phrase_counts(docs, 100)
+    edges = [(r.lang, r.phrase) for r in passed[0].collect()]
+    assert len(edges) == len(set(edges)) == 7 and ("en", "two three four five six") in edges
+
+
 def test_counts_of_equal_rows():
     rows = np.random.default_rng(2).integers(0, 3, (500, 5)) * 1_500_000
     places, counts = distinct_rows(list(rows.T), 3_000_001)
     assert {tuple(rows[p]): n for p, n in zip(places, counts)} == Counter(map(tuple, rows))
+    again, weights = distinct_rows(list(rows.T), 3_000_001, np.full(500, 3))
+    assert again.tolist() == places.tolist() and weights.tolist() == (3 * counts).tolist()
 
 
 def test_scores_past_64_bits(spark):
