@@ -2,9 +2,10 @@
 
 Two lines that agree in the determining columns and differ in another refute
 a statement. Nearly all false ones fall that way in the first pass, where each
-task sorts its lines by every column and compares neighbours. What is left is
-tested on all lines by one aggregate, first single columns, then the pairs
-that no single column makes needless.
+task sorts some lines at a time by every column and compares neighbours, less
+and less often while that refutes nothing new. What is left is tested on all
+lines by one aggregate, first single columns, then the pairs that no single
+column makes needless.
 
 Values are compared by 64-bit hashes: numbers and dates have one of their own,
 different texts share one with a chance of about one in 10^19 per pair.
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from branchmart.columns import quoted
 
+LINES_AT_ONCE = 200_000
+LARGEST = np.int64((1 << 63) - 1)
 STATEMENTS = "determinant_a string, determinant_b string, dependent string, lines bigint"
 
 
@@ -36,14 +39,13 @@ def _gather(total: np.ndarray, holders: np.ndarray, found: np.ndarray) -> None:
     # Rows that share a key by chance lose evidence that the test on all lines makes up for; equal masks never do.
     _, first = np.unique(holders + found * np.int64(0x1E3779B97F4A7C16), return_index=True)
     holders, found = holders[first], found[first]
+    every_bit = -(holders >> np.arange(len(total))[:, None] & 1)
     for a in range(len(total)):
-        has_a = (holders >> a & 1).astype(bool)
-        with_a, found_a = holders[has_a], found[has_a]
-        for b in range(a, len(total)):
-            total[a, b] |= np.bitwise_or.reduce(found_a[(with_a >> b & 1).astype(bool)], initial=0)
+        total[a, a:] |= np.bitwise_or.reduce(every_bit[a:] & (every_bit[a] & found), axis=1, initial=0)
 
 
 def _compare_neighbours(values: np.ndarray, present: np.ndarray, refuted: np.ndarray) -> None:
+    """Adds to ``refuted`` what lines refute that are neighbours in the order of some column."""
     for column in range(values.shape[1]):
         # Stable sorts on top of each other bring together lines that agree in several columns.
         order = np.argsort(values[:, column], kind="stable")
@@ -53,6 +55,44 @@ def _compare_neighbours(values: np.ndarray, present: np.ndarray, refuted: np.nda
         _gather(refuted, _bits(both & same), _bits(both & ~same))
 
 
+def _columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The values of every column, and which of them are not NULL."""
+    return (np.stack([c.fill_null(0).to_numpy() for c in batch.columns]),
+            np.stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns]))
+
+
+def _larger(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``LINES_AT_ONCE``."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= LINES_AT_ONCE:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.concat_batches(held)
+
+
+def compared(batches: Iterator[pa.RecordBatch], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per pair of columns, the bits of those that some lines refute, and of those that some line has with them."""
+    refuted, judged = np.zeros((2, size, size), np.int64)
+    pause, waited = 0, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values, present = (c.T for c in _columns(batch))
+        _gather(judged, _bits(present), _bits(present))
+        if waited < pause:
+            waited += 1
+            continue
+        before = refuted.copy()
+        _compare_neighbours(values, present, refuted)
+        # Lines that refute nothing new are the rule soon, so comparing pauses about twice as long after each such batch.
+        pause, waited = 0 if (refuted != before).any() else 2 * pause + 1, 0
+    return refuted, judged
+
+
 def open_statements(lines: DataFrame, columns: list[str]) -> np.ndarray:
     """Per pair of columns (a single one paired with itself), the bits of those it may determine.
 
@@ -62,13 +102,7 @@ def open_statements(lines: DataFrame, columns: list[str]) -> np.ndarray:
     size = len(columns)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        refuted, judged = np.zeros((2, size, size), np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                present = np.stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns], 1)
-                values = np.stack([c.fill_null(0).to_numpy() for c in batch.columns], 1)
-                _gather(judged, _bits(present), _bits(present))
-                _compare_neighbours(values, present, refuted)
+        refuted, judged = compared(batches, size)
         a, b = np.triu_indices(size)
         yield pa.RecordBatch.from_pydict({"a": a, "b": b, "refuted": refuted[a, b], "judged": judged[a, b]})
 
@@ -86,20 +120,46 @@ def _hashes(lines: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _that_hold(lines: DataFrame, columns: list[str], statements: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
-    """Those of the statements (a, b, dependent) that all lines keep, with the number of lines judged."""
+    """Those of the statements (a, b, dependent) that all lines keep, with the number of lines judged.
+
+    Tasks sum up some lines at a time before they pass them on: what agrees in the determinants is one row.
+    """
     if not statements:
         return []
-    size = len(columns)
-    codes = F.split(F.lit(",".join(str((a * size + b) * size + c) for a, b, c in statements)), ",").cast("array<int>")
-    hashes = _hashes(lines, columns).select(F.array("*").alias("h"))
-    cases = hashes.select(F.inline(F.transform(codes, lambda s: F.struct(
-        s.alias("statement"), F.get("h", (s / (size * size)).cast("int")).alias("a"),
-        F.get("h", (s / size).cast("int") % size).alias("b"), F.get("h", s % size).alias("value")))))
-    groups = (cases.where("a IS NOT NULL AND b IS NOT NULL AND value IS NOT NULL").groupBy("statement", "a", "b")
-              .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count(F.lit(1)).alias("lines")))
+    # Only the columns that the statements name are read.
+    named = sorted({place for statement in statements for place in statement})
+    by_determinants: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    for number, statement in enumerate(statements):
+        a, b, c = map(named.index, statement)
+        by_determinants.setdefault((a, b), []).append((number, c))
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _larger(batches):
+            values, present = _columns(batch)
+            for (a, b), dependents in by_determinants.items():
+                rows = np.flatnonzero(present[a] & present[b])
+                rows = rows[np.lexsort((values[b, rows], values[a, rows])) if a != b else np.argsort(values[a, rows])]
+                if not len(rows):
+                    continue
+                key_a, key_b = values[a, rows], values[b, rows]
+                starts = np.flatnonzero(np.append(True, (key_a[1:] != key_a[:-1]) | (key_b[1:] != key_b[:-1])))
+                for number, c in dependents:
+                    value, judged = values[c, rows], present[c, rows]
+                    count = np.add.reduceat(judged.astype(np.int64), starts)
+                    low = np.minimum.reduceat(np.where(judged, value, LARGEST), starts)
+                    high = np.maximum.reduceat(np.where(judged, value, ~LARGEST), starts)
+                    kept = count > 0
+                    yield pa.RecordBatch.from_pydict({
+                        "statement": np.full(np.count_nonzero(kept), number), "a": key_a[starts][kept], "b": key_b[starts][kept],
+                        "low": low[kept], "high": high[kept], "lines": count[kept]})
+
+    sums = _hashes(lines, [columns[i] for i in named]).mapInArrow(
+        sum_up, "statement long, a long, b long, low long, high long, lines long")
+    groups = (sums.groupBy("statement", "a", "b")
+              .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("lines").alias("lines")))
     kept = (groups.groupBy("statement").agg(F.bool_and(F.col("low") == F.col("high")).alias("holds"), F.sum("lines").alias("lines"))
             .where("holds").collect())
-    return [(r["statement"] // size**2, r["statement"] // size % size, r["statement"] % size, r["lines"]) for r in kept]
+    return [(*statements[r["statement"]], r["lines"]) for r in kept]
 
 
 def column_dependencies(lines: DataFrame, columns: list[str]) -> DataFrame:

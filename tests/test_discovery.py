@@ -3,11 +3,12 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from branchmart.operators import suggestions
+from branchmart.operators import dependencies, suggestions
 from branchmart.operators.dependencies import breaking_lines, column_dependencies
 from branchmart.operators.suggestions import suggest_items
 from branchmart.plans import discovery
@@ -53,6 +54,29 @@ def test_dependencies_of_text_compare_exactly_and_span_tasks(spark):
     assert {tuple(r) for r in column_dependencies(lines, NAMES).collect()} == by_comparison(rows, NAMES)
 
 
+def test_lines_are_compared_less_often_while_nothing_new_is_refuted(monkeypatch):
+    sizes = []
+    compare = dependencies._compare_neighbours
+    monkeypatch.setattr(dependencies, "_compare_neighbours", lambda *a: (sizes.append(len(a[0])), compare(*a)))
+    refuting = pa.RecordBatch.from_pydict({"c0": [1, 1, 2], "c1": [1, 2, 2]})
+    refuted, judged = dependencies.compared(iter([refuting] * 200), 2)
+    assert refuted[0, 0] == judged[0, 0] & ~1 and len(sizes) < 10
+
+
+def test_a_single_late_line_breaks_a_dependency(spark):
+    # Batches of two lines: the one that differs is most likely not compared, but tested with all lines.
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        for late in range(50, 60):
+            rows = [(i % 3, i % 3 + (i == late), 7) for i in range(60)]
+            lines = spark.createDataFrame(rows, "x long, y long, z long").coalesce(1)
+            found = {tuple(r) for r in column_dependencies(lines, ["x", "y", "z"]).collect()}
+            assert found == by_comparison(rows, ["x", "y", "z"])
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
 def test_lines_that_break_a_dependency(spark):
     lines = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (2, "c"), (2, None), (None, "d")], "code long, name string")
     assert sorted(tuple(r) for r in breaking_lines(lines, ["code"], "name").collect()) == [(2, "b"), (2, "c")]
